@@ -11,11 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cellwise.config import COUNT_COLUMN, NOTEBOOK, SCRIPT, GridSpec, Profile, Reach
-from cellwise.plans import cleaning, features
+from cellwise.config import COUNT_COLUMN, FEES, NOTEBOOK, SCRIPT, SOURCES, GridSpec, Profile, Reach
+from cellwise.operators.neighbourhood import box_join, neighbourhood_sums
+from cellwise.plans import cleaning, features, model, reports
+from cellwise.session import shared_dir
+from cellwise.sources import tables
 from cellwise.sources.raw import read_raw_tables, read_source
-from cellwise.config import SOURCES
+
+
+def _root(spark: SparkSession, out_dir: str | None) -> str:
+    return (out_dir or f"{shared_dir(spark)}/cellwise").rstrip("/")
 
 
 def _raw(spark: SparkSession, tables_dir: str, fmt: str = "parquet"):
@@ -147,4 +154,339 @@ def anchor_neighbour_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.neighbour_pairs(cells, NOTEBOOK.reach, NOTEBOOK)
 
 
-COUNTS = COUNT_COLUMN
+def neighbourhood_fee_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact sums of the six violation fees over the violation cells in each permit cell's box."""
+    p = NOTEBOOK
+    anchors = _cells(spark, tables_dir, "permits", p)
+    sources = _cells(spark, tables_dir, "violations", p)
+    return neighbourhood_sums(anchors, sources, p.reach, {f: F.col(f) for f in FEES},
+                              max_source_rows=p.grid.max_cells)
+
+
+def neighbourhood_crime_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nearby crimes per permit cell and offence category (only nonzero totals)."""
+    p = NOTEBOOK
+    raw = read_source(spark, tables_dir, SOURCES["crimes"])
+    per_cat = reports.labelled_cells(raw, "crimes", p, "CATEGORY", "CRIMES")
+    means = features.cell_table("crimes", cleaning.clean_crimes(raw, p)).select("GEO_INDEX", "GEO_LAT", "GEO_LON")
+    sources = per_cat.join(means, "GEO_INDEX").withColumnRenamed("GEO_INDEX", "cell")
+    pairs = box_join(_cells(spark, tables_dir, "permits", p), sources, p.reach, how="inner")
+    return pairs.groupBy(F.col("_a_key").alias("GEO_INDEX"), "CATEGORY").agg(F.sum("CRIMES").alias("CRIMES"))
+
+
+def yearly_feature_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feature table rebuilt for each calendar year, all years in one join."""
+    return features.yearly_feature_table(_raw(spark, tables_dir), NOTEBOOK)
+
+
+def tile_size_sweep(spark: SparkSession, tables_dir: str, tiles=(20, 25, 30, 40, 50)) -> DataFrame:
+    """Feature-table totals per tile size, on grids counted from the south-west corner."""
+    raw = _raw(spark, tables_dir)
+    out = None
+    for t in tiles:
+        prof = NOTEBOOK.with_(grid=GridSpec(tile=int(t), mode="origin"))
+        ft = features.feature_table(raw, prof)
+        part = ft.agg(F.count(F.lit(1)).alias("rows"), F.sum("PERMITS").alias("PERMITS"),
+                      F.sum("CRIMES").alias("CRIMES"), F.sum("ISSUES").alias("ISSUES"),
+                      F.sum("VIOLATIONS").alias("VIOLATIONS"),
+                      F.count(F.when(F.col("VIOLATIONS") == 0, 1)).alias("rows_without_violations"))
+        part = part.select(F.lit(int(t)).alias("tile"), "*")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+# ---------------------------------------------------------------- script-profile cleaning with saved tables
+
+def _save_and_reload_csv(spark, df: DataFrame, root: str, name: str) -> DataFrame:
+    path = tables.write_csv(df, root, name)
+    return tables.read_csv(spark, path, df.schema)
+
+
+def clean_permits_script(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Batch-script permit cleaning; the cleaned table is saved with a header and read back."""
+    df = _clean(spark, tables_dir, "permits", SCRIPT)
+    return _save_and_reload_csv(spark, df, _root(spark, out_dir), "script/demolition_permits_clean")
+
+
+def clean_crimes_script(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    df = _clean(spark, tables_dir, "crimes", SCRIPT)
+    return _save_and_reload_csv(spark, df, _root(spark, out_dir), "script/crime_incidents_clean")
+
+
+def clean_violations_script(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    df = _clean(spark, tables_dir, "violations", SCRIPT)
+    return _save_and_reload_csv(spark, df, _root(spark, out_dir), "script/blight_violations_clean")
+
+
+def clean_issues_script(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    df = _clean(spark, tables_dir, "issues", SCRIPT)
+    return _save_and_reload_csv(spark, df, _root(spark, out_dir), "script/service_requests_clean")
+
+
+def stage_clean_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the four cleaned tables as Parquet once and read them back with their types."""
+    root = _root(spark, out_dir)
+    out = None
+    for name in ("permits", "crimes", "violations", "issues"):
+        path = tables.write_table(_clean(spark, tables_dir, name, NOTEBOOK), root, f"staged/{name}")
+        back = spark.read.parquet(path)
+        part = back.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def staged_table(spark: SparkSession, name: str, out_dir: str | None = None) -> DataFrame:
+    """The newest staged cleaned table written by :func:`stage_clean_tables`."""
+    return tables.read_table(spark, _root(spark, out_dir), f"staged/{name}")
+
+
+def feature_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save the feature table (cell id first) and return the table read back."""
+    ft = feature_table(spark, tables_dir)
+    path = tables.write_table(ft.select(*features.FEATURE_COLUMNS), _root(spark, out_dir), "feature_table")
+    return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------- reports
+
+def unified_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All four cleaned sources stacked into one positioned, dated event table tagged by source."""
+    return reports.unified_events(_raw(spark, tables_dir), NOTEBOOK)
+
+
+def violation_code_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned violations per grid cell and violation code (trimmed, case kept)."""
+    raw = read_source(spark, tables_dir, SOURCES["violations"])
+    return reports.labelled_cells(raw, "violations", NOTEBOOK, "ViolationCode", "VIOLATIONS", normalise=False)
+
+
+def crime_category_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned crimes per grid cell and offence category (trimmed, upper-cased)."""
+    raw = read_source(spark, tables_dir, SOURCES["crimes"])
+    return reports.labelled_cells(raw, "crimes", NOTEBOOK, "CATEGORY", "CRIMES")
+
+
+def issue_type_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Acknowledged service requests per grid cell and issue type (trimmed, upper-cased)."""
+    raw = read_source(spark, tables_dir, SOURCES["issues"])
+    return reports.labelled_cells(raw, "issues", NOTEBOOK, "issue_type", "ISSUES")
+
+
+def monthly_cell_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.monthly_cell_counts(unified_events(spark, tables_dir))
+
+
+def all_source_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.all_source_cells(unified_events(spark, tables_dir))
+
+
+def point_density(spark: SparkSession, tables_dir: str, width: float = 0.004, height: float = 0.002) -> DataFrame:
+    return reports.point_density(unified_events(spark, tables_dir), width, height)
+
+
+def top_crime_cells(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
+    """The ``n`` grid cells with the most cleaned crimes."""
+    return reports.top_cells(crime_cells(spark, tables_dir), "CRIMES", n)
+
+
+def violation_fee_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.violation_fee_summary(read_source(spark, tables_dir, SOURCES["violations"]), NOTEBOOK)
+
+
+def shared_position_report(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
+    return reports.shared_positions(clean_crimes(spark, tables_dir), min_share)
+
+
+def permit_use_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.permit_use_summary(read_source(spark, tables_dir, SOURCES["permits"]), NOTEBOOK)
+
+
+def dense_cell_clusters(spark: SparkSession, tables_dir: str, min_crimes: int = 20) -> DataFrame:
+    raw = read_source(spark, tables_dir, SOURCES["crimes"])
+    return reports.dense_clusters(cleaning.kept_rows("crimes", raw, NOTEBOOK), min_crimes)
+
+
+def parse_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.parse_addresses(_raw(spark, tables_dir))
+
+
+def parse_fee_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.parse_fee_amounts(read_source(spark, tables_dir, SOURCES["violations"]))
+
+
+def parse_event_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.parse_event_dates(_raw(spark, tables_dir), NOTEBOOK)
+
+
+def validate_raw_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.validate_raw_inputs(_raw(spark, tables_dir))
+
+
+def load_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.load_quality_report(_raw(spark, tables_dir), NOTEBOOK)
+
+
+def quarantine_rejected_rows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every rejected raw row with its reason to a quarantine table and return it."""
+    path = tables.write_table(reports.quarantine_rows(_raw(spark, tables_dir), NOTEBOOK),
+                              _root(spark, out_dir), "quarantine")
+    return spark.read.parquet(path)
+
+
+def duplicate_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.duplicate_event_report(_raw(spark, tables_dir))
+
+
+def latest_service_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.latest_service_requests(read_source(spark, tables_dir, SOURCES["issues"]))
+
+
+def open_ticket_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.open_ticket_backlog(latest_service_requests(spark, tables_dir))
+
+
+def issue_response_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.issue_response_times(latest_service_requests(spark, tables_dir))
+
+
+def upsert_service_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge yearly export batches into the ticket table, saving a new version after each merge.
+
+    Batches are the exports of each calendar year of their update time, merged
+    in turn (rows without a readable update time last); within a ticket the
+    newest state wins whatever the order, so the final table equals the
+    latest state of every ticket.
+    """
+    raw = read_source(spark, tables_dir, SOURCES["issues"])
+    year = F.year(reports.parse_us_12h(F.col("ticket_last_updated_date_time")))
+    years = [r[0] for r in raw.select(year.alias("y")).distinct().orderBy(F.col("y").asc_nulls_last()).collect()]
+    root = _root(spark, out_dir)
+    current = None
+    for y in years:
+        batch = raw.where(year == y) if y is not None else raw.where(year.isNull())
+        merged = reports.merge_latest(current, batch)
+        current = spark.read.parquet(tables.write_table(merged, root, "tickets"))
+    return current if current is not None else raw.limit(0)
+
+
+# ---------------------------------------------------------------- approximate answers
+
+def approx_distinct_cells_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.distinct_cells_by_month(unified_events(spark, tables_dir))
+
+
+def approx_cell_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.cell_count_quantiles(features.cell_tables(_raw(spark, tables_dir), NOTEBOOK))
+
+
+def approx_fee_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.fee_quantiles(read_source(spark, tables_dir, SOURCES["violations"]), NOTEBOOK)
+
+
+def approx_heavy_crime_cells(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
+    return reports.heavy_cells(clean_crimes(spark, tables_dir), share)
+
+
+def sampled_neighbourhood_crimes(spark: SparkSession, tables_dir: str, p: float = 0.1, seed: int = 7) -> DataFrame:
+    """Nearby crimes per permit cell estimated from a Bernoulli sample of crime rows, scaled by 1/p."""
+    prof = NOTEBOOK
+    crimes = clean_crimes(spark, tables_dir).sample(withReplacement=False, fraction=p, seed=seed)
+    cells = {"permits": _cells(spark, tables_dir, "permits", prof), "crimes": features.cell_table("crimes", crimes)}
+    sums = features.neighbourhood_counts(cells, prof.reach, prof, names=("crimes",))
+    return sums.select("GEO_INDEX", (F.col("CRIMES") / F.lit(float(p))).alias("CRIMES_est"))
+
+
+# ---------------------------------------------------------------- model
+
+def train_test_split(spark: SparkSession, tables_dir: str, share: float = 0.2, seed: int = 0) -> DataFrame:
+    from cellwise.operators.split import split_flags
+    return split_flags(feature_table(spark, tables_dir), "GEO_INDEX", share, seed).select("GEO_INDEX", "is_test")
+
+
+def forest_train_evaluate(spark: SparkSession, tables_dir: str, profile: Profile = NOTEBOOK) -> DataFrame:
+    return model.evaluate(feature_table(spark, tables_dir), profile)
+
+
+def forest_train_evaluate_script(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model.evaluate(feature_table(spark, tables_dir, SCRIPT), SCRIPT)
+
+
+def forest_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model.predictions(feature_table(spark, tables_dir), NOTEBOOK)
+
+
+def forest_scores_all_permit_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model.scores_all(feature_table(spark, tables_dir), NOTEBOOK)
+
+
+def predicted_vs_actual(spark: SparkSession, tables_dir: str, width: float = 10.0) -> DataFrame:
+    return model.binned_predictions(forest_predictions(spark, tables_dir), width)
+
+
+def forest_profile_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = None
+    for prof in (NOTEBOOK, SCRIPT):
+        part = model.evaluate_with_counts(feature_table(spark, tables_dir, prof), prof)
+        part = part.select(F.lit(prof.name).alias("profile"), "rows_train", "rows_test", "mse", "mae", "r2")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def end_to_end(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Raw tables to a saved feature table and saved forest metrics, notebook profile."""
+    root = _root(spark, out_dir)
+    saved = feature_export(spark, tables_dir, out_dir)
+    metrics = model.evaluate(saved, NOTEBOOK)
+    return spark.read.parquet(tables.write_table(metrics, root, "metrics"))
+
+
+def end_to_end_script(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The batch script: clean and save, reload, build and save features, reload, fit and evaluate."""
+    root = _root(spark, out_dir)
+    cleaned = {
+        "permits": clean_permits_script(spark, tables_dir, out_dir),
+        "crimes": clean_crimes_script(spark, tables_dir, out_dir),
+        "violations": clean_violations_script(spark, tables_dir, out_dir),
+        "issues": clean_issues_script(spark, tables_dir, out_dir),
+    }
+    ft = features.features_from_clean(cleaned, SCRIPT).select(*features.FEATURE_COLUMNS)
+    saved = _save_and_reload_csv(spark, ft, root, "script/feature_table")
+    metrics = model.evaluate(saved, SCRIPT)
+    return spark.read.parquet(tables.write_table(metrics, root, "script/metrics"))
+
+
+# ---------------------------------------------------------------- compression
+
+def _as_text(df: DataFrame) -> DataFrame:
+    return df.select([F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
+
+
+def compress_tables(spark: SparkSession, tables_dir: str, codec: str = "gzip", out_dir: str | None = None) -> DataFrame:
+    """Write each raw table as compressed delimited text with a header, one folder per table."""
+    root = _root(spark, out_dir)
+    out = None
+    for name, spec in SOURCES.items():
+        raw = _as_text(read_source(spark, tables_dir, spec))
+        path = tables.write_csv(raw, root, f"compressed/{spec.table}", compression=codec, sep=spec.delimiter)
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in raw.columns])
+        back = tables.read_csv(spark, path, schema, sep=spec.delimiter)
+        part = back.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(spec.table).alias("table"), F.lit(codec).alias("codec"), "rows")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def decompress_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Restore the newest compressed outputs to plain delimited text (codec taken from file names)."""
+    root = _root(spark, out_dir)
+    out = None
+    for name, spec in SOURCES.items():
+        cols = read_source(spark, tables_dir, spec).columns
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in cols])
+        src = tables.read_csv(spark, tables.latest_version(spark, root, f"compressed/{spec.table}"), schema,
+                              sep=spec.delimiter)
+        path = tables.write_csv(src, root, f"plain/{spec.table}", compression="none", sep=spec.delimiter)
+        back = tables.read_csv(spark, path, schema, sep=spec.delimiter)
+        part = back.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(spec.table).alias("table"), "rows")
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -27,7 +27,7 @@ broadcast threshold, in which case the sources are broadcast.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,9 +67,13 @@ def _expanded_anchors(anchors: DataFrame, reach: Reach, height: float, width: fl
 
 def box_join(anchors: DataFrame, sources: DataFrame, reach: Reach, *, how: str = "inner",
              anchor_key: str = "GEO_INDEX", lat: str = "GEO_LAT", lon: str = "GEO_LON",
-             max_source_rows: int | None = None) -> DataFrame:
+             by: Sequence[str] = (), max_source_rows: int | None = None) -> DataFrame:
     """Pairs of anchor and source rows with the source strictly inside the anchor's box.
 
+    ``by`` names columns present on both sides that must also be equal (for
+    instance a year, to run one join for many yearly feature tables); they
+    join the bucket pair as equi-join keys and appear once in the output.
+
     The anchor side contributes ``_a_key``, ``_a_lat`` and ``_a_lon``; the source
     side contributes ``_s_lat``, ``_s_lon`` and all its other columns unchanged.
     ``how="left"`` keeps every anchor (possibly more than once, with null
@@ -85,8 +89,11 @@ def box_join(anchors: DataFrame, sources: DataFrame, reach: Reach, *, how: str =
     if height <= 0 or width <= 0:
         raise ValueError("the box must have positive height and width")
 
-    a = anchors.select(F.col(anchor_key).alias(A_KEY), F.col(lat).alias(A_LAT), F.col(lon).alias(A_LON))
+    a = anchors.select(*[F.col(k) for k in by], F.col(anchor_key).alias(A_KEY), F.col(lat).alias(A_LAT),
+                       F.col(lon).alias(A_LON))
     a = _expanded_anchors(a, reach, height, width)
+    for k in by:
+        a = a.withColumnRenamed(k, f"_a_{k}")
 
     others = [c for c in sources.columns if c not in (lat, lon)]
     s = sources.select(F.col(lat).alias(S_LAT), F.col(lon).alias(S_LON), *[F.col(f"`{c}`") for c in others])
@@ -101,28 +108,32 @@ def box_join(anchors: DataFrame, sources: DataFrame, reach: Reach, *, how: str =
     cond = ((F.col(_BY) == F.col("_s_by")) & (F.col(_BX) == F.col("_s_bx"))
             & (F.col(S_LAT) > F.col(_LO_LAT)) & (F.col(S_LAT) < F.col(_HI_LAT))
             & (F.col(S_LON) > F.col(_LO_LON)) & (F.col(S_LON) < F.col(_HI_LON)))
+    for k in by:
+        cond = cond & (F.col(f"_a_{k}") == F.col(k))
     joined = a.join(s, cond, how)
+    for k in by:
+        joined = joined.drop(k).withColumnRenamed(f"_a_{k}", k)
     return joined.drop(_LO_LAT, _HI_LAT, _LO_LON, _HI_LON, _BY, _BX, "_s_by", "_s_bx")
 
 
 def neighbourhood_sums(anchors: DataFrame, sources: DataFrame, reach: Reach, totals: Mapping[str, Column], *,
                        anchor_key: str = "GEO_INDEX", lat: str = "GEO_LAT", lon: str = "GEO_LON",
-                       max_source_rows: int | None = None) -> DataFrame:
+                       by: Sequence[str] = (), max_source_rows: int | None = None) -> DataFrame:
     """One row per anchor key with ``totals``: sums over the sources inside its box, 0 when none.
 
     ``totals`` maps an output name to an expression over source columns, for
     instance ``{"CRIMES": F.when(F.col("source") == "crimes", F.col("events"))}``.
     The sum of each is coalesced to 0 so an anchor with no neighbour keeps its row.
     """
-    pairs = box_join(anchors, sources, reach, how="left", anchor_key=anchor_key, lat=lat, lon=lon,
+    pairs = box_join(anchors, sources, reach, how="left", anchor_key=anchor_key, lat=lat, lon=lon, by=by,
                      max_source_rows=max_source_rows)
-    sums = pairs.groupBy(A_KEY).agg(*[F.sum(expr).alias(name) for name, expr in totals.items()])
-    return sums.select(F.col(A_KEY).alias(anchor_key),
+    sums = pairs.groupBy(*by, A_KEY).agg(*[F.sum(expr).alias(name) for name, expr in totals.items()])
+    return sums.select(*by, F.col(A_KEY).alias(anchor_key),
                        *[F.coalesce(F.col(n), F.lit(0)).alias(n) for n in totals])
 
 
-def attach(anchors: DataFrame, sums: DataFrame, names, key: str = "GEO_INDEX") -> DataFrame:
+def attach(anchors: DataFrame, sums: DataFrame, names, key: str = "GEO_INDEX", by: Sequence[str] = ()) -> DataFrame:
     """Anchors with the named sum columns of ``sums``; an anchor without a sum gets 0."""
-    joined = anchors.join(sums, key, "left")
+    joined = anchors.join(sums, [*by, key], "left")
     return joined.select(*[F.col(f"`{c}`") for c in anchors.columns],
                          *[F.coalesce(F.col(n), F.lit(0)).alias(n) for n in names])

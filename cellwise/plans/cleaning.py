@@ -139,7 +139,12 @@ def _gridded(prepared: DataFrame, profile: Profile) -> DataFrame:
     })
 
 
-def clean_permits(raw: DataFrame, profile: Profile) -> DataFrame:
+def _extra(extra) -> list[Column]:
+    return [_col(c) for c in extra]
+
+
+def clean_permits(raw: DataFrame, profile: Profile, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Cleaned permits; ``extra`` raw columns are appended to the narrow layout."""
     df = _gridded(prepare_permits(raw, profile), profile)
     if profile.keep_raw_columns:
         cols = [F.col("_parcel_size").alias(c) if c == "PARCEL_SIZE"
@@ -148,30 +153,30 @@ def clean_permits(raw: DataFrame, profile: Profile) -> DataFrame:
         return df.select(*cols, "DATE", "GEO_LAT", "GEO_LON", "x", "y", "GEO_INDEX")
     return df.select("GEO_INDEX", "GEO_LAT", "GEO_LON", "DATE",
                      F.col("_parcel_size").alias("PARCEL_SIZE"),
-                     F.col("_parcel_ground_area").alias("PARCEL_GROUND_AREA"))
+                     F.col("_parcel_ground_area").alias("PARCEL_GROUND_AREA"), *_extra(extra))
 
 
-def clean_crimes(raw: DataFrame, profile: Profile) -> DataFrame:
+def clean_crimes(raw: DataFrame, profile: Profile, extra: tuple[str, ...] = ()) -> DataFrame:
     df = _gridded(prepare_crimes(raw, profile), profile)
     if profile.keep_raw_columns:
         return df.select(*[_col(c) for c in raw.columns], "GEO_LON", "GEO_LAT", "DATE", "x", "y", "GEO_INDEX")
-    return df.select("GEO_INDEX", "GEO_LON", "GEO_LAT", "CATEGORY", "DATE")
+    return df.select("GEO_INDEX", "GEO_LON", "GEO_LAT", "CATEGORY", "DATE", *_extra(extra))
 
 
-def clean_violations(raw: DataFrame, profile: Profile) -> DataFrame:
+def clean_violations(raw: DataFrame, profile: Profile, extra: tuple[str, ...] = ()) -> DataFrame:
     df = _gridded(prepare_violations(raw, profile), profile)
     fees = [F.col(f"_{f}").alias(f) for f in FEES]
     if profile.keep_raw_columns:
         return df.select(_col("ViolationCode").alias("VIOLATIONS"), "DATE", "GEO_LAT", "GEO_LON", *fees,
                          "x", "y", "GEO_INDEX")
-    return df.select("GEO_INDEX", "GEO_LAT", "GEO_LON", "DATE", *fees)
+    return df.select("GEO_INDEX", "GEO_LAT", "GEO_LON", "DATE", *fees, *_extra(extra))
 
 
-def clean_issues(raw: DataFrame, profile: Profile) -> DataFrame:
+def clean_issues(raw: DataFrame, profile: Profile, extra: tuple[str, ...] = ()) -> DataFrame:
     df = _gridded(prepare_issues(raw, profile), profile)
     if profile.keep_raw_columns:
         return df.select(*[_col(c) for c in raw.columns], "DATE", "GEO_LAT", "GEO_LON", "x", "y", "GEO_INDEX")
-    return df.select("GEO_INDEX", "GEO_LAT", "GEO_LON", "DATE", "issue_type")
+    return df.select("GEO_INDEX", "GEO_LAT", "GEO_LON", "DATE", "issue_type", *_extra(extra))
 
 
 CLEAN = {

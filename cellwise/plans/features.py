@@ -79,3 +79,28 @@ def neighbour_pairs(cells: dict[str, DataFrame], reach: Reach, profile: Profile)
     pairs = box_join(cells["permits"], tagged_sources(cells), reach, how="inner",
                      max_source_rows=len(SOURCE_NAMES) * profile.grid.max_cells)
     return pairs.select(F.col("_a_key").alias("GEO_INDEX"), "source", "cell", "events")
+
+
+def yearly_feature_table(raw: RawTables, profile: Profile) -> DataFrame:
+    """The feature table rebuilt for every calendar year of the events, in one plan.
+
+    Every cleaned row is tagged with its year; cells are grouped per year and
+    cell, and the year joins the bucket pair as an extra equi-join key, so all
+    years share one box join instead of one join per year.
+    """
+    def yearly_cells(name: str) -> DataFrame:
+        rows = clean(name, raw.get(name), profile.with_(keep_raw_columns=False))
+        rows = rows.withColumn("year", F.year("DATE"))
+        sums = {"permits": PARCELS, "violations": FEES}.get(name, ())
+        return rows.groupBy("year", "GEO_INDEX").agg(
+            F.count(F.lit(1)).alias(COUNT_COLUMN[name]), F.avg("GEO_LAT").alias("GEO_LAT"),
+            F.avg("GEO_LON").alias("GEO_LON"), *[F.sum(s).alias(s) for s in sums])
+
+    cells = {name: yearly_cells(name) for name in ("permits", *SOURCE_NAMES)}
+    parts = [cells[n].select("year", F.lit(n).alias("source"), F.col("GEO_INDEX").alias("cell"), "GEO_LAT",
+                             "GEO_LON", F.col(COUNT_COLUMN[n]).alias("events")) for n in SOURCE_NAMES]
+    sources = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    totals = {COUNT_COLUMN[n]: F.when(F.col("source") == n, F.col("events")) for n in SOURCE_NAMES}
+    sums = neighbourhood_sums(cells["permits"], sources, profile.reach, totals, by=["year"])
+    out = attach(cells["permits"], sums, [COUNT_COLUMN[n] for n in SOURCE_NAMES], by=["year"])
+    return out.select("year", *FEATURE_COLUMNS)
