@@ -490,3 +490,51 @@ def decompress_tables(spark: SparkSession, tables_dir: str, out_dir: str | None
         part = back.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(spec.table).alias("table"), "rows")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream_root(spark: SparkSession, tables_dir: str, name: str, out_dir: str | None) -> str:
+    """A stable folder per job and landing folder, so a rerun resumes from its checkpoint."""
+    import hashlib
+    key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{_root(spark, out_dir)}/streaming/{name}/{key}"
+
+
+def streaming_crime_cells(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per-cell crime counts and mean positions maintained from a stream of crime rows."""
+    from cellwise.streaming import jobs as streaming
+    return streaming.crime_cells(spark, tables_dir, _stream_root(spark, tables_dir, "crime_cells", out_dir))
+
+
+def streaming_daily_issue_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily acknowledged requests per cell from a stream, late rows included."""
+    from cellwise.streaming import jobs as streaming
+    return streaming.daily_issue_counts(spark, tables_dir, _stream_root(spark, tables_dir, "daily_issues", out_dir))
+
+
+def streaming_late_issue_windows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily acknowledged requests per cell from a stream, with a watermark dropping late rows."""
+    from cellwise.streaming import jobs as streaming
+    return streaming.late_issue_windows(spark, tables_dir,
+                                        _stream_root(spark, tables_dir, "late_issue_windows", out_dir))
+
+
+def streaming_violation_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Raw violations ingested exactly once into the cleaned table; rejects go to a quarantine."""
+    from cellwise.streaming import jobs as streaming
+    cleaned, _ = streaming.violation_ingest(spark, tables_dir,
+                                            _stream_root(spark, tables_dir, "violation_ingest", out_dir))
+    return cleaned
+
+
+def streaming_service_request_state(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The latest state of every service-request ticket, merged from a stream of exports."""
+    from cellwise.streaming import jobs as streaming
+    return streaming.service_request_state(spark, tables_dir, _stream_root(spark, tables_dir, "tickets", out_dir))
+
+
+def streaming_feature_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The permit-cell feature table kept current while all four sources stream in."""
+    from cellwise.streaming import jobs as streaming
+    return streaming.feature_refresh(spark, tables_dir, _stream_root(spark, tables_dir, "feature_refresh", out_dir))
