@@ -27,7 +27,8 @@ CENTURY_PIVOT = 69
 
 
 def _int(c: Column, pos: int, length: int) -> Column:
-    return c.substr(pos, length).cast("int")
+    # try_cast: the optimiser may evaluate a field before the shape guard, so it must never raise.
+    return c.substr(pos, length).try_cast("int")
 
 
 def _make(year: Column, month: Column, day: Column, hour=None, minute=None, second=None) -> Column:
