@@ -38,8 +38,10 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _signature(e: DataFrame):
-    row = e.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("src", "dst")).alias("h")).collect()[0]
-    return row["n"], row["h"]
+    h = F.xxhash64("src", "dst")
+    row = e.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(h).alias("x"), F.bit_xor(F.xxhash64(F.lit(7), "dst", "src")).alias("y")
+                ).collect()[0]
+    return row["n"], row["x"], row["y"]
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id") -> DataFrame:
@@ -47,7 +49,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id") -
 
     ``edges`` has columns ``src`` and ``dst`` holding node ids; direction is
     ignored.  Each round's edge set is checkpointed; the loop stops when a
-    round leaves the (count, checksum) signature of the edge set unchanged.
+    round leaves the (count, two xor checksums) signature of the edge set unchanged.
     """
     e = _both_ways(edges).checkpoint()
     previous = None

@@ -68,7 +68,8 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
     return reader.load(latest_version(spark, root, name))
 
 
-# CSV options that keep text exactly: quoted newlines, doubled quotes, spaces and empty-versus-null.
+# CSV options that keep text exactly: quoted newlines, doubled quotes and surrounding spaces.
+# Null is written as \N (the usual bulk-load marker) so that it stays apart from empty text.
 CSV_EXACT = {
     "header": "true",
     "quote": '"',
@@ -76,8 +77,7 @@ CSV_EXACT = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "\u0000null\u0000",
-    "emptyValue": '""',
+    "nullValue": "\\N",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
 }
 
@@ -91,4 +91,4 @@ def write_csv(df: DataFrame, root: str, name: str, compression: str | None = Non
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
     """Read a folder written by :func:`write_csv` with an explicit schema (bound by position)."""
-    return spark.read.format("csv").options(**dict(CSV_EXACT, sep=sep)).schema(schema).load(path)
+    return spark.read.format("csv").options(**dict(CSV_EXACT, sep=sep, emptyValue="")).schema(schema).load(path)
