@@ -126,10 +126,27 @@ def prepare(name: str, raw: DataFrame, profile: Profile) -> DataFrame:
     return PREPARE[name](raw, profile)
 
 
-def _gridded(prepared: DataFrame, profile: Profile) -> DataFrame:
+def _kept(prepared: DataFrame, raw_columns: list[str], carry) -> DataFrame:
+    """Rows without a rejection reason: the parsed helper columns plus the ``carry`` raw columns.
+
+    Catalyst would inline the parsing expressions into the filter, where they
+    are evaluated once per reference (no common-subexpression elimination in
+    filters).  Passing the parsed row through a one-row ``inline`` generator
+    makes the projection below it evaluate every expression exactly once; the
+    filter then reads plain columns.  Only the named columns enter the row, so
+    column pruning still reaches the scan.
+    """
+    raw = set(raw_columns)
+    helpers = [c for c in prepared.columns if c not in raw]
+    names = helpers + [c for c in carry if c not in helpers]
+    row = F.struct(*[_col(c) for c in names])
+    return prepared.select(F.inline(F.array(row))).where(F.col(REASON).isNull())
+
+
+def _gridded(prepared: DataFrame, profile: Profile, raw_columns: list[str], carry=()) -> DataFrame:
     """Kept rows with GEO_LAT, GEO_LON, DATE, x, y and GEO_INDEX."""
     g = profile.grid
-    kept = prepared.where(F.col(REASON).isNull())
+    kept = _kept(prepared, raw_columns, carry)
     x, y = cell_x(F.col(LON), g), cell_y(F.col(LAT), g)
     return kept.withColumns({"x": x, "y": y}).withColumns({
         "GEO_INDEX": cell_id(F.col("x"), F.col("y"), g),
@@ -145,7 +162,8 @@ def _extra(extra) -> list[Column]:
 
 def clean_permits(raw: DataFrame, profile: Profile, extra: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned permits; ``extra`` raw columns are appended to the narrow layout."""
-    df = _gridded(prepare_permits(raw, profile), profile)
+    carry = raw.columns if profile.keep_raw_columns else list(extra)
+    df = _gridded(prepare_permits(raw, profile), profile, raw.columns, carry)
     if profile.keep_raw_columns:
         cols = [F.col("_parcel_size").alias(c) if c == "PARCEL_SIZE"
                 else F.col("_parcel_ground_area").alias(c) if c == "PARCEL_GROUND_AREA"
@@ -157,14 +175,16 @@ def clean_permits(raw: DataFrame, profile: Profile, extra: tuple[str, ...] = ())
 
 
 def clean_crimes(raw: DataFrame, profile: Profile, extra: tuple[str, ...] = ()) -> DataFrame:
-    df = _gridded(prepare_crimes(raw, profile), profile)
+    carry = raw.columns if profile.keep_raw_columns else ["CATEGORY", *extra]
+    df = _gridded(prepare_crimes(raw, profile), profile, raw.columns, carry)
     if profile.keep_raw_columns:
         return df.select(*[_col(c) for c in raw.columns], "GEO_LON", "GEO_LAT", "DATE", "x", "y", "GEO_INDEX")
     return df.select("GEO_INDEX", "GEO_LON", "GEO_LAT", "CATEGORY", "DATE", *_extra(extra))
 
 
 def clean_violations(raw: DataFrame, profile: Profile, extra: tuple[str, ...] = ()) -> DataFrame:
-    df = _gridded(prepare_violations(raw, profile), profile)
+    carry = ["ViolationCode"] if profile.keep_raw_columns else list(extra)
+    df = _gridded(prepare_violations(raw, profile), profile, raw.columns, carry)
     fees = [F.col(f"_{f}").alias(f) for f in FEES]
     if profile.keep_raw_columns:
         return df.select(_col("ViolationCode").alias("VIOLATIONS"), "DATE", "GEO_LAT", "GEO_LON", *fees,
@@ -173,7 +193,8 @@ def clean_violations(raw: DataFrame, profile: Profile, extra: tuple[str, ...] =
 
 
 def clean_issues(raw: DataFrame, profile: Profile, extra: tuple[str, ...] = ()) -> DataFrame:
-    df = _gridded(prepare_issues(raw, profile), profile)
+    carry = raw.columns if profile.keep_raw_columns else ["issue_type", *extra]
+    df = _gridded(prepare_issues(raw, profile), profile, raw.columns, carry)
     if profile.keep_raw_columns:
         return df.select(*[_col(c) for c in raw.columns], "DATE", "GEO_LAT", "GEO_LON", "x", "y", "GEO_INDEX")
     return df.select("GEO_INDEX", "GEO_LAT", "GEO_LON", "DATE", "issue_type", *_extra(extra))
@@ -193,5 +214,5 @@ def clean(name: str, raw: DataFrame, profile: Profile) -> DataFrame:
 
 def kept_rows(name: str, raw: DataFrame, profile: Profile, extra: tuple[str, ...] = ()) -> DataFrame:
     """Kept, gridded rows of a source: GEO_INDEX, x, y, GEO_LAT, GEO_LON, DATE and chosen raw columns."""
-    df = _gridded(prepare(name, raw, profile), profile)
+    df = _gridded(prepare(name, raw, profile), profile, raw.columns, list(extra))
     return df.select("GEO_INDEX", "x", "y", "GEO_LAT", "GEO_LON", "DATE", *[_col(c) for c in extra])
