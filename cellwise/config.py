@@ -100,7 +100,7 @@ class ForestSpec:
     num_trees: int
     max_depth: int
     seed: int = 0
-    max_bins: int = 64
+    max_bins: int = 32
     test_share: float = 0.2
     split_seed: int = 0
 

@@ -179,17 +179,21 @@ def yearly_feature_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.yearly_feature_table(_raw(spark, tables_dir), NOTEBOOK)
 
 
-def tile_size_sweep(spark: SparkSession, tables_dir: str, tiles=(20, 25, 30, 40, 50)) -> DataFrame:
-    """Feature-table totals per tile size, on grids counted from the south-west corner."""
+def tile_size_sweep(spark: SparkSession, tables_dir: str, tiles=(25, 30, 50, 100)) -> DataFrame:
+    """Feature-table totals per tile size, with the published cell-id formula and box of each tile.
+
+    Where a tile size makes two grid columns share an id they form one cell,
+    exactly as the id formula says.  Each tile is one more feature-table plan
+    over the same raw scans.
+    """
     raw = _raw(spark, tables_dir)
     out = None
     for t in tiles:
-        prof = NOTEBOOK.with_(grid=GridSpec(tile=int(t), mode="origin"))
+        prof = NOTEBOOK.with_(grid=GridSpec(tile=int(t)))
         ft = features.feature_table(raw, prof)
-        part = ft.agg(F.count(F.lit(1)).alias("rows"), F.sum("PERMITS").alias("PERMITS"),
-                      F.sum("CRIMES").alias("CRIMES"), F.sum("ISSUES").alias("ISSUES"),
-                      F.sum("VIOLATIONS").alias("VIOLATIONS"),
-                      F.count(F.when(F.col("VIOLATIONS") == 0, 1)).alias("rows_without_violations"))
+        part = ft.agg(F.count(F.lit(1)).alias("cells"), F.sum("PERMITS").alias("permits"),
+                      F.sum("CRIMES").alias("crimes"), F.sum("ISSUES").alias("issues"),
+                      F.sum("VIOLATIONS").alias("violations"))
         part = part.select(F.lit(int(t)).alias("tile"), "*")
         out = part if out is None else out.unionByName(part)
     return out
@@ -350,23 +354,30 @@ def issue_response_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_service_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge yearly export batches into the ticket table, saving a new version after each merge.
-
-    Batches are the exports of each calendar year of their update time, merged
-    in turn (rows without a readable update time last); within a ticket the
-    newest state wins whatever the order, so the final table equals the
-    latest state of every ticket.
+    """Merge export batches into a saved ticket table, one committed table version per batch.
+
+    The batches are the exports of each calendar year of their update time,
+    taken in order, with rows whose update time does not parse last.  Batch
+    ``i`` merges into the table committed by batch ``i - 1``; a batch already
+    committed is skipped, so a rerun after a stop resumes from the last
+    committed batch, and merging a batch twice changes nothing because the
+    newest state per ticket wins.
     """
+    from cellwise.streaming.sink import BatchTable
     raw = read_source(spark, tables_dir, SOURCES["issues"])
     year = F.year(reports.parse_us_12h(F.col("ticket_last_updated_date_time")))
     years = [r[0] for r in raw.select(year.alias("y")).distinct().orderBy(F.col("y").asc_nulls_last()).collect()]
-    root = _root(spark, out_dir)
-    current = None
-    for y in years:
+    table = BatchTable(spark, _stream_root(spark, tables_dir, "tickets_upsert", out_dir), "tickets")
+    done = table.committed()
+    for i, y in enumerate(years):
+        if i in done:
+            continue
         batch = raw.where(year == y) if y is not None else raw.where(year.isNull())
-        merged = reports.merge_latest(current, batch)
-        current = spark.read.parquet(tables.write_table(merged, root, "tickets"))
-    return current if current is not None else raw.limit(0)
+        previous = table.latest_before(i)
+        current = spark.read.parquet(previous) if previous else None
+        table.write(reports.merge_latest(current, batch), i)
+    latest = table.latest()
+    return spark.read.parquet(latest) if latest else raw.limit(0)
 
 
 # ---------------------------------------------------------------- approximate answers

@@ -35,6 +35,27 @@ REASONS = ("bad_date", "no_position", "outside_box", "outside_window", "bad_amou
 DATE, LAT, LON, REASON = "_date", "_lat", "_lon", "_reason"
 
 
+# Raw columns each source's cleaning reads; all are text except the ticket id.
+REQUIRED_COLUMNS = {
+    "permits": ("PERMIT_APPLIED", "PARCEL_SIZE", "PARCEL_GROUND_AREA", "site_location"),
+    "crimes": ("LAT", "LON", "INCIDENTDATE", "CATEGORY"),
+    "violations": ("TicketID", "TicketIssuedDT", "ViolationAddress", "ViolationCode", *FEES),
+    "issues": ("issue_type", "acknowledged_at", "lat", "lng"),
+}
+
+
+def column_type(column: str) -> str:
+    return "bigint" if column == "TicketID" else "string"
+
+
+def require_columns(name: str, raw: DataFrame) -> None:
+    """Refuse to clean a table that lacks a required column or holds it with another type."""
+    types = dict(raw.dtypes)
+    bad = [c for c in REQUIRED_COLUMNS[name] if types.get(c) != column_type(c)]
+    if bad:
+        raise ValueError(f"{name}: missing or mistyped required columns {bad}")
+
+
 def _col(name: str) -> Column:
     return F.col(f"`{name}`")
 
@@ -123,6 +144,7 @@ PREPARE = {
 
 
 def prepare(name: str, raw: DataFrame, profile: Profile) -> DataFrame:
+    require_columns(name, raw)
     return PREPARE[name](raw, profile)
 
 
@@ -163,7 +185,7 @@ def _extra(extra) -> list[Column]:
 def clean_permits(raw: DataFrame, profile: Profile, extra: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned permits; ``extra`` raw columns are appended to the narrow layout."""
     carry = raw.columns if profile.keep_raw_columns else list(extra)
-    df = _gridded(prepare_permits(raw, profile), profile, raw.columns, carry)
+    df = _gridded(prepare("permits", raw, profile), profile, raw.columns, carry)
     if profile.keep_raw_columns:
         cols = [F.col("_parcel_size").alias(c) if c == "PARCEL_SIZE"
                 else F.col("_parcel_ground_area").alias(c) if c == "PARCEL_GROUND_AREA"
@@ -176,7 +198,7 @@ def clean_permits(raw: DataFrame, profile: Profile, extra: tuple[str, ...] = ())
 
 def clean_crimes(raw: DataFrame, profile: Profile, extra: tuple[str, ...] = ()) -> DataFrame:
     carry = raw.columns if profile.keep_raw_columns else ["CATEGORY", *extra]
-    df = _gridded(prepare_crimes(raw, profile), profile, raw.columns, carry)
+    df = _gridded(prepare("crimes", raw, profile), profile, raw.columns, carry)
     if profile.keep_raw_columns:
         return df.select(*[_col(c) for c in raw.columns], "GEO_LON", "GEO_LAT", "DATE", "x", "y", "GEO_INDEX")
     return df.select("GEO_INDEX", "GEO_LON", "GEO_LAT", "CATEGORY", "DATE", *_extra(extra))
@@ -184,7 +206,7 @@ def clean_crimes(raw: DataFrame, profile: Profile, extra: tuple[str, ...] = ())
 
 def clean_violations(raw: DataFrame, profile: Profile, extra: tuple[str, ...] = ()) -> DataFrame:
     carry = ["ViolationCode"] if profile.keep_raw_columns else list(extra)
-    df = _gridded(prepare_violations(raw, profile), profile, raw.columns, carry)
+    df = _gridded(prepare("violations", raw, profile), profile, raw.columns, carry)
     fees = [F.col(f"_{f}").alias(f) for f in FEES]
     if profile.keep_raw_columns:
         return df.select(_col("ViolationCode").alias("VIOLATIONS"), "DATE", "GEO_LAT", "GEO_LON", *fees,
@@ -194,7 +216,7 @@ def clean_violations(raw: DataFrame, profile: Profile, extra: tuple[str, ...] =
 
 def clean_issues(raw: DataFrame, profile: Profile, extra: tuple[str, ...] = ()) -> DataFrame:
     carry = raw.columns if profile.keep_raw_columns else ["issue_type", *extra]
-    df = _gridded(prepare_issues(raw, profile), profile, raw.columns, carry)
+    df = _gridded(prepare("issues", raw, profile), profile, raw.columns, carry)
     if profile.keep_raw_columns:
         return df.select(*[_col(c) for c in raw.columns], "DATE", "GEO_LAT", "GEO_LON", "x", "y", "GEO_INDEX")
     return df.select("GEO_INDEX", "GEO_LAT", "GEO_LON", "DATE", "issue_type", *_extra(extra))

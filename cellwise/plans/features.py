@@ -81,16 +81,19 @@ def neighbour_pairs(cells: dict[str, DataFrame], reach: Reach, profile: Profile)
     return pairs.select(F.col("_a_key").alias("GEO_INDEX"), "source", "cell", "events")
 
 
-def yearly_feature_table(raw: RawTables, profile: Profile) -> DataFrame:
-    """The feature table rebuilt for every calendar year of the events, in one plan.
+def yearly_feature_table(raw: RawTables, profile: Profile, years=range(2013, 2017)) -> DataFrame:
+    """The feature table rebuilt for each calendar year in ``years``, in one plan.
 
-    Every cleaned row is tagged with its year; cells are grouped per year and
-    cell, and the year joins the bucket pair as an extra equi-join key, so all
-    years share one box join instead of one join per year.
+    Every cleaned row is tagged with the year of its date and kept when that
+    year is listed; cells are grouped per year and cell, and the year joins
+    the bucket pair as an extra equi-join key, so all years share one box join
+    instead of one join per year.
     """
+    wanted = [int(y) for y in years]
+
     def yearly_cells(name: str) -> DataFrame:
         rows = clean(name, raw.get(name), profile.with_(keep_raw_columns=False))
-        rows = rows.withColumn("year", F.year("DATE"))
+        rows = rows.withColumn("year", F.year("DATE")).where(F.col("year").isin(wanted))
         sums = {"permits": PARCELS, "violations": FEES}.get(name, ())
         return rows.groupBy("year", "GEO_INDEX").agg(
             F.count(F.lit(1)).alias(COUNT_COLUMN[name]), F.avg("GEO_LAT").alias("GEO_LAT"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellwise.config import COUNT_COLUMN, FEES, SOURCES, Profile
@@ -55,7 +55,8 @@ def monthly_cell_counts(events: DataFrame) -> DataFrame:
 def all_source_cells(events: DataFrame) -> DataFrame:
     """One row per active cell with all four counts: one conditional aggregation, no outer joins."""
     return events.groupBy("GEO_INDEX").agg(*[
-        F.count(F.when(F.col("source") == n, 1)).alias(COUNT_COLUMN[n]) for n in SOURCE_ORDER])
+        F.count(F.when(F.col("source") == n, 1)).alias(COUNT_COLUMN[n])
+        for n in ("permits", "crimes", "issues", "violations")])
 
 
 def point_density(events: DataFrame, width: float = 0.004, height: float = 0.002) -> DataFrame:
@@ -67,8 +68,15 @@ def point_density(events: DataFrame, width: float = 0.004, height: float = 0.002
 
 
 def top_cells(cells: DataFrame, count_column: str, n: int = 100) -> DataFrame:
-    """The ``n`` cells with the highest count (ties by cell id): a per-partition top-n, then a merge."""
-    return cells.orderBy(F.col(count_column).desc(), F.col("GEO_INDEX").asc()).limit(n)
+    """The ``n`` cells with the highest count (ties by smaller cell id), numbered by ``rank``.
+
+    The limit runs as a per-partition top-n and a merge of at most ``n`` rows per
+    partition; only those ``n`` rows are then numbered.
+    """
+    order = [F.col(count_column).desc(), F.col("GEO_INDEX").asc()]
+    top = cells.orderBy(*order).limit(n)
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
+    return ranked.select("rank", *cells.columns)
 
 
 def shared_positions(crimes_clean: DataFrame, min_share: float = 0.01) -> DataFrame:
@@ -219,34 +227,30 @@ def quarantine_rows(raw: RawTables, profile: Profile) -> DataFrame:
     return rejection_reasons(raw, profile).where(F.col("reason") != "kept")
 
 
-# Columns each cleaning step reads, per source.
-REQUIRED_COLUMNS = {
-    "permits": ("PERMIT_APPLIED", "PARCEL_SIZE", "PARCEL_GROUND_AREA", "site_location"),
-    "crimes": ("INCIDENTDATE", "LAT", "LON", "CATEGORY"),
-    "violations": ("TicketIssuedDT", "ViolationAddress", *FEES, "ViolationCode"),
-    "issues": ("acknowledged_at", "lat", "lng", "issue_type"),
-}
-
-
 def validate_raw_inputs(raw: RawTables) -> DataFrame:
-    """``source, column, present, rows, nulls``: one single-pass aggregate per table."""
+    """``table, column, present, rows, nulls`` for every column the cleaning needs.
+
+    One single-pass aggregate per table; a column that is missing, or not of
+    its expected type, is reported as absent with 0 nulls.
+    """
     parts = []
     for name in SOURCE_ORDER:
         df = raw.get(name)
-        have = set(df.columns)
-        need = REQUIRED_COLUMNS[name]
+        types = dict(df.dtypes)
+        need = cleaning.REQUIRED_COLUMNS[name]
+        present = {c: types.get(c) == cleaning.column_type(c) for c in need}
         aggs = [F.count(F.lit(1)).alias("_rows")] + [
-            F.count(F.when(F.col(f"`{c}`").isNull(), 1)).alias(f"_n{i}") for i, c in enumerate(need) if c in have]
+            F.count(F.when(F.col(f"`{c}`").isNull(), 1)).alias(f"_n{i}") for i, c in enumerate(need) if present[c]]
         agg = df.agg(*aggs)
-        entries = [F.struct(F.lit(c).alias("column"), F.lit(c in have).alias("present"),
-                            (F.col(f"_n{i}") if c in have else F.lit(None).cast("long")).alias("nulls"))
+        entries = [F.struct(F.lit(c).alias("column"), F.lit(present[c]).alias("present"),
+                            (F.col(f"_n{i}") if present[c] else F.lit(0).cast("long")).alias("nulls"))
                    for i, c in enumerate(need)]
-        parts.append(agg.select(F.lit(name).alias("source"), F.col("_rows").alias("rows"),
+        parts.append(agg.select(F.lit(SOURCES[name].table).alias("table"), F.col("_rows").alias("rows"),
                                 F.explode(F.array(*entries)).alias("_e")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select("source", F.col("_e.column").alias("column"), F.col("_e.present").alias("present"),
+    return out.select("table", F.col("_e.column").alias("column"), F.col("_e.present").alias("present"),
                       "rows", F.col("_e.nulls").alias("nulls"))
 
 

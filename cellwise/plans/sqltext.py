@@ -45,13 +45,13 @@ def cell_id_sql(profile: Profile, lat: str = "_lat", lon: str = "_lon") -> str:
     return f"({x} + {y} * {g.stride})"
 
 
-def render_clean_tables(profile: Profile, reach: Reach | None = None) -> str:
+def render_clean_tables(profile: Profile, reach: Reach | None = None, extra_kept: str = "") -> str:
     reach = reach or profile.reach
     b = profile.grid.box
     kept = (f"_date IS NOT NULL AND _lat IS NOT NULL AND _lon IS NOT NULL"
             f" AND _lat > {b.south!r} AND _lat < {b.north!r} AND _lon > ({b.west!r}) AND _lon < ({b.east!r})"
             f" AND _date >= TIMESTAMP '{profile.start:%Y-%m-%d %H:%M:%S}'"
-            f" AND _date <= TIMESTAMP '{profile.end:%Y-%m-%d %H:%M:%S}' AND NOT _bad")
+            f" AND _date <= TIMESTAMP '{profile.end:%Y-%m-%d %H:%M:%S}' AND NOT _bad{extra_kept}")
     missing = "false"
     if not profile.zero_fill_fees:
         missing = "(" + " OR ".join([f"{f} IS NULL" for f in FEES] + ["ViolationCode IS NULL"]) + ")"
@@ -174,8 +174,8 @@ def oracle_statements() -> dict[str, str]:
         "all_source_cells": w(
             "SELECT GEO_INDEX, " + ", ".join(
                 f"CAST(count(*) FILTER (WHERE source = '{s}') AS BIGINT) AS {c}"
-                for s, c in (("permits", "PERMITS"), ("crimes", "CRIMES"), ("violations", "VIOLATIONS"),
-                             ("issues", "ISSUES"))) + f" FROM ({_SOURCES_UNION}) GROUP BY GEO_INDEX"),
+                for s, c in (("permits", "PERMITS"), ("crimes", "CRIMES"), ("issues", "ISSUES"),
+                             ("violations", "VIOLATIONS"))) + f" FROM ({_SOURCES_UNION}) GROUP BY GEO_INDEX"),
         "point_density": w(
             "SELECT source, CAST(floor(GEO_LON / 0.004) AS BIGINT) AS lon_bin, "
             "CAST(floor(GEO_LAT / 0.002) AS BIGINT) AS lat_bin, CAST(count(*) AS BIGINT) AS points "
@@ -186,7 +186,26 @@ def oracle_statements() -> dict[str, str]:
                               "CAST(count(*) AS BIGINT) AS ISSUES FROM clean_issues GROUP BY ALL"),
         "violation_code_cells": w("SELECT GEO_INDEX, trim(ViolationCode) AS ViolationCode, "
                                   "CAST(count(*) AS BIGINT) AS VIOLATIONS FROM clean_violations GROUP BY ALL"),
-        "top_crime_cells": w("SELECT * FROM crime_cells ORDER BY CRIMES DESC, GEO_INDEX LIMIT 100"),
+        "top_crime_cells": w("SELECT CAST(row_number() OVER (ORDER BY CRIMES DESC, GEO_INDEX) AS BIGINT) AS rank, * "
+                             "FROM crime_cells ORDER BY CRIMES DESC, GEO_INDEX LIMIT 100"),
+        "tile_size_sweep": " UNION ALL ".join(
+            f"SELECT * FROM (WITH {render_clean_tables(nb.with_(grid=GridSpec(tile=t)))} SELECT {t} AS tile, "
+            "CAST(count(*) AS BIGINT) AS cells, CAST(sum(PERMITS) AS BIGINT) AS permits, "
+            "CAST(sum(CRIMES) AS BIGINT) AS crimes, CAST(sum(ISSUES) AS BIGINT) AS issues, "
+            "CAST(sum(VIOLATIONS) AS BIGINT) AS violations FROM feature_table)" for t in (25, 30, 50, 100)),
+        "yearly_feature_tables": " UNION ALL ".join(
+            f"SELECT * FROM (WITH {render_clean_tables(nb, extra_kept=f' AND year(_date) = {y}')} "
+            f"SELECT {y} AS year, * FROM feature_table)" for y in range(2013, 2017)),
+        "validate_raw_inputs": " UNION ALL ".join(
+            f"SELECT '{t}' AS \"table\", '{c}' AS \"column\", true AS present, CAST(count(*) AS BIGINT) AS rows, "
+            f"CAST(count(*) - count({c}) AS BIGINT) AS nulls FROM {t}"
+            for t, cols in (("demolition_permits", ("PERMIT_APPLIED", "PARCEL_SIZE", "PARCEL_GROUND_AREA",
+                                                    "site_location")),
+                            ("crime_incidents", ("LAT", "LON", "INCIDENTDATE", "CATEGORY")),
+                            ("blight_violations", ("TicketID", "TicketIssuedDT", "ViolationAddress", "ViolationCode",
+                                                   *FEES)),
+                            ("service_requests", ("issue_type", "acknowledged_at", "lat", "lng")))
+            for c in cols),
         "shared_position_report": w(
             "SELECT GEO_LAT, GEO_LON, min(GEO_INDEX) AS GEO_INDEX, CAST(count(*) AS BIGINT) AS rows, "
             "count(*) / (SELECT count(*) FROM clean_crimes) AS share FROM clean_crimes GROUP BY GEO_LAT, GEO_LON "
@@ -238,6 +257,7 @@ def oracle_statements() -> dict[str, str]:
             f"SELECT source, reason, CAST(count(*) AS BIGINT) AS rows FROM ({reason_union}) GROUP BY ALL"),
         "quarantine_rejected_rows": w(f"SELECT * FROM ({reason_union}) WHERE reason <> 'kept'"),
         "latest_service_requests": f"WITH {latest} SELECT * FROM latest",
+        "upsert_service_requests": f"WITH {latest} SELECT * FROM latest",
         "open_ticket_backlog": (
             f"WITH {latest} SELECT upper(trim(issue_type)) AS issue_type, ticket_status, "
             "CAST(count(*) AS BIGINT) AS tickets FROM latest WHERE ticket_status IN ('Open', 'Acknowledged') "
