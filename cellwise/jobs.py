@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellwise.config import COUNT_COLUMN, FEES, NOTEBOOK, SCRIPT, SOURCES, GridSpec, Profile, Reach
+from cellwise.config import FEES, NOTEBOOK, SCRIPT, SOURCES, GridSpec, Profile, Reach
 from cellwise.operators.neighbourhood import box_join, neighbourhood_sums
 from cellwise.plans import cleaning, features, model, reports
 from cellwise.session import shared_dir
@@ -505,11 +505,15 @@ def decompress_tables(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 # ---------------------------------------------------------------- streaming
 
+# Bumped whenever a stateful job's plan changes, so a new plan never resumes an old checkpoint.
+STATE_VERSION = 2
+
+
 def _stream_root(spark: SparkSession, tables_dir: str, name: str, out_dir: str | None) -> str:
-    """A stable folder per job and landing folder, so a rerun resumes from its checkpoint."""
+    """A stable folder per job, plan version and landing folder, so a rerun resumes from its checkpoint."""
     import hashlib
     key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{_root(spark, out_dir)}/streaming/{name}/{key}"
+    return f"{_root(spark, out_dir)}/streaming/{name}/v{STATE_VERSION}/{key}"
 
 
 def streaming_crime_cells(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

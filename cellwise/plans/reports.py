@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellwise.config import COUNT_COLUMN, FEES, SOURCES, Profile
-from cellwise.functions.dates import parse_short_date, parse_us_12h
+from cellwise.functions.dates import parse_us_12h
 from cellwise.functions.values import extract_coordinates, money_error, norm_label, parse_money
-from cellwise.operators.cells import aggregate_cells
 from cellwise.operators.clusters import connected_components
 from cellwise.operators.dedup import duplicate_groups, latest_per_key
 from cellwise.plans import cleaning

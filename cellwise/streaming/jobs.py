@@ -16,8 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwise.config import COUNT_COLUMN, FEES, NOTEBOOK, PARCELS, SOURCES, Profile, SourceSpec
-from cellwise.operators.dedup import latest_per_key
+from cellwise.config import COUNT_COLUMN, NOTEBOOK, PARCELS, SOURCES, Profile, SourceSpec
 from cellwise.plans import cleaning, features, reports
 from cellwise.streaming.sink import BatchTable
 
@@ -39,9 +38,33 @@ def _start(df: DataFrame, batch_fn, checkpoint: str, output_mode: str = "update"
         raise RuntimeError(str(exc))
 
 
-def _latest_state(log: DataFrame, keys: list[str]) -> DataFrame:
-    """The newest emitted row per key of an update-mode change log."""
-    return latest_per_key(log, keys, [F.col("_batch")]).drop("_batch")
+def _merge_snapshot(spark: SparkSession, table: BatchTable, changes: DataFrame, bid: int, keys: list[str]) -> None:
+    """Commit the result table after batch ``bid``: the previous snapshot with changed keys replaced.
+
+    An update-mode aggregate emits the new value of every key a batch touched;
+    rows of the previous snapshot for other keys carry over.  The previous
+    snapshot is the one committed by the batch before, so a replayed batch
+    rebuilds exactly the same table.
+    """
+    previous = table.latest_before(bid)
+    merged = changes
+    if previous:
+        kept = spark.read.parquet(previous).join(changes.select(*keys), keys, "left_anti")
+        merged = kept.unionByName(changes)
+    table.write(merged, bid)
+
+
+def _snapshot_sink(spark: SparkSession, table: BatchTable, keys: list[str]):
+    def handle(batch: DataFrame, bid: int) -> None:
+        _merge_snapshot(spark, table, batch, bid, keys)
+    return handle
+
+
+def _result(spark: SparkSession, table: BatchTable) -> DataFrame:
+    latest = table.latest()
+    if latest is None:
+        raise RuntimeError(f"no committed batch under {table.base}")
+    return spark.read.parquet(latest)
 
 
 # ---------------------------------------------------------------- crime cells
@@ -56,9 +79,9 @@ def crime_cells(spark: SparkSession, landing_dir: str, root: str, profile: Profi
     rows = cleaning.clean_crimes(raw, profile)
     cells = rows.groupBy("GEO_INDEX").agg(F.count(F.lit(1)).alias("CRIMES"), F.avg("GEO_LAT").alias("GEO_LAT"),
                                           F.avg("GEO_LON").alias("GEO_LON"))
-    log = BatchTable(spark, root, "crime_cells_changes")
-    _start(cells, lambda df, bid: log.write(df, bid), f"{root}/_checkpoints/crime_cells")
-    return _latest_state(log.read_all(), ["GEO_INDEX"])
+    table = BatchTable(spark, root, "crime_cells")
+    _start(cells, _snapshot_sink(spark, table, ["GEO_INDEX"]), f"{root}/_checkpoints/crime_cells")
+    return _result(spark, table)
 
 
 # ---------------------------------------------------------------- daily issue counts
@@ -68,9 +91,9 @@ def daily_issue_counts(spark: SparkSession, landing_dir: str, root: str, profile
     raw = stream_source(spark, landing_dir, SOURCES["issues"])
     rows = cleaning.clean_issues(raw, profile)
     counts = rows.groupBy("GEO_INDEX", F.to_date("DATE").alias("day")).agg(F.count(F.lit(1)).alias("ISSUES"))
-    log = BatchTable(spark, root, "daily_issue_changes")
-    _start(counts, lambda df, bid: log.write(df, bid), f"{root}/_checkpoints/daily_issues")
-    return _latest_state(log.read_all(), ["GEO_INDEX", "day"])
+    table = BatchTable(spark, root, "daily_issues")
+    _start(counts, _snapshot_sink(spark, table, ["GEO_INDEX", "day"]), f"{root}/_checkpoints/daily_issues")
+    return _result(spark, table)
 
 
 def late_issue_windows(spark: SparkSession, landing_dir: str, root: str, lateness: str = "7 days",
@@ -90,9 +113,9 @@ def late_issue_windows(spark: SparkSession, landing_dir: str, root: str, latenes
               .agg(F.count(F.lit(1)).alias("ISSUES")))
     counts = counts.select("GEO_INDEX", F.date_from_unix_date(
         F.floor(F.unix_seconds(F.col("w.start")) / 86400).cast("int")).alias("day"), "ISSUES")
-    log = BatchTable(spark, root, "late_issue_window_changes")
-    _start(counts, lambda df, bid: log.write(df, bid), f"{root}/_checkpoints/late_issue_windows")
-    return _latest_state(log.read_all(), ["GEO_INDEX", "day"])
+    table = BatchTable(spark, root, "late_issue_windows")
+    _start(counts, _snapshot_sink(spark, table, ["GEO_INDEX", "day"]), f"{root}/_checkpoints/late_issue_windows")
+    return _result(spark, table)
 
 
 # ---------------------------------------------------------------- violation ingest
@@ -140,14 +163,11 @@ def service_request_state(spark: SparkSession, landing_dir: str, root: str) -> D
         table.write(reports.merge_latest(current, batch), bid)
 
     _start(raw, handle, f"{root}/_checkpoints/tickets", output_mode="append")
-    return spark.read.parquet(table.latest())
+    return _result(spark, table)
 
 
 # ---------------------------------------------------------------- feature refresh
 
-_CELL_SUMS = {"permits": PARCELS, "violations": FEES}
-
-
 def _cell_rows(raw: DataFrame, name: str, profile: Profile) -> DataFrame:
     rows = cleaning.clean(name, raw, profile.with_(keep_raw_columns=False))
     sums = {s: F.col(s).cast("double") for s in PARCELS}
@@ -163,9 +183,9 @@ def feature_refresh(spark: SparkSession, landing_dir: str, root: str, profile: P
 
     The four streams are cleaned, projected to one layout and unioned; one
     streaming aggregate keeps count, mean position and parcel sums per source
-    and cell.  After every batch the changed cells are logged and the feature
-    table is recomputed from the newest state of every cell, so anchors gain or
-    lose neighbours as cell means move.
+    and cell.  After every batch the changed cells are merged into a committed
+    cell snapshot and the feature table is recomputed from it, so anchors gain
+    or lose neighbours as cell means move.  Both are bounded by the grid.
     """
     streams = [_cell_rows(stream_source(spark, landing_dir, SOURCES[n]), n, profile)
                for n in ("permits", "crimes", "violations", "issues")]
@@ -175,12 +195,12 @@ def feature_refresh(spark: SparkSession, landing_dir: str, root: str, profile: P
     cells = rows.groupBy("source", "GEO_INDEX").agg(
         F.count(F.lit(1)).alias("events"), F.avg("GEO_LAT").alias("GEO_LAT"), F.avg("GEO_LON").alias("GEO_LON"),
         *[F.sum(s).alias(s) for s in PARCELS])
-    log = BatchTable(spark, root, "feature_cell_changes")
+    cell_state = BatchTable(spark, root, "feature_cells")
     table = BatchTable(spark, root, "feature_table")
 
     def handle(batch: DataFrame, bid: int) -> None:
-        log.write(batch, bid)
-        state = _latest_state(log.read_all().where(F.col("_batch") <= bid), ["source", "GEO_INDEX"])
+        _merge_snapshot(spark, cell_state, batch, bid, ["source", "GEO_INDEX"])
+        state = spark.read.parquet(cell_state.committed()[bid])
         cell_tables = {}
         for n in ("permits", "crimes", "violations", "issues"):
             part = state.where(F.col("source") == n)
@@ -191,4 +211,4 @@ def feature_refresh(spark: SparkSession, landing_dir: str, root: str, profile: P
         table.write(ft, bid)
 
     _start(cells, handle, f"{root}/_checkpoints/feature_refresh")
-    return spark.read.parquet(table.latest())
+    return _result(spark, table)
