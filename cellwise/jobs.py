@@ -183,20 +183,10 @@ def tile_size_sweep(spark: SparkSession, tables_dir: str, tiles=(25, 30, 50, 100
     """Feature-table totals per tile size, with the published cell-id formula and box of each tile.
 
     Where a tile size makes two grid columns share an id they form one cell,
-    exactly as the id formula says.  Each tile is one more feature-table plan
-    over the same raw scans.
+    exactly as the id formula says.  The raw tables are cleaned once for all
+    tiles; each tile adds one box join over its cell tables.
     """
-    raw = _raw(spark, tables_dir)
-    out = None
-    for t in tiles:
-        prof = NOTEBOOK.with_(grid=GridSpec(tile=int(t)))
-        ft = features.feature_table(raw, prof)
-        part = ft.agg(F.count(F.lit(1)).alias("cells"), F.sum("PERMITS").alias("permits"),
-                      F.sum("CRIMES").alias("crimes"), F.sum("ISSUES").alias("issues"),
-                      F.sum("VIOLATIONS").alias("violations"))
-        part = part.select(F.lit(int(t)).alias("tile"), "*")
-        out = part if out is None else out.unionByName(part)
-    return out
+    return features.tile_sweep(_raw(spark, tables_dir), NOTEBOOK, tiles)
 
 
 # ---------------------------------------------------------------- script-profile cleaning with saved tables

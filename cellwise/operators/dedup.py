@@ -16,7 +16,7 @@ def duplicate_groups(df: DataFrame, id_column: str | None = None) -> DataFrame:
     """Groups of rows equal in every column (null equals null) with two or more members.
 
     Returns ``row_id`` (``id_column``, default the first column, as text) and
-    ``copies``.  Only a 128-bit fingerprint of each row is shuffled to find
+    ``copies``.  Only a 160-bit fingerprint of each row is shuffled to find
     candidate groups; the full rows of candidates alone are then grouped
     exactly, so unique rows never cross the network in full and a fingerprint
     collision can never merge two different rows.
@@ -26,7 +26,7 @@ def duplicate_groups(df: DataFrame, id_column: str | None = None) -> DataFrame:
     # Null-aware fingerprint: each value with a null flag, so (null, 'a') and ('a', null) differ.
     parts = [F.struct(_q(c).isNull(), _q(c)) for c in cols]
     fp = df.select("*", F.xxhash64(*parts).alias("_h1"), F.hash(*parts).alias("_h2"),
-                   F.crc32(F.to_json(F.struct(*[_q(c) for c in cols])).cast("binary")).alias("_h3"))
+                   F.xxhash64(F.lit("second"), *parts).alias("_h3"))
     repeated = fp.groupBy("_h1", "_h2", "_h3").count().where(F.col("count") > 1).drop("count")
     candidates = fp.join(repeated, ["_h1", "_h2", "_h3"], "left_semi")
     groups = candidates.groupBy(*[_q(c) for c in cols]).agg(F.count(F.lit(1)).alias("copies"))

@@ -107,3 +107,62 @@ def yearly_feature_table(raw: RawTables, profile: Profile, years=range(2013, 201
     sums = neighbourhood_sums(cells["permits"], sources, profile.reach, totals, by=["year"])
     out = attach(cells["permits"], sums, [COUNT_COLUMN[n] for n in SOURCE_NAMES], by=["year"])
     return out.select("year", *FEATURE_COLUMNS)
+
+
+def multi_tile_cell_tables(raw: RawTables, profile: Profile, tiles) -> dict[str, DataFrame]:
+    """Cell tables of every source for several tile sizes from one cleaning pass.
+
+    Each kept row is repeated once per tile (a short literal array), its cell
+    id computed with that tile's steps, and all tiles aggregated together
+    keyed by ``(tile, GEO_INDEX)``; partial aggregation collapses the repeats
+    on the map side.  The raw tables are scanned and cleaned once whatever
+    the number of tiles.
+    """
+    grids = [replace_grid(profile, t).grid for t in tiles]
+    spec = F.array(*[F.struct(F.lit(int(g.tile)).alias("tile"), F.lit(g.dlat).alias("dlat"),
+                              F.lit(g.dlon).alias("dlon"), F.lit(g.stride).cast("long").alias("stride"),
+                              F.lit(g.box.south).alias("south"), F.lit(g.box.west).alias("west"))
+                     for g in grids])
+    mode = profile.grid.mode
+    out = {}
+    for name, df in raw.items():
+        rows = clean(name, df, profile.with_(keep_raw_columns=False)).select(
+            "GEO_LAT", "GEO_LON", *[c for c in PARCELS if name == "permits"], F.explode(spec).alias("_g"))
+        lat, lon, g = F.col("GEO_LAT"), F.col("GEO_LON"), F.col("_g")
+        if mode == "origin":
+            x = F.floor((lon - g.west) / g.dlon).cast("long")
+            y = F.floor((lat - g.south) / g.dlat).cast("long")
+        else:
+            x = ((lon - g.dlon) / g.dlon).cast("long")
+            y = ((lat - g.dlat) / g.dlat).cast("long")
+        rows = rows.withColumns({"tile": g.tile, "GEO_INDEX": x + y * g.stride})
+        sums = PARCELS if name == "permits" else ()
+        out[name] = rows.groupBy("tile", "GEO_INDEX").agg(
+            F.count(F.lit(1)).alias(COUNT_COLUMN[name]), F.avg("GEO_LAT").alias("GEO_LAT"),
+            F.avg("GEO_LON").alias("GEO_LON"), *[F.sum(s).alias(s) for s in sums])
+    return out
+
+
+def replace_grid(profile: Profile, tile: int) -> Profile:
+    from dataclasses import replace as _replace
+    return profile.with_(grid=_replace(profile.grid, tile=int(tile)))
+
+
+def tile_sweep(raw: RawTables, profile: Profile, tiles) -> DataFrame:
+    """Feature-table totals per tile: one cleaning pass, one box join per tile over small cell tables.
+
+    The multi-tile cell tables are checkpointed (grid-bounded, so small)
+    before the per-tile joins; otherwise the optimiser pushes each tile's
+    filter below the shared aggregate and every tile rescans the raw tables.
+    """
+    cells = {n: c.checkpoint() for n, c in multi_tile_cell_tables(raw, profile, tiles).items()}
+    out = None
+    for t in tiles:
+        prof = replace_grid(profile, t)
+        per_tile = {n: c.where(F.col("tile") == int(t)).drop("tile") for n, c in cells.items()}
+        ft = features_from_cells(per_tile, prof)
+        part = ft.agg(F.count(F.lit(1)).alias("cells"), F.sum("PERMITS").alias("permits"),
+                      F.sum("CRIMES").alias("crimes"), F.sum("ISSUES").alias("issues"),
+                      F.sum("VIOLATIONS").alias("violations")).select(F.lit(int(t)).alias("tile"), "*")
+        out = part if out is None else out.unionByName(part)
+    return out
