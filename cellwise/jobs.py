@@ -135,17 +135,14 @@ def preview_feature_table(spark: SparkSession, tables_dir: str, n: int = 5) -> D
 def reach_factor_sweep(spark: SparkSession, tables_dir: str, factors=(5, 10, 25, 50)) -> DataFrame:
     """Neighbourhood totals of every permit cell for several box sizes.
 
-    The cell tables are built once and reused by every factor; each factor adds
-    one box join, so the sweep costs len(factors) joins over small cell tables.
+    The boxes are nested, so one box join with the largest one yields every
+    pair any of them needs; each factor is then a conditional sum in a single
+    aggregation.
     """
     profile = NOTEBOOK
     cells = features.cell_tables(_raw(spark, tables_dir), profile)
-    out = None
-    for f in factors:
-        sums = features.neighbourhood_counts(cells, Reach.around(profile.grid, f), profile)
-        part = sums.select(F.lit(int(f)).alias("factor"), "GEO_INDEX", "CRIMES", "ISSUES", "VIOLATIONS")
-        out = part if out is None else out.unionByName(part)
-    return out
+    reaches = {int(f): Reach.around(profile.grid, f) for f in factors}
+    return features.nested_reach_counts(cells, reaches, profile)
 
 
 def anchor_neighbour_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -166,3 +166,33 @@ def tile_sweep(raw: RawTables, profile: Profile, tiles) -> DataFrame:
                       F.sum("VIOLATIONS").alias("violations")).select(F.lit(int(t)).alias("tile"), "*")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def nested_reach_counts(cells: dict[str, DataFrame], reaches: dict[int, Reach], profile: Profile,
+                        names=SOURCE_NAMES) -> DataFrame:
+    """``factor, GEO_INDEX`` and one total per source for several nested boxes, from one join.
+
+    The pairs of the largest box are produced once; each smaller box is a
+    conditional sum over them, testing the same strict bounds a join with that
+    box alone would test.  Every box must lie inside the largest one.
+    """
+    big = max(reaches.values(), key=lambda r: (r.north, r.south, r.west, r.east))
+    for r in reaches.values():
+        if not (r.north <= big.north and r.south <= big.south and r.west <= big.west and r.east <= big.east):
+            raise ValueError("the boxes must be nested")
+    pairs = box_join(cells["permits"], tagged_sources(cells, names), big, how="left",
+                     max_source_rows=len(names) * profile.grid.max_cells)
+    alat, alon, slat, slon = F.col("_a_lat"), F.col("_a_lon"), F.col("_s_lat"), F.col("_s_lon")
+    sums = []
+    for f, r in reaches.items():
+        inside = ((slat > alat - F.lit(r.south)) & (slat < alat + F.lit(r.north))
+                  & (slon > alon - F.lit(r.west)) & (slon < alon + F.lit(r.east)))
+        for n in names:
+            sums.append(F.coalesce(F.sum(F.when(inside & (F.col("source") == n), F.col("events"))), F.lit(0))
+                        .alias(f"{COUNT_COLUMN[n]}_{f}"))
+    agg = pairs.groupBy(F.col("_a_key").alias("GEO_INDEX")).agg(*sums)
+    rows = F.array(*[F.struct(F.lit(int(f)).alias("factor"),
+                              *[F.col(f"{COUNT_COLUMN[n]}_{f}").alias(COUNT_COLUMN[n]) for n in names])
+                     for f in reaches])
+    return agg.select("GEO_INDEX", F.inline(rows)).select("factor", "GEO_INDEX",
+                                                          *[COUNT_COLUMN[n] for n in names])
