@@ -120,3 +120,24 @@ def test_approximate_answers_within_bounds(spark):
     cells = {r.GEO_INDEX: r.CRIMES for r in jobs.crime_cells(spark, FOLDER).collect()}
     assert {k for k, v in cells.items() if v >= 0.01 * total} <= heavy
     assert all(cells[k] >= 0.009 * total for k in heavy)
+
+
+def test_cleaning_refuses_tables_without_required_columns(spark):
+    import pytest
+    from cellwise.config import NOTEBOOK
+    from cellwise.plans import cleaning
+    raw = spark.read.parquet(f"{FOLDER}/crime_incidents.parquet").drop("LAT")
+    with pytest.raises(ValueError, match="LAT"):
+        cleaning.clean_crimes(raw, NOTEBOOK)
+    report = {(r.table, r.column): (r.present, r.nulls) for r in jobs.validate_raw_inputs(spark, FOLDER).collect()}
+    assert all(p for p, _ in report.values()) and len(report) == 22
+
+
+def test_upsert_resumes_and_reapplying_changes_nothing(spark, out_dir):
+    first = jobs.upsert_service_requests(spark, FOLDER, out_dir)
+    again = jobs.upsert_service_requests(spark, FOLDER, out_dir)
+    assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
+    from cellwise.plans import reports
+    raw = spark.read.parquet(f"{FOLDER}/service_requests.parquet")
+    twice = reports.merge_latest(first, raw)
+    assert twice.exceptAll(first).count() == 0 and first.exceptAll(twice).count() == 0
