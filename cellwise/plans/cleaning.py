@@ -152,7 +152,7 @@ def _kept(prepared: DataFrame, raw_columns: list[str], carry) -> DataFrame:
     """Rows without a rejection reason: the parsed helper columns plus the ``carry`` raw columns.
 
     Catalyst would inline the parsing expressions into the filter, where they
-    are evaluated once per reference (no common-subexpression elimination in
+    are evaluated once per use (no common-subexpression elimination in
     filters).  Passing the parsed row through a one-row ``inline`` generator
     makes the projection below it evaluate every expression exactly once; the
     filter then reads plain columns.  Only the named columns enter the row, so
