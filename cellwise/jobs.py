@@ -417,6 +417,11 @@ def forest_scores_all_permit_cells(spark: SparkSession, tables_dir: str) -> Data
     return model.scores_all(feature_table(spark, tables_dir), NOTEBOOK)
 
 
+def forest_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each input contributes to the fitted forest's splits (notebook profile)."""
+    return model.feature_importance(feature_table(spark, tables_dir), NOTEBOOK)
+
+
 def predicted_vs_actual(spark: SparkSession, tables_dir: str, width: float = 10.0) -> DataFrame:
     return model.binned_predictions(forest_predictions(spark, tables_dir), width)
 
