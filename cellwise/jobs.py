@@ -200,16 +200,19 @@ def clean_permits_script(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 def clean_crimes_script(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Batch-script crime cleaning with lenient dates; the cleaned table is saved and read back."""
     df = _clean(spark, tables_dir, "crimes", SCRIPT)
     return _save_and_reload_csv(spark, df, _root(spark, out_dir), "script/crime_incidents_clean")
 
 
 def clean_violations_script(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Batch-script violation cleaning, dropping rows missing a fee or code; saved and read back."""
     df = _clean(spark, tables_dir, "violations", SCRIPT)
     return _save_and_reload_csv(spark, df, _root(spark, out_dir), "script/blight_violations_clean")
 
 
 def clean_issues_script(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Batch-script service-request cleaning; the cleaned table is saved and read back."""
     df = _clean(spark, tables_dir, "issues", SCRIPT)
     return _save_and_reload_csv(spark, df, _root(spark, out_dir), "script/service_requests_clean")
 
@@ -264,14 +267,17 @@ def issue_type_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_cell_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned events per source, grid cell and calendar month."""
     return reports.monthly_cell_counts(unified_events(spark, tables_dir))
 
 
 def all_source_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per active grid cell with its permit, crime, request and violation counts side by side."""
     return reports.all_source_cells(unified_events(spark, tables_dir))
 
 
 def point_density(spark: SparkSession, tables_dir: str, width: float = 0.004, height: float = 0.002) -> DataFrame:
+    """Cleaned events counted per source and small map bin, the data behind a point map."""
     return reports.point_density(unified_events(spark, tables_dir), width, height)
 
 
@@ -281,39 +287,48 @@ def top_crime_cells(spark: SparkSession, tables_dir: str, n: int = 100) -> DataF
 
 
 def violation_fee_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets and fee totals per violation code and year."""
     return reports.violation_fee_summary(read_source(spark, tables_dir, SOURCES["violations"]), NOTEBOOK)
 
 
 def shared_position_report(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Exact positions shared by a large share of cleaned crimes (placeholder geocodes)."""
     return reports.shared_positions(clean_crimes(spark, tables_dir), min_share)
 
 
 def permit_use_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Permits, cells and parcel totals per legal use of the property."""
     return reports.permit_use_summary(read_source(spark, tables_dir, SOURCES["permits"]), NOTEBOOK)
 
 
 def dense_cell_clusters(spark: SparkSession, tables_dir: str, min_crimes: int = 20) -> DataFrame:
+    """Connected hot zones of adjacent crime-dense grid cells."""
     raw = read_source(spark, tables_dir, SOURCES["crimes"])
     return reports.dense_clusters(cleaning.kept_rows("crimes", raw, NOTEBOOK), min_crimes)
 
 
 def parse_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coordinates extracted from every free-text permit and violation address."""
     return reports.parse_addresses(_raw(spark, tables_dir))
 
 
 def parse_fee_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six parsed money columns of every violation, flagging text that is no amount."""
     return reports.parse_fee_amounts(read_source(spark, tables_dir, SOURCES["violations"]))
 
 
 def parse_event_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event date of every raw row as the cleaning reads it."""
     return reports.parse_event_dates(_raw(spark, tables_dir), NOTEBOOK)
 
 
 def validate_raw_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each raw table carries the columns the cleaning needs, with their null counts."""
     return reports.validate_raw_inputs(_raw(spark, tables_dir))
 
 
 def load_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many raw rows each cleaning check rejected, per source and reason."""
     return reports.load_quality_report(_raw(spark, tables_dir), NOTEBOOK)
 
 
@@ -325,18 +340,22 @@ def quarantine_rejected_rows(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 def duplicate_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows occurring more than once per source, with their number of copies."""
     return reports.duplicate_event_report(_raw(spark, tables_dir))
 
 
 def latest_service_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest exported state of every service-request ticket."""
     return reports.latest_service_requests(read_source(spark, tables_dir, SOURCES["issues"]))
 
 
 def open_ticket_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets whose latest state is still open or only acknowledged, per issue type."""
     return reports.open_ticket_backlog(latest_service_requests(spark, tables_dir))
 
 
 def issue_response_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours from creation to acknowledgement of service requests, per issue type."""
     return reports.issue_response_times(latest_service_requests(spark, tables_dir))
 
 
@@ -370,18 +389,22 @@ def upsert_service_requests(spark: SparkSession, tables_dir: str, out_dir: str |
 # ---------------------------------------------------------------- approximate answers
 
 def approx_distinct_cells_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of distinct grid cells each source touches per month."""
     return reports.distinct_cells_by_month(unified_events(spark, tables_dir))
 
 
 def approx_cell_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of per-cell event counts for each source."""
     return reports.cell_count_quantiles(features.cell_tables(_raw(spark, tables_dir), NOTEBOOK))
 
 
 def approx_fee_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of judgment amounts per violation code."""
     return reports.fee_quantiles(read_source(spark, tables_dir, SOURCES["violations"]), NOTEBOOK)
 
 
 def approx_heavy_crime_cells(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
+    """Grid cells holding at least a given share (default 1%) of all cleaned crimes."""
     return reports.heavy_cells(clean_crimes(spark, tables_dir), share)
 
 
@@ -397,23 +420,28 @@ def sampled_neighbourhood_crimes(spark: SparkSession, tables_dir: str, p: float
 # ---------------------------------------------------------------- model
 
 def train_test_split(spark: SparkSession, tables_dir: str, share: float = 0.2, seed: int = 0) -> DataFrame:
+    """Which permit cells are held out for testing: exactly one fifth, stable under any partitioning."""
     from cellwise.operators.split import split_flags
     return split_flags(feature_table(spark, tables_dir), "GEO_INDEX", share, seed).select("GEO_INDEX", "is_test")
 
 
 def forest_train_evaluate(spark: SparkSession, tables_dir: str, profile: Profile = NOTEBOOK) -> DataFrame:
+    """Held-out MSE, MAE and R² of the random forest predicting nearby crimes."""
     return model.evaluate(feature_table(spark, tables_dir), profile)
 
 
 def forest_train_evaluate_script(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out metrics of the batch-script forest, where the cell id is also a feature."""
     return model.evaluate(feature_table(spark, tables_dir, SCRIPT), SCRIPT)
 
 
 def forest_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """True and predicted nearby crimes for the held-out permit cells."""
     return model.predictions(feature_table(spark, tables_dir), NOTEBOOK)
 
 
 def forest_scores_all_permit_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forest predictions for every permit cell, flagging the held-out ones."""
     return model.scores_all(feature_table(spark, tables_dir), NOTEBOOK)
 
 
@@ -423,10 +451,12 @@ def forest_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def predicted_vs_actual(spark: SparkSession, tables_dir: str, width: float = 10.0) -> DataFrame:
+    """Held-out rows counted per bin of true and predicted nearby crimes."""
     return model.binned_predictions(forest_predictions(spark, tables_dir), width)
 
 
 def forest_profile_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out quality of the notebook and batch-script forest settings side by side."""
     out = None
     for prof in (NOTEBOOK, SCRIPT):
         part = model.evaluate_with_counts(feature_table(spark, tables_dir, prof), prof)
