@@ -221,6 +221,11 @@ def oracle_statements() -> dict[str, str]:
             "SELECT a.GEO_INDEX, " + ", ".join(
                 f"(SELECT CAST(coalesce(sum(s.{f}), 0) AS DECIMAL(38,2)) FROM violation_cells s WHERE {_in_box(nb)}) "
                 f"AS {f}" for f in FEES) + " FROM permit_cells a"),
+        "neighbourhood_crime_categories": w(
+            "SELECT a.GEO_INDEX, s.CATEGORY, CAST(sum(s.n) AS BIGINT) AS CRIMES FROM permit_cells a JOIN ("
+            "SELECT k.GEO_INDEX, k.CATEGORY, k.n, c.GEO_LAT, c.GEO_LON FROM (SELECT GEO_INDEX, "
+            "upper(trim(CATEGORY)) AS CATEGORY, count(*) AS n FROM clean_crimes GROUP BY ALL) k "
+            f"JOIN crime_cells c USING (GEO_INDEX)) s ON {_in_box(nb)} GROUP BY a.GEO_INDEX, s.CATEGORY"),
         "anchor_neighbour_pairs": w(
             "SELECT a.GEO_INDEX, s.source, s.cell, s.events FROM permit_cells a JOIN ("
             "SELECT 'crimes' AS source, GEO_INDEX AS cell, GEO_LAT, GEO_LON, CRIMES AS events FROM crime_cells "

@@ -141,3 +141,13 @@ def test_upsert_resumes_and_reapplying_changes_nothing(spark, out_dir):
     raw = spark.read.parquet(f"{FOLDER}/service_requests.parquet")
     twice = reports.merge_latest(first, raw)
     assert twice.exceptAll(first).count() == 0 and first.exceptAll(twice).count() == 0
+
+
+def test_sampled_estimate_meets_its_bound(spark):
+    exact = {r.GEO_INDEX: r.CRIMES for r in jobs.neighbourhood_crimes(spark, data("sf0.1")).collect()}
+    est = {r.GEO_INDEX: r.CRIMES_est for r in jobs.sampled_neighbourhood_crimes(spark, data("sf0.1")).collect()}
+    assert est.keys() == exact.keys()
+    big = [k for k, v in exact.items() if v >= 1000]
+    assert len(big) >= 20
+    close = [k for k in big if abs(est[k] - exact[k]) <= 0.25 * exact[k]]
+    assert len(close) >= 0.95 * len(big)
