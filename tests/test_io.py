@@ -57,3 +57,24 @@ def test_feature_export_equals_feature_table(spark, out_dir):
     again = jobs.feature_export(spark, folder, out_dir)
     assert len(tables.committed_versions(spark, out_dir, "feature_table")) == 2
     assert again.exceptAll(ft).count() == 0
+
+
+def test_delimited_exports_bind_by_name_and_map_missing_tokens(spark, out_dir):
+    from cellwise.config import NOTEBOOK
+    from cellwise.plans import cleaning
+    from cellwise.sources.raw import read_delimited
+    # A made-up tab-separated permit export: an extra leading column, a quoted multi-line address,
+    # a doubled quote inside a description and an N/A parcel size.
+    text = ('EXTRA\tPERMIT_NO\tPERMIT_APPLIED\tPARCEL_SIZE\tPARCEL_GROUND_AREA\tPERMIT_DESCRIPTION\tsite_location\n'
+            'x\tBLD2015-0000001\t12/19/14\tN/A\t792\t"remove ""garage"""\t"1 MAIN ST\nMETRO CITY\n(42.418207, -82.971459)"\n')
+    path = f"{out_dir}/permits.tsv"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(text)
+    df = read_delimited(spark, path, sep="\t")
+    rows = df.collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert r.PARCEL_SIZE is None and r.PERMIT_DESCRIPTION == 'remove "garage"'
+    assert r.site_location.endswith("(42.418207, -82.971459)") and "\n" in r.site_location
+    clean = cleaning.clean_permits(df, NOTEBOOK).collect()[0]
+    assert clean.GEO_INDEX == 148056587 and clean.PARCEL_SIZE == 0.0 and clean.PARCEL_GROUND_AREA == 792.0
