@@ -283,11 +283,12 @@ def open_ticket_backlog(latest: DataFrame) -> DataFrame:
 def issue_response_times(latest: DataFrame) -> DataFrame:
     created = parse_us_12h(F.col("ticket_created_date_time"))
     acked = parse_us_12h(F.col("acknowledged_at"))
-    hours = F.timestamp_diff("SECOND", created, acked) / F.lit(3600.0)
-    rows = latest.select(norm_label(F.col("issue_type")).alias("issue_type"), hours.alias("hours"))
-    return (rows.where(F.col("hours").isNotNull()).groupBy("issue_type")
-            .agg(F.count(F.lit(1)).alias("tickets"), F.avg("hours").alias("mean_hours"),
-                 F.max("hours").alias("max_hours")))
+    # Whole seconds are summed exactly; hours come from one division at the end.
+    seconds = F.timestamp_diff("SECOND", created, acked)
+    rows = latest.select(norm_label(F.col("issue_type")).alias("issue_type"), seconds.alias("seconds"))
+    return (rows.where(F.col("seconds").isNotNull()).groupBy("issue_type")
+            .agg(F.count(F.lit(1)).alias("tickets"), (F.avg("seconds") / F.lit(3600.0)).alias("mean_hours"),
+                 (F.max("seconds") / F.lit(3600.0)).alias("max_hours")))
 
 
 def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:

@@ -269,9 +269,10 @@ def oracle_statements() -> dict[str, str]:
             "GROUP BY ALL"),
         "issue_response_times": (
             f"WITH {latest}, h AS (SELECT upper(trim(issue_type)) AS issue_type, "
-            "epoch(" + event_time_sql("acknowledged_at", False) + ") - epoch("
-            + event_time_sql("ticket_created_date_time", False) + ") AS s FROM latest) "
-            "SELECT issue_type, CAST(count(*) AS BIGINT) AS tickets, avg(s / 3600.0) AS mean_hours, "
-            "max(s / 3600.0) AS max_hours FROM h WHERE s IS NOT NULL GROUP BY issue_type"),
+            "CAST(epoch(" + event_time_sql("acknowledged_at", False) + ") - epoch("
+            + event_time_sql("ticket_created_date_time", False) + ") AS BIGINT) AS s FROM latest) "
+            "SELECT issue_type, CAST(count(*) AS BIGINT) AS tickets, "
+            "CAST(sum(s) AS DOUBLE) / count(*) / 3600.0 AS mean_hours, "
+            "max(s) / 3600.0 AS max_hours FROM h WHERE s IS NOT NULL GROUP BY issue_type"),
     }
     return out
