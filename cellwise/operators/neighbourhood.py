@@ -67,7 +67,8 @@ def _expanded_anchors(anchors: DataFrame, reach: Reach, height: float, width: fl
 
 def box_join(anchors: DataFrame, sources: DataFrame, reach: Reach, *, how: str = "inner",
              anchor_key: str = "GEO_INDEX", lat: str = "GEO_LAT", lon: str = "GEO_LON",
-             by: Sequence[str] = (), max_source_rows: int | None = None) -> DataFrame:
+             by: Sequence[str] = (), max_source_rows: int | None = None,
+             carry: Sequence[str] = ()) -> DataFrame:
     """Pairs of anchor and source rows with the source strictly inside the anchor's box.
 
     ``by`` names columns present on both sides that must also be equal (for
@@ -77,7 +78,8 @@ def box_join(anchors: DataFrame, sources: DataFrame, reach: Reach, *, how: str =
     The anchor side contributes ``_a_key``, ``_a_lat`` and ``_a_lon``; the source
     side contributes ``_s_lat``, ``_s_lon`` and all its other columns unchanged.
     ``how="left"`` keeps every anchor (possibly more than once, with null
-    source columns) and is meant for sums.  ``max_source_rows`` is a proven
+    source columns) and is meant for sums.  ``carry`` names further anchor
+    columns to bring along, prefixed ``_a_``.  ``max_source_rows`` is a proven
     upper bound on the source row count (for cell tables, the number of grid
     cells in the region); when it fits the broadcast threshold the sources are
     broadcast, otherwise both sides are shuffled on the bucket pair.
@@ -90,7 +92,7 @@ def box_join(anchors: DataFrame, sources: DataFrame, reach: Reach, *, how: str =
         raise ValueError("the box must have positive height and width")
 
     a = anchors.select(*[F.col(k) for k in by], F.col(anchor_key).alias(A_KEY), F.col(lat).alias(A_LAT),
-                       F.col(lon).alias(A_LON))
+                       F.col(lon).alias(A_LON), *[F.col(f"`{c}`").alias(f"_a_{c}") for c in carry])
     a = _expanded_anchors(a, reach, height, width)
     for k in by:
         a = a.withColumnRenamed(k, f"_a_{k}")
@@ -132,6 +134,25 @@ def neighbourhood_sums(anchors: DataFrame, sources: DataFrame, reach: Reach, tot
                        *[F.coalesce(F.col(n), F.lit(0)).alias(n) for n in totals])
 
 
+def anchors_with_sums(anchors: DataFrame, sources: DataFrame, reach: Reach, totals: Mapping[str, Column], *,
+                      anchor_key: str = "GEO_INDEX", lat: str = "GEO_LAT", lon: str = "GEO_LON",
+                      max_source_rows: int | None = None) -> DataFrame:
+    """Every anchor row, all its columns, followed by ``totals`` (0 when nothing counts).
+
+    The anchor columns ride through the join and the per-anchor aggregation,
+    so the anchor table is computed once and no join back is needed.  Anchors
+    must be unique on ``anchor_key``.
+    """
+    carry = [c for c in anchors.columns if c not in (anchor_key, lat, lon)]
+    pairs = box_join(anchors, sources, reach, how="left", anchor_key=anchor_key, lat=lat, lon=lon,
+                     max_source_rows=max_source_rows, carry=carry)
+    first = {c: F.first(f"_a_{c}").alias(c) for c in carry}
+    agg = pairs.groupBy(A_KEY).agg(F.first(A_LAT).alias(lat), F.first(A_LON).alias(lon), *first.values(),
+                                   *[F.sum(expr).alias(f"_t_{name}") for name, expr in totals.items()])
+    cols = [F.col(A_KEY).alias(anchor_key) if c == anchor_key else F.col(f"`{c}`") for c in anchors.columns]
+    return agg.select(*cols, *[F.coalesce(F.col(f"_t_{n}"), F.lit(0)).alias(n) for n in totals])
+
+
 def attach(anchors: DataFrame, sums: DataFrame, names, key: str = "GEO_INDEX", by: Sequence[str] = ()) -> DataFrame:
     """Anchors with the named sum columns of ``sums``; an anchor without a sum gets 0."""
     joined = anchors.join(sums, [*by, key], "left")

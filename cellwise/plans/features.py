@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cellwise.config import COUNT_COLUMN, FEES, PARCELS, Profile, Reach
 from cellwise.operators.cells import aggregate_cells
-from cellwise.operators.neighbourhood import attach, box_join, neighbourhood_sums
+from cellwise.operators.neighbourhood import anchors_with_sums, attach, box_join, neighbourhood_sums
 from cellwise.plans.cleaning import clean
 from cellwise.sources.raw import RawTables
 
@@ -58,9 +58,11 @@ def neighbourhood_counts(cells: dict[str, DataFrame], reach: Reach, profile: Pro
 
 
 def features_from_cells(cells: dict[str, DataFrame], profile: Profile, reach: Reach | None = None) -> DataFrame:
+    """Permit cells with their neighbourhood totals; the permit cells are computed once."""
     reach = reach or profile.reach
-    sums = neighbourhood_counts(cells, reach, profile)
-    return attach(cells["permits"], sums, [COUNT_COLUMN[n] for n in SOURCE_NAMES])
+    totals = {COUNT_COLUMN[n]: F.when(F.col("source") == n, F.col("events")) for n in SOURCE_NAMES}
+    return anchors_with_sums(cells["permits"], tagged_sources(cells), reach, totals,
+                             max_source_rows=len(SOURCE_NAMES) * profile.grid.max_cells)
 
 
 def feature_table(raw: RawTables, profile: Profile, reach: Reach | None = None) -> DataFrame:
