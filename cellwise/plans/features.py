@@ -5,11 +5,11 @@ permit count, mean position and parcel totals of the cell, followed by the
 number of crimes, acknowledged service requests and blight violations whose
 *cells* lie inside the neighbourhood box around it.
 
-Plan shape: four narrow cleaning scans, four partial+final cell aggregates
-(one shuffle each, keyed on the cell id), then a single bucketed box join of
-the permit cells against the union of the three source cell tables, one
-grouping by anchor, and a join back onto the permit cells that reuses the
-permit aggregate's exchange.  No nested-loop join, no Python.
+Plan shape: four narrow cleaning scans (each raw table read once), four
+partial+final cell aggregates (one shuffle each, keyed on the cell id), then a
+single bucketed box join of the permit cells against the union of the three
+source cell tables and one grouping by anchor that carries the permit-cell
+columns along.  No nested-loop join, no join back, no Python.
 """
 
 from __future__ import annotations
