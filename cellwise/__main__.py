@@ -28,7 +28,9 @@ def main(argv=None) -> int:
     parser.add_argument("job", nargs="?", help="job name, for example feature_table")
     parser.add_argument("tables_dir", nargs="?", help="folder holding the four raw tables")
     parser.add_argument("output", nargs="?", help="new folder for the result")
-    parser.add_argument("--format", default="parquet", choices=("parquet", "csv"))
+    parser.add_argument("--format", default="parquet", choices=("parquet", "csv"), help="result format")
+    parser.add_argument("--input-format", default="parquet", choices=("parquet", "delimited"),
+                        help="raw tables as Parquet or as the original tab/comma-separated exports")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
 
@@ -44,7 +46,13 @@ def main(argv=None) -> int:
 
     from cellwise.session import build_session
     spark = build_session(app_name=f"cellwise-{args.job}")
-    result = found[args.job](spark, args.tables_dir)
+    job = found[args.job]
+    if args.input_format != "parquet":
+        if "fmt" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} reads Parquet raw tables only")
+        result = job(spark, args.tables_dir, fmt=args.input_format)
+    else:
+        result = job(spark, args.tables_dir)
     writer = result.write.mode("errorifexists")
     if args.format == "csv":
         writer = writer.option("header", True)

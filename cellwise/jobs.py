@@ -35,24 +35,28 @@ def _clean(spark, tables_dir, name, profile, fmt="parquet") -> DataFrame:
 
 # ---------------------------------------------------------------- cleaning
 
-def clean_permits(spark: SparkSession, tables_dir: str, profile: Profile = NOTEBOOK) -> DataFrame:
+def clean_permits(spark: SparkSession, tables_dir: str, profile: Profile = NOTEBOOK,
+                fmt: str = "parquet") -> DataFrame:
     """Demolition permits as positioned, dated, gridded rows with parcel measures."""
-    return _clean(spark, tables_dir, "permits", profile)
+    return _clean(spark, tables_dir, "permits", profile, fmt)
 
 
-def clean_crimes(spark: SparkSession, tables_dir: str, profile: Profile = NOTEBOOK) -> DataFrame:
+def clean_crimes(spark: SparkSession, tables_dir: str, profile: Profile = NOTEBOOK,
+                fmt: str = "parquet") -> DataFrame:
     """Crime incidents as positioned, dated, gridded rows with their category."""
-    return _clean(spark, tables_dir, "crimes", profile)
+    return _clean(spark, tables_dir, "crimes", profile, fmt)
 
 
-def clean_violations(spark: SparkSession, tables_dir: str, profile: Profile = NOTEBOOK) -> DataFrame:
+def clean_violations(spark: SparkSession, tables_dir: str, profile: Profile = NOTEBOOK,
+                fmt: str = "parquet") -> DataFrame:
     """Blight violations as positioned, dated, gridded rows with six parsed fees."""
-    return _clean(spark, tables_dir, "violations", profile)
+    return _clean(spark, tables_dir, "violations", profile, fmt)
 
 
-def clean_issues(spark: SparkSession, tables_dir: str, profile: Profile = NOTEBOOK) -> DataFrame:
+def clean_issues(spark: SparkSession, tables_dir: str, profile: Profile = NOTEBOOK,
+                fmt: str = "parquet") -> DataFrame:
     """Acknowledged service requests as positioned, dated, gridded rows."""
-    return _clean(spark, tables_dir, "issues", profile)
+    return _clean(spark, tables_dir, "issues", profile, fmt)
 
 
 # ---------------------------------------------------------------- cells
@@ -106,9 +110,10 @@ def neighbourhood_violations(spark: SparkSession, tables_dir: str, profile: Prof
 
 # ---------------------------------------------------------------- feature tables
 
-def feature_table(spark: SparkSession, tables_dir: str, profile: Profile = NOTEBOOK) -> DataFrame:
+def feature_table(spark: SparkSession, tables_dir: str, profile: Profile = NOTEBOOK,
+                  fmt: str = "parquet") -> DataFrame:
     """One row per permit cell with nearby crime, request and violation totals."""
-    return features.feature_table(_raw(spark, tables_dir), profile)
+    return features.feature_table(_raw(spark, tables_dir, fmt), profile)
 
 
 def feature_table_script(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,13 +38,25 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ",", null_tokens=N
                       for c in df.columns])
 
 
+# Integer ids keep their type when read from text exports.
+ID_COLUMNS = {"ROWNUM": "bigint", "CASEID": "bigint", "TicketID": "bigint", "ticket_id": "bigint"}
+
+
 def read_source(spark: SparkSession, tables_dir: str, spec: SourceSpec, fmt: str = "parquet") -> DataFrame:
-    """One raw table of ``tables_dir``: ``<table>.parquet``, ``.csv`` or ``.tsv``."""
+    """One raw table of ``tables_dir``.
+
+    ``parquet`` reads ``<table>.parquet``; ``delimited`` reads the original
+    export, ``<table>.tsv`` or ``<table>.csv`` by the source's separator (a file
+    or a folder of part files, compressed or not), casting the integer ids.
+    """
     base = tables_dir.rstrip("/")
     if fmt == "parquet":
         return spark.read.parquet(f"{base}/{spec.table}.parquet")
-    if fmt in ("csv", "tsv"):
-        return read_delimited(spark, f"{base}/{spec.table}.{fmt}", sep="\t" if fmt == "tsv" else ",")
+    if fmt == "delimited":
+        ext = "tsv" if spec.delimiter == "\t" else "csv"
+        df = read_delimited(spark, f"{base}/{spec.table}.{ext}", sep=spec.delimiter)
+        return df.select([F.col(f"`{c}`").try_cast(ID_COLUMNS[c]).alias(c) if c in ID_COLUMNS else F.col(f"`{c}`")
+                          for c in df.columns])
     raise ValueError(f"unknown raw format {fmt!r}")
 
 

@@ -78,3 +78,16 @@ def test_delimited_exports_bind_by_name_and_map_missing_tokens(spark, out_dir):
     assert r.site_location.endswith("(42.418207, -82.971459)") and "\n" in r.site_location
     clean = cleaning.clean_permits(df, NOTEBOOK).collect()[0]
     assert clean.GEO_INDEX == 148056587 and clean.PARCEL_SIZE == 0.0 and clean.PARCEL_GROUND_AREA == 792.0
+
+
+def test_feature_table_from_delimited_exports(spark, out_dir):
+    from cellwise.config import SOURCES
+    folder = data("sf0.01")
+    for spec in SOURCES.values():
+        ext = "tsv" if spec.delimiter == "\t" else "csv"
+        (spark.read.parquet(f"{folder}/{spec.table}.parquet").write.option("header", True)
+         .option("sep", spec.delimiter).option("quote", '"').option("escape", '"')
+         .option("compression", "gzip").csv(f"{out_dir}/{spec.table}.{ext}"))
+    from_text = jobs.feature_table(spark, out_dir, fmt="delimited")
+    from_parquet = jobs.feature_table(spark, folder)
+    assert from_text.exceptAll(from_parquet).count() == 0 and from_parquet.exceptAll(from_text).count() == 0
