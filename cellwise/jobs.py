@@ -2,8 +2,8 @@
 
 Every function here takes ``(spark, tables_dir)`` plus optional parameters.
 ``tables_dir`` holds ``demolition_permits``, ``crime_incidents``,
-``blight_violations`` and ``service_requests`` as Parquet (or, with
-``fmt="csv"``, as delimited text).  Jobs that write tables put them under the
+``blight_violations`` and ``service_requests`` as Parquet (or, for the jobs
+taking ``fmt="delimited"``, as their original tab/comma-separated exports).  Jobs that write tables put them under the
 session's shared checkpoint folder unless given ``out_dir``.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from cellwise.config import FEES, NOTEBOOK, SCRIPT, SOURCES, GridSpec, Profile, Reach
 from cellwise.operators.neighbourhood import box_join, neighbourhood_sums
+from cellwise.operators.split import split_flags
 from cellwise.plans import cleaning, features, model, reports
 from cellwise.session import shared_dir
 from cellwise.sources import tables
@@ -36,25 +37,25 @@ def _clean(spark, tables_dir, name, profile, fmt="parquet") -> DataFrame:
 # ---------------------------------------------------------------- cleaning
 
 def clean_permits(spark: SparkSession, tables_dir: str, profile: Profile = NOTEBOOK,
-                fmt: str = "parquet") -> DataFrame:
+                  fmt: str = "parquet") -> DataFrame:
     """Demolition permits as positioned, dated, gridded rows with parcel measures."""
     return _clean(spark, tables_dir, "permits", profile, fmt)
 
 
 def clean_crimes(spark: SparkSession, tables_dir: str, profile: Profile = NOTEBOOK,
-                fmt: str = "parquet") -> DataFrame:
+                  fmt: str = "parquet") -> DataFrame:
     """Crime incidents as positioned, dated, gridded rows with their category."""
     return _clean(spark, tables_dir, "crimes", profile, fmt)
 
 
 def clean_violations(spark: SparkSession, tables_dir: str, profile: Profile = NOTEBOOK,
-                fmt: str = "parquet") -> DataFrame:
+                  fmt: str = "parquet") -> DataFrame:
     """Blight violations as positioned, dated, gridded rows with six parsed fees."""
     return _clean(spark, tables_dir, "violations", profile, fmt)
 
 
 def clean_issues(spark: SparkSession, tables_dir: str, profile: Profile = NOTEBOOK,
-                fmt: str = "parquet") -> DataFrame:
+                  fmt: str = "parquet") -> DataFrame:
     """Acknowledged service requests as positioned, dated, gridded rows."""
     return _clean(spark, tables_dir, "issues", profile, fmt)
 
