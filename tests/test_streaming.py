@@ -47,9 +47,15 @@ def test_ticket_state_equals_latest(spark, landing, out_dir):
 
 
 def test_violation_ingest_lands_each_row_once(spark, landing, out_dir):
-    cleaned = jobs.streaming_violation_ingest(spark, landing, out_dir)
+    from cellwise.streaming import jobs as streaming
+    cleaned, quarantine = streaming.violation_ingest(spark, landing, out_dir)
     want = jobs.clean_violations(spark, landing)
     assert cleaned.exceptAll(want).count() == 0 and want.exceptAll(cleaned).count() == 0
+    raw = spark.read.parquet(f"{landing}/blight_violations.parquet").count()
+    assert cleaned.count() + quarantine.count() == raw
+    report = {r.reason: r.rows for r in jobs.load_quality_report(spark, landing).collect() if r.source == "violations"}
+    got = {r.reason: r["count"] for r in quarantine.groupBy("reason").count().collect()}
+    assert got == {k: v for k, v in report.items() if k != "kept"}
 
 
 def test_feature_refresh_equals_batch(spark, landing, out_dir):
