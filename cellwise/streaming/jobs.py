@@ -169,13 +169,10 @@ def service_request_state(spark: SparkSession, landing_dir: str, root: str) -> D
 # ---------------------------------------------------------------- feature refresh
 
 def _cell_rows(raw: DataFrame, name: str, profile: Profile) -> DataFrame:
+    """Cleaned rows of one source in the common layout of the feature stream (parcels 0 for non-permits)."""
     rows = cleaning.clean(name, raw, profile.with_(keep_raw_columns=False))
-    sums = {s: F.col(s).cast("double") for s in PARCELS}
-    for s in PARCELS:
-        if s not in rows.columns:
-            sums[s] = F.lit(0.0)
-    return rows.select(F.lit(name).alias("source"), "GEO_INDEX", "GEO_LAT", "GEO_LON",
-                       *[sums[s].alias(s) for s in PARCELS])
+    parcels = [(F.col(c) if name == "permits" else F.lit(0.0)).alias(c) for c in PARCELS]
+    return rows.select(F.lit(name).alias("source"), "GEO_INDEX", "GEO_LAT", "GEO_LON", *parcels)
 
 
 def feature_refresh(spark: SparkSession, landing_dir: str, root: str, profile: Profile = NOTEBOOK) -> DataFrame:
