@@ -25,8 +25,3 @@ def aggregate_cells(df: DataFrame, count_as: str, sums: Sequence[str] = (), key:
         F.avg(lon).alias(lon),
         *[F.sum(s).alias(s) for s in sums],
     )
-
-
-def count_by(df: DataFrame, keys: Sequence[str], count_as: str) -> DataFrame:
-    """Row counts per combination of ``keys``; null is a group of its own."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_as))
