@@ -21,8 +21,12 @@ from cellwise.plans import cleaning, features, reports
 from cellwise.streaming.sink import BatchTable
 
 
-def stream_source(spark: SparkSession, landing_dir: str, spec: SourceSpec, files_per_batch: int = 1) -> DataFrame:
-    """An append-only stream of one raw table's Parquet files arriving in ``landing_dir``."""
+def stream_source(spark: SparkSession, landing_dir: str, spec: SourceSpec, files_per_batch: int = 1000) -> DataFrame:
+    """An append-only stream of one raw table's Parquet files arriving in ``landing_dir``.
+
+    ``files_per_batch`` bounds each micro-batch, so a backlog of many files is
+    worked off in several bounded batches rather than one unbounded one.
+    """
     pattern = f"{spec.table}*.parquet"
     schema = spark.read.option("pathGlobFilter", pattern).parquet(landing_dir).schema
     return (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
