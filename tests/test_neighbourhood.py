@@ -2,6 +2,7 @@
 
 import random
 
+from hypothesis import HealthCheck, given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from cellwise import jobs
@@ -117,3 +118,20 @@ def test_yearly_tables_cover_each_year_of_permits(spark):
     got = {r.year: r.n for r in yearly.groupBy("year").agg(F.sum("PERMITS").alias("n")).collect()}
     assert got == {r.year: r["count"] for r in permits.collect()}
     assert NOTEBOOK.grid.max_cells > 0
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(north=st.floats(1e-4, 0.03), south=st.floats(1e-4, 0.03), west=st.floats(1e-4, 0.03),
+       east=st.floats(1e-4, 0.03), seed=st.integers(0, 10_000))
+def test_any_box_equals_brute_force(spark, north, south, west, east, seed):
+    rng = random.Random(seed)
+    r = Reach(north=north, south=south, west=west, east=east)
+    anchors = [(i, lat, lon) for i, (lat, lon) in enumerate(_random_cells(rng, 15))]
+    sources = [(lat, lon, rng.randint(1, 5)) for lat, lon in _random_cells(rng, 80)]
+    # Sources exactly on each bound of the first anchor never count.
+    a = anchors[0]
+    sources += [(a[1] + north, a[2], 7), (a[1] - south, a[2], 7), (a[1], a[2] - west, 7), (a[1], a[2] + east, 7)]
+    adf = spark.createDataFrame(anchors, "GEO_INDEX long, GEO_LAT double, GEO_LON double")
+    sdf = spark.createDataFrame(sources, "GEO_LAT double, GEO_LON double, w long")
+    got = {row.GEO_INDEX: row.W for row in neighbourhood_sums(adf, sdf, r, {"W": F.col("w")}).collect()}
+    assert got == _brute(anchors, sources, r)
