@@ -10,6 +10,7 @@ from cellwise.functions.dates import parse_lenient, parse_short_date, parse_us_1
 from cellwise.functions.grid import cell_id, cell_x, cell_y, within_box, within_window
 from cellwise.functions.values import extract_coordinates, money_error, parse_money, to_double
 from cellwise.plans import cleaning
+from hypothesis import HealthCheck, given, settings, strategies as st
 
 
 def _one_col(spark, values, expr):
@@ -136,3 +137,36 @@ def test_permit_copies_both_count(spark):
     assert len(cells) == 1
     c = cells[0]
     assert (c.GEO_INDEX, c.PERMITS, c.PARCEL_SIZE, c.PARCEL_GROUND_AREA) == (148056587, 2, 7754.0, 1584.0)
+
+
+FIELDS = st.tuples(st.integers(0, 13), st.integers(0, 32), st.integers(1990, 2030), st.integers(0, 13),
+                   st.integers(0, 60), st.integers(0, 60), st.sampled_from(["AM", "PM", "XM"]))
+
+
+def _python_12h(m, d, y, h, mi, s, ap):
+    text = f"{m:02d}/{d:02d}/{y:04d} {h:02d}:{mi:02d}:{s:02d} {ap}"
+    try:
+        return text, dt.datetime.strptime(text, "%m/%d/%Y %I:%M:%S %p")
+    except ValueError:
+        return text, None
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(FIELDS, min_size=20, max_size=60))
+def test_twelve_hour_parser_agrees_with_python(spark, fields):
+    cases = [_python_12h(*f) for f in fields]
+    got = _one_col(spark, [t for t, _ in cases], parse_us_12h)
+    assert got == [want for _, want in cases]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(0, 13), st.integers(0, 32), st.integers(0, 99)), min_size=20, max_size=60))
+def test_short_date_parser_agrees_with_python(spark, fields):
+    texts = [f"{m:02d}/{d:02d}/{y:02d}" for m, d, y in fields]
+    want = []
+    for t in texts:
+        try:
+            want.append(dt.datetime.strptime(t, "%m/%d/%y"))
+        except ValueError:
+            want.append(None)
+    assert _one_col(spark, texts, parse_short_date) == want
