@@ -170,3 +170,20 @@ def test_short_date_parser_agrees_with_python(spark, fields):
         except ValueError:
             want.append(None)
     assert _one_col(spark, texts, parse_short_date) == want
+
+
+AMOUNTS = st.tuples(st.integers(0, 2_000_000), st.sampled_from(["", "0", "05", "5", "50"]),
+                    st.sampled_from(["$", "-$", "$-", "", "-"]), st.booleans())
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(AMOUNTS, min_size=20, max_size=60))
+def test_money_parser_agrees_with_decimal(spark, amounts):
+    texts, want = [], []
+    for whole, cents, prefix, grouped in amounts:
+        digits = f"{whole:,}" if grouped else str(whole)
+        text = prefix + digits + (f".{cents}" if cents else "")
+        texts.append(text)
+        plain = text.replace("$", "")
+        want.append(None if "," in plain else Decimal(plain).quantize(Decimal("0.01")))
+    assert _one_col(spark, texts, parse_money) == want
