@@ -135,3 +135,19 @@ def test_any_box_equals_brute_force(spark, north, south, west, east, seed):
     sdf = spark.createDataFrame(sources, "GEO_LAT double, GEO_LON double, w long")
     got = {row.GEO_INDEX: row.W for row in neighbourhood_sums(adf, sdf, r, {"W": F.col("w")}).collect()}
     assert got == _brute(anchors, sources, r)
+
+
+def _final_plan(df) -> str:
+    df.collect()
+    return _plan(df).split("Initial Plan")[0]
+
+
+def test_flagship_scans_each_raw_table_once(spark):
+    plan = _final_plan(jobs.feature_table(spark, data("sf0.001")))
+    assert plan.count("FileScan parquet") == 4
+
+
+def test_reach_sweep_runs_one_join(spark):
+    import re
+    plan = _final_plan(jobs.reach_factor_sweep(spark, data("sf0.001")))
+    assert len(re.findall(r"(BroadcastHashJoin|SortMergeJoin|ShuffledHashJoin)", plan)) == 1
