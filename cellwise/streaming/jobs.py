@@ -51,11 +51,17 @@ def _merge_snapshot(spark: SparkSession, table: BatchTable, changes: DataFrame,
     rebuilds exactly the same table.
     """
     previous = table.latest_before(bid)
-    merged = changes
-    if previous:
-        kept = spark.read.parquet(previous).join(changes.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(changes)
-    table.write(merged, bid)
+    # The changes feed both the anti-join and the union; persisting them runs the
+    # streaming aggregate once per batch instead of once per use.
+    changes = changes.persist()
+    try:
+        merged = changes
+        if previous:
+            kept = spark.read.parquet(previous).join(changes.select(*keys), keys, "left_anti")
+            merged = kept.unionByName(changes)
+        table.write(merged, bid)
+    finally:
+        changes.unpersist()
 
 
 def _snapshot_sink(spark: SparkSession, table: BatchTable, keys: list[str]):
@@ -134,14 +140,17 @@ def violation_ingest(spark: SparkSession, landing_dir: str, root: str, profile:
     quarantine_log = BatchTable(spark, root, "violations_quarantine")
 
     def handle(batch: DataFrame, bid: int) -> None:
-        prepared = cleaning.prepare_violations(batch, profile).persist()
-        kept = cleaning.clean_violations(batch, profile)
-        rejected = prepared.where(F.col(cleaning.REASON).isNotNull()).select(
-            F.lit("violations").alias("source"), F.col("TicketID").cast("string").alias("row_id"),
-            F.col(cleaning.REASON).alias("reason"))
-        clean_log.write(kept, bid)
-        quarantine_log.write(rejected, bid)
-        prepared.unpersist()
+        # Both outputs come from the same raw rows: read and parse the batch's files once.
+        batch = batch.persist()
+        try:
+            kept = cleaning.clean_violations(batch, profile)
+            rejected = cleaning.prepare_violations(batch, profile).where(F.col(cleaning.REASON).isNotNull()).select(
+                F.lit("violations").alias("source"), F.col("TicketID").cast("string").alias("row_id"),
+                F.col(cleaning.REASON).alias("reason"))
+            clean_log.write(kept, bid)
+            quarantine_log.write(rejected, bid)
+        finally:
+            batch.unpersist()
 
     _start(raw, handle, f"{root}/_checkpoints/violation_ingest", output_mode="append")
     cleaned = clean_log.read_all()
