@@ -13,11 +13,12 @@ differ too much cannot be alike, and are not looked at.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from cellwise.llm.texts import blocks, gram_hashes, mix, split_words, word_hash
 
@@ -66,50 +67,45 @@ def _signature_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(rows), np.concatenate(marks)) if rows else (np.zeros(0, np.int64), np.zeros(0, np.uint32))
 
 
-def spot_fingerprint(text: Column) -> Column:
-    """A text's signatures in base64; empty for null and for texts without words."""
+def encode(column: pa.Array) -> pa.Array:
+    """Each text's signatures in base64; empty for null and for texts without words."""
+    rows, marks = _signature_sets(column)
+    ends = np.searchsorted(rows, np.arange(len(column) + 1))
+    return pa.array([base64.b64encode(marks[a:b].tobytes()).decode() for a, b in zip(ends[:-1], ends[1:])], pa.string())
 
-    @F.arrow_udf("string")
-    def encode(column: pa.Array) -> pa.Array:
-        rows, marks = _signature_sets(column)
-        ends = np.searchsorted(rows, np.arange(len(column) + 1))
-        return pa.array([base64.b64encode(marks[a:b].tobytes()).decode() for a, b in zip(ends[:-1], ends[1:])], pa.string())
 
-    return encode(text)
-
-
-def likeness(left: Column, right: Column, least: float = LEAST_LIKENESS) -> Column:
-    """Jaccard likeness of two fingerprints from 0 to 1; 0 where the lengths alone keep it under ``least``.
+def likeness(left: pa.Array, right: pa.Array, least: float = LEAST_LIKENESS) -> pa.Array:
+    """Jaccard likeness of fingerprints from 0 to 1; 0 where the lengths alone keep it under ``least``.
 
     Two empty fingerprints are alike.
     """
-
-    @F.arrow_udf("double")
-    def compare(a: pa.Array, b: pa.Array) -> pa.Array:
-        sets = [[np.frombuffer(base64.b64decode(x), np.uint32) for x in side.to_pylist()] for side in (a, b)]
-        sizes = np.array([[len(x) for x in side] for side in sets]).reshape(2, -1)
-        small, large = sizes.min(axis=0), sizes.max(axis=0)
-        out = np.where(large == 0, 1.0, 0.0)
-        open_ = np.flatnonzero((large > 0) & (small >= least * large) & (small > 0))
-        # Sets of about one length are compared together.
-        for length in np.unique(np.frexp(large[open_])[1]):
-            own = open_[np.frexp(large[open_])[1] == length]
-            keys = [np.repeat(own.astype(np.uint64) << np.uint64(32), sizes[i, own]) | np.concatenate([sets[i][k] for k in own]) for i in (0, 1)]
-            shared = np.bincount((np.intersect1d(*keys, assume_unique=True) >> np.uint64(32)).astype(np.int64), minlength=len(out))[own]
-            out[own] = shared / (small[own] + large[own] - shared)
-        return pa.array(out)
-
-    return compare(left, right)
-
-
-def compare_versions(texts, text_col: str = "text", edited_col: str = "edited", next_col: str = "next"):
+    sets = [[np.frombuffer(base64.b64decode(x), np.uint32) for x in side.to_pylist()] for side in (left, right)]
+    sizes = np.array([[len(x) for x in side] for side in sets]).reshape(2, -1)
+    small, large = sizes.min(axis=0), sizes.max(axis=0)
+    out = np.where(large == 0, 1.0, 0.0)
+    comparable = np.flatnonzero((small > 0) & (small >= least * large))
+    length_class = np.frexp(large[comparable])[1]
+    for length in np.unique(length_class):
+        own = comparable[length_class == length]
+        keys = [np.repeat(own.astype(np.uint64) << np.uint64(32), sizes[i, own]) | np.concatenate([sets[i][k] for k in own]) for i in (0, 1)]
+        shared = np.bincount((np.intersect1d(*keys, assume_unique=True) >> np.uint64(32)).astype(np.int64), minlength=len(out))[own]
+        out[own] = shared / (small[own] + large[own] - shared)
+    return pa.array(out, pa.float64())
+
+
+def compare_versions(texts: DataFrame, text_col: str = "text", edited_col: str = "edited", next_col: str = "next") -> DataFrame:
     """Fingerprints of a text, an edited version of it and another text, and how near the first is to the others.
 
-    Adds ``fingerprint, edited_fingerprint, near_edited, near_next``, or replaces columns of those names.
+    ``fingerprint, edited_fingerprint, near_edited, near_next`` take the place of the three text columns and of any
+    columns of those names; all other columns stay.
     """
-    return texts.withColumns({
-        "fingerprint": spot_fingerprint(F.col(text_col)), "edited_fingerprint": spot_fingerprint(F.col(edited_col)),
-        "__next": spot_fingerprint(F.col(next_col)),
-    }).withColumns({
-        "near_edited": likeness(F.col("fingerprint"), F.col("edited_fingerprint")), "near_next": likeness(F.col("fingerprint"), F.col("__next")),
-    }).drop("__next")
+    added = {"fingerprint": T.StringType(), "edited_fingerprint": T.StringType(), "near_edited": T.DoubleType(), "near_next": T.DoubleType()}
+    kept = [f for f in texts.schema if f.name not in {text_col, edited_col, next_col, *added}]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, text_col):
+            own, edited, following = (encode(block.rows.column(c)) for c in (text_col, edited_col, next_col))
+            yield pa.RecordBatch.from_arrays(
+                [*(block.rows.column(f.name) for f in kept), own, edited, likeness(own, edited), likeness(own, following)], [*(f.name for f in kept), *added])
+
+    return texts.mapInArrow(compare, T.StructType([*kept, *(T.StructField(n, t) for n, t in added.items())]))
