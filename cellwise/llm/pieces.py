@@ -15,6 +15,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+import string
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -31,7 +32,7 @@ SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 N_BEST = 2
 NEVER = -1e300
-REMEMBERED = 300_000  # words a worker keeps with their pieces; it starts anew when full
+REMEMBERED = 800_000  # words a worker keeps with their pieces; it starts anew when full
 
 
 class PieceModel:
@@ -43,11 +44,14 @@ class PieceModel:
         self.longest = max(map(len, pieces), default=1)
         # Scores of pieces, and False for beginnings of pieces that are none themselves.
         self.table: dict[str, float | bool] = {p[:i]: False for p in pieces for i in range(1, len(p))} | {p: score for p, (_, score) in pieces.items()}
-        inside = {c for p in pieces if len(p) > 1 for c in p}
         if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in pieces):
             raise ValueError("a piece of this vocabulary reaches into the next word")
-        # A line break belongs to no longer piece in most vocabularies, and ends a word there.
-        self.words = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n" if "\n" not in inside else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        # Words also end before punctuation that no piece has after a letter, and at line breaks if no piece joins them.
+        after_letter = {b for p in pieces for a, b in zip(p, p[1:]) if a in string.ascii_letters}
+        closing = re.escape("".join(sorted(set(string.punctuation) - after_letter)))
+        line = "" if any("\n" in p for p in pieces if len(p) > 1) else "\n"
+        plain = f"{SPACE}*[A-Za-z]+(?=[{closing}])|" if closing else ""
+        self.words = re.compile(f"{plain}{SPACE}*[^{SPACE}{line}]+|{SPACE}+" + (line and f"|{line}"))
         self.text = {number: piece.replace(SPACE, " ").encode() for piece, (number, _) in pieces.items()} | {b: bytes([i]) for i, b in enumerate(byte_ids)}
         self.known: dict[str, tuple[bytes, float, float]] = {}
 

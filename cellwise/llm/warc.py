@@ -146,14 +146,17 @@ def index_archives(spark: SparkSession, folder: str) -> DataFrame:
     records = placed.join(reachable(placed.where("next is not null").select("file", "start", "next")), ["file", "start"])
 
     # Payloads that were cut at the magic text inside them are put together from all their pieces.
-    cut = records.where("not whole and type <> 'revisit'").select("file", F.col("start").alias("record"), F.col("next").alias("end"))
+    cut = saved(records.where("not whole and type <> 'revisit'").select("file", F.col("start").alias("record"), F.col("next").alias("end")), "cut-records")
+    names = ["file", "start", "type", "record_id", "refers_to", "uri"]
+    if cut.isEmpty():
+        return records.select(*names, "payload_bytes", "payload_digest")
     inside = placed.join(cut, "file").where("start >= record and start < end").select("file", "part", "place", "record", "start", "end")
     joined = (pieces.mapInArrow(_with_places, "file string, part long, place long, piece binary").join(inside, ["file", "part", "place"])
               .groupBy("file", "record", "end").agg(F.array_sort(F.collect_list(F.struct("start", "piece"))).alias("pieces"))
               .mapInArrow(_joined_payloads, "file string, record long, bytes long, digest string")
               .withColumnRenamed("record", "start"))
     return records.join(joined, ["file", "start"], "left").select(
-        "file", "start", "type", "record_id", "refers_to", "uri", F.coalesce("bytes", "payload_bytes").alias("payload_bytes"),
+        *names, F.coalesce("bytes", "payload_bytes").alias("payload_bytes"),
         F.coalesce("digest", "payload_digest").alias("payload_digest"))
 
 
