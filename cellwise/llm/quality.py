@@ -216,6 +216,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, training_rows: int = T
 
     sample = own.join(chosen, same(own.doc_id, chosen["__id"])).mapInArrow(features, "buckets array<int>, quality double, toxic double")
     fitted = sample.repartition(1).mapInArrow(fit, "target long, weights binary").orderBy("target").collect()
+    if not fitted:  # there are no documents
+        return QualityModel(np.zeros((2, (1 << HASH_BITS) + 1), np.float32))
     return QualityModel(np.stack([np.frombuffer(r.weights, np.float32) for r in fitted]))
 
 
