@@ -14,11 +14,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Whole-text shapes of the supported layouts.
-SHORT_DATE = r"^\d{2}/\d{2}/\d{2}$"                                   # MM/dd/yy
-US_12H = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} (AM|PM)$"             # MM/dd/yyyy hh:mm:ss AM|PM
-US_24H = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}$"                     # MM/dd/yyyy HH:mm:ss
-US_DATE = r"^\d{2}/\d{2}/\d{4}$"                                      # MM/dd/yyyy
-ISO = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"                        # yyyy-MM-dd HH:mm:ss
+SHORT_DATE = r"^\d{2}/\d{2}/\d{2}\z"                                   # MM/dd/yy
+US_12H = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} (AM|PM)\z"             # MM/dd/yyyy hh:mm:ss AM|PM
+US_24H = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}\z"                     # MM/dd/yyyy HH:mm:ss
+US_DATE = r"^\d{2}/\d{2}/\d{4}\z"                                      # MM/dd/yyyy
+ISO = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"                        # yyyy-MM-dd HH:mm:ss
 # Prefix shape a violation ticket date must start with before it is parsed.
 US_TIMESTAMP_PREFIX = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}"
 
@@ -49,7 +49,8 @@ def parse_short_date(c: Column) -> Column:
 
 
 def parse_us_12h(c: Column) -> Column:
-    """``MM/dd/yyyy hh:mm:ss AM|PM``; 12:00:00 AM is midnight, 12:00:00 PM noon."""
+    """``MM/dd/yyyy hh:mm:ss AM|PM``, fields with or without leading zeros; 12:00:00 AM is midnight, 12:00:00 PM noon."""
+    c = F.when(c.rlike(US_12H), c).otherwise(F.regexp_replace(c, r"(?<!\d)(\d)(?!\d)", "0$1"))
     hh = _int(c, 12, 2)
     hour = (hh % 12) + F.when(c.substr(21, 2) == "PM", 12).otherwise(0)
     valid = c.rlike(US_12H) & (hh >= 1) & (hh <= 12)

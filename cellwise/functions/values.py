@@ -14,18 +14,21 @@ from pyspark.sql import functions as F
 # one white-space character, a minus sign, digits.digits.
 COORDINATE_PATTERN = r"(\d+\.\d+),\s(-\d+\.\d+)"
 
+# What counts as a number: decimal digits with sign, point and exponent, or NaN. Infinity and type suffixes do not.
+NUMBER_PATTERN = r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|[+-]?[nN][aA][nN])\s*\z"
+
 MONEY_TYPE = "decimal(18,2)"
 
 
 def to_double(c: Column) -> Column:
     """Text to double; non-numeric text and NaN become null."""
-    d = c.try_cast("double")
+    d = F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
     return F.nanvl(d, F.lit(None).cast("double"))
 
 
 def number_error(c: Column) -> Column:
     """True when the text is present but is no number."""
-    return c.isNotNull() & c.try_cast("double").isNull()
+    return c.isNotNull() & ~c.rlike(NUMBER_PATTERN)
 
 
 def to_double_or_zero(c: Column) -> Column:
@@ -63,6 +66,11 @@ def parse_money_or_zero(c: Column) -> Column:
     return F.coalesce(parse_money(c), F.lit(0).cast(MONEY_TYPE))
 
 
+def strip_blanks(c: Column) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.regexp_replace(F.regexp_replace(c, r"^\s+", ""), r"\s+\z", "")
+
+
 def norm_label(c: Column) -> Column:
-    """A category label trimmed and upper-cased; null stays null."""
-    return F.upper(F.trim(c))
+    """A category label stripped and upper-cased; null stays null."""
+    return F.upper(strip_blanks(c))

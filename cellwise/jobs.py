@@ -9,6 +9,8 @@ session's shared checkpoint folder unless given ``out_dir``.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +28,11 @@ def _root(spark: SparkSession, out_dir: str | None) -> str:
     return (out_dir or f"{shared_dir(spark)}/cellwise").rstrip("/")
 
 
+def _input_key(tables_dir: str) -> str:
+    """A short name for an input folder, which keeps the outputs of different inputs apart."""
+    return hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def _raw(spark: SparkSession, tables_dir: str, fmt: str = "parquet"):
     return read_raw_tables(spark, tables_dir, fmt)
 
@@ -162,8 +169,7 @@ def neighbourhood_fee_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = NOTEBOOK
     anchors = _cells(spark, tables_dir, "permits", p)
     sources = _cells(spark, tables_dir, "violations", p)
-    return neighbourhood_sums(anchors, sources, p.reach, {f: F.col(f) for f in FEES},
-                              max_source_rows=p.grid.max_cells)
+    return neighbourhood_sums(anchors, sources, p.reach, {f: F.col(f) for f in FEES})
 
 
 def neighbourhood_crime_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -228,16 +234,16 @@ def stage_clean_tables(spark: SparkSession, tables_dir: str, out_dir: str | None
     root = _root(spark, out_dir)
     out = None
     for name in ("permits", "crimes", "violations", "issues"):
-        path = tables.write_table(_clean(spark, tables_dir, name, NOTEBOOK), root, f"staged/{name}")
+        path = tables.write_table(_clean(spark, tables_dir, name, NOTEBOOK), root, f"staged/{_input_key(tables_dir)}/{name}")
         back = spark.read.parquet(path)
         part = back.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
         out = part if out is None else out.unionByName(part)
     return out
 
 
-def staged_table(spark: SparkSession, name: str, out_dir: str | None = None) -> DataFrame:
-    """The newest staged cleaned table written by :func:`stage_clean_tables`."""
-    return tables.read_table(spark, _root(spark, out_dir), f"staged/{name}")
+def staged_table(spark: SparkSession, tables_dir: str, name: str, out_dir: str | None = None) -> DataFrame:
+    """The newest staged cleaned table that :func:`stage_clean_tables` wrote for ``tables_dir``."""
+    return tables.read_table(spark, _root(spark, out_dir), f"staged/{_input_key(tables_dir)}/{name}")
 
 
 def feature_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -357,39 +363,26 @@ def latest_service_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def open_ticket_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tickets whose latest state is still open or only acknowledged, per issue type."""
-    return reports.open_ticket_backlog(latest_service_requests(spark, tables_dir))
+    raw = read_source(spark, tables_dir, SOURCES["issues"])
+    return reports.open_ticket_backlog(reports.latest_service_requests(raw, ["ticket_status", "issue_type"]))
 
 
 def issue_response_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours from creation to acknowledgement of service requests, per issue type."""
-    return reports.issue_response_times(latest_service_requests(spark, tables_dir))
+    raw = read_source(spark, tables_dir, SOURCES["issues"])
+    columns = ["ticket_created_date_time", "acknowledged_at", "issue_type"]
+    return reports.issue_response_times(reports.latest_service_requests(raw, columns))
 
 
 def upsert_service_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge export batches into a saved ticket table, one committed table version per batch.
-
-    The batches are the exports of each calendar year of their update time,
-    taken in order, with rows whose update time does not parse last.  Batch
-    ``i`` merges into the table committed by batch ``i - 1``; a batch already
-    committed is skipped, so a rerun after a stop resumes from the last
-    committed batch, and merging a batch twice changes nothing because the
-    newest state per ticket wins.
+    """Merge export files into a saved ticket table keyed by ticket; the newest state wins.
+
+    Each input file is merged once, in batches of files that have arrived since
+    the run before.  However the exports are split and ordered, the table
+    equals the latest state of all tickets that arrived.
     """
-    from cellwise.streaming.sink import BatchTable
-    raw = read_source(spark, tables_dir, SOURCES["issues"])
-    year = F.year(reports.parse_us_12h(F.col("ticket_last_updated_date_time")))
-    years = [r[0] for r in raw.select(year.alias("y")).distinct().orderBy(F.col("y").asc_nulls_last()).collect()]
-    table = BatchTable(spark, _stream_root(spark, tables_dir, "tickets_upsert", out_dir), "tickets")
-    done = table.committed()
-    for i, y in enumerate(years):
-        if i in done:
-            continue
-        batch = raw.where(year == y) if y is not None else raw.where(year.isNull())
-        previous = table.latest_before(i)
-        current = spark.read.parquet(previous) if previous else None
-        table.write(reports.merge_latest(current, batch), i)
-    latest = table.latest()
-    return spark.read.parquet(latest) if latest else raw.limit(0)
+    from cellwise.streaming import jobs as streaming
+    return streaming.service_request_state(spark, tables_dir, _stream_root(spark, tables_dir, "tickets_upsert", out_dir))
 
 
 # ---------------------------------------------------------------- approximate answers
@@ -506,7 +499,7 @@ def compress_tables(spark: SparkSession, tables_dir: str, codec: str = "gzip", o
     out = None
     for name, spec in SOURCES.items():
         raw = _as_text(read_source(spark, tables_dir, spec))
-        path = tables.write_csv(raw, root, f"compressed/{spec.table}", compression=codec, sep=spec.delimiter)
+        path = tables.write_csv(raw, root, f"compressed/{_input_key(tables_dir)}/{spec.table}", compression=codec, sep=spec.delimiter)
         schema = T.StructType([T.StructField(c, T.StringType()) for c in raw.columns])
         back = tables.read_csv(spark, path, schema, sep=spec.delimiter)
         part = back.agg(F.count(F.lit(1)).alias("rows")).select(
@@ -516,15 +509,18 @@ def compress_tables(spark: SparkSession, tables_dir: str, codec: str = "gzip", o
 
 
 def decompress_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Restore the newest compressed outputs to plain delimited text (codec taken from file names)."""
+    """Restore the newest compressed outputs of ``tables_dir`` to plain delimited text, making them first if there are none."""
     root = _root(spark, out_dir)
+    folder = f"compressed/{_input_key(tables_dir)}"
+    if not all(tables.committed_versions(spark, root, f"{folder}/{spec.table}") for spec in SOURCES.values()):
+        compress_tables(spark, tables_dir, out_dir=out_dir)
     out = None
     for name, spec in SOURCES.items():
         cols = read_source(spark, tables_dir, spec).columns
         schema = T.StructType([T.StructField(c, T.StringType()) for c in cols])
-        src = tables.read_csv(spark, tables.latest_version(spark, root, f"compressed/{spec.table}"), schema,
+        src = tables.read_csv(spark, tables.latest_version(spark, root, f"{folder}/{spec.table}"), schema,
                               sep=spec.delimiter)
-        path = tables.write_csv(src, root, f"plain/{spec.table}", compression="none", sep=spec.delimiter)
+        path = tables.write_csv(src, root, f"plain/{_input_key(tables_dir)}/{spec.table}", compression="none", sep=spec.delimiter)
         back = tables.read_csv(spark, path, schema, sep=spec.delimiter)
         part = back.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(spec.table).alias("table"), "rows")
         out = part if out is None else out.unionByName(part)
@@ -534,14 +530,12 @@ def decompress_tables(spark: SparkSession, tables_dir: str, out_dir: str | None
 # ---------------------------------------------------------------- streaming
 
 # Bumped whenever a stateful job's plan changes, so a new plan never resumes an old checkpoint.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 def _stream_root(spark: SparkSession, tables_dir: str, name: str, out_dir: str | None) -> str:
     """A stable folder per job, plan version and landing folder, so a rerun resumes from its checkpoint."""
-    import hashlib
-    key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{_root(spark, out_dir)}/streaming/{name}/v{STATE_VERSION}/{key}"
+    return f"{_root(spark, out_dir)}/streaming/{name}/v{STATE_VERSION}/{_input_key(tables_dir)}"
 
 
 def streaming_crime_cells(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

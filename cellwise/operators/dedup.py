@@ -16,27 +16,22 @@ def duplicate_groups(df: DataFrame, id_column: str | None = None) -> DataFrame:
     """Groups of rows equal in every column (null equals null) with two or more members.
 
     Returns ``row_id`` (``id_column``, default the first column, as text) and
-    ``copies``.  Only a 160-bit fingerprint of each row is shuffled to find
-    candidate groups; the full rows of candidates alone are then grouped
-    exactly, so unique rows never cross the network in full and a fingerprint
-    collision can never merge two different rows.
+    ``copies``.  Rows are grouped by a SHA-256 digest of all their values, so
+    each is read once and only digest, id and count cross the network, one
+    partial row per group and task.
     """
-    cols = df.columns
-    id_column = id_column or cols[0]
-    # Null-aware fingerprint: each value with a null flag, so (null, 'a') and ('a', null) differ.
-    parts = [F.struct(_q(c).isNull(), _q(c)) for c in cols]
-    fp = df.select("*", F.xxhash64(*parts).alias("_h1"), F.hash(*parts).alias("_h2"),
-                   F.xxhash64(F.lit("second"), *parts).alias("_h3"))
-    repeated = fp.groupBy("_h1", "_h2", "_h3").count().where(F.col("count") > 1).drop("count")
-    candidates = fp.join(repeated, ["_h1", "_h2", "_h3"], "left_semi")
-    groups = candidates.groupBy(*[_q(c) for c in cols]).agg(F.count(F.lit(1)).alias("copies"))
-    return groups.where(F.col("copies") > 1).select(_q(id_column).cast("string").alias("row_id"), "copies")
+    row_id = _q(id_column or df.columns[0]).cast("string")
+    # Lengths keep neighbouring values apart, and null apart from empty text.
+    values = [F.coalesce(F.concat(F.octet_length(_q(c).cast("string")).cast("string"), F.lit(":"), _q(c).cast("string")), F.lit("-")) for c in df.columns]
+    digest = F.unhex(F.sha2(F.concat(*values).cast("binary"), 256))
+    groups = df.groupBy(digest.alias("digest")).agg(F.min(row_id).alias("row_id"), F.count(F.lit(1)).alias("copies"))
+    return groups.where(F.col("copies") > 1).select("row_id", "copies")
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple; all input columns kept.
 
-    Runs as ``max_by`` in a hash aggregate, with partial aggregation on the map
+    Runs as ``max_by`` with partial aggregation on the map
     side, so a key with very many versions reaches its reducer as one partial
     row per map task.
     """

@@ -20,9 +20,8 @@ monotone, so a pair that satisfies the inequalities is never bucketed apart.
 Scale: the inputs are cell tables (one row per grid cell), so a bucket holds
 at most ``(box height / cell height) x (box width / cell width)`` rows per
 source, however many events fall there; heavy cells and placeholder geocodes
-were already collapsed by the cell aggregation.  The join is a shuffle join on
-the bucket pair unless the source side has a proven size bound under the
-broadcast threshold, in which case the sources are broadcast.
+were already collapsed by the cell aggregation.  The join is on the bucket pair;
+adaptive execution broadcasts a side that it measures as small.
 """
 
 from __future__ import annotations
@@ -34,23 +33,12 @@ from pyspark.sql import functions as F
 
 from cellwise.config import Reach
 
-# Generous width of one source row in the broadcast relation, in bytes.
-BROADCAST_ROW_BYTES = 96
-
 A_KEY, A_LAT, A_LON = "_a_key", "_a_lat", "_a_lon"
 S_LAT, S_LON = "_s_lat", "_s_lon"
 _LO_LAT, _HI_LAT, _LO_LON, _HI_LON = "_lo_lat", "_hi_lat", "_lo_lon", "_hi_lon"
 _BY, _BX = "_by", "_bx"
 
 
-def _broadcast_limit(spark) -> int:
-    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    try:
-        return int(str(raw).lower().rstrip("b"))
-    except ValueError:
-        return 10 * 1024 * 1024
-
-
 def _expanded_anchors(anchors: DataFrame, reach: Reach, height: float, width: float) -> DataFrame:
     a = anchors.withColumns({
         _LO_LAT: F.col(A_LAT) - F.lit(reach.south),
@@ -67,7 +55,7 @@ def _expanded_anchors(anchors: DataFrame, reach: Reach, height: float, width: fl
 
 def box_join(anchors: DataFrame, sources: DataFrame, reach: Reach, *, how: str = "inner",
              anchor_key: str = "GEO_INDEX", lat: str = "GEO_LAT", lon: str = "GEO_LON",
-             by: Sequence[str] = (), max_source_rows: int | None = None,
+             by: Sequence[str] = (),
              carry: Sequence[str] = ()) -> DataFrame:
     """Pairs of anchor and source rows with the source strictly inside the anchor's box.
 
@@ -79,10 +67,7 @@ def box_join(anchors: DataFrame, sources: DataFrame, reach: Reach, *, how: str =
     side contributes ``_s_lat``, ``_s_lon`` and all its other columns unchanged.
     ``how="left"`` keeps every anchor (possibly more than once, with null
     source columns) and is meant for sums.  ``carry`` names further anchor
-    columns to bring along, prefixed ``_a_``.  ``max_source_rows`` is a proven
-    upper bound on the source row count (for cell tables, the number of grid
-    cells in the region); when it fits the broadcast threshold the sources are
-    broadcast, otherwise both sides are shuffled on the bucket pair.
+    columns to bring along, prefixed ``_a_``.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
@@ -104,9 +89,6 @@ def box_join(anchors: DataFrame, sources: DataFrame, reach: Reach, *, how: str =
         "_s_bx": F.floor(F.col(S_LON) / width),
     })
 
-    if max_source_rows is not None and max_source_rows * BROADCAST_ROW_BYTES <= _broadcast_limit(sources.sparkSession):
-        s = F.broadcast(s)
-
     cond = ((F.col(_BY) == F.col("_s_by")) & (F.col(_BX) == F.col("_s_bx"))
             & (F.col(S_LAT) > F.col(_LO_LAT)) & (F.col(S_LAT) < F.col(_HI_LAT))
             & (F.col(S_LON) > F.col(_LO_LON)) & (F.col(S_LON) < F.col(_HI_LON)))
@@ -120,23 +102,21 @@ def box_join(anchors: DataFrame, sources: DataFrame, reach: Reach, *, how: str =
 
 def neighbourhood_sums(anchors: DataFrame, sources: DataFrame, reach: Reach, totals: Mapping[str, Column], *,
                        anchor_key: str = "GEO_INDEX", lat: str = "GEO_LAT", lon: str = "GEO_LON",
-                       by: Sequence[str] = (), max_source_rows: int | None = None) -> DataFrame:
+                       by: Sequence[str] = ()) -> DataFrame:
     """One row per anchor key with ``totals``: sums over the sources inside its box, 0 when none.
 
     ``totals`` maps an output name to an expression over source columns, for
     instance ``{"CRIMES": F.when(F.col("source") == "crimes", F.col("events"))}``.
     The sum of each is coalesced to 0 so an anchor with no neighbour keeps its row.
     """
-    pairs = box_join(anchors, sources, reach, how="left", anchor_key=anchor_key, lat=lat, lon=lon, by=by,
-                     max_source_rows=max_source_rows)
+    pairs = box_join(anchors, sources, reach, how="left", anchor_key=anchor_key, lat=lat, lon=lon, by=by)
     sums = pairs.groupBy(*by, A_KEY).agg(*[F.sum(expr).alias(name) for name, expr in totals.items()])
     return sums.select(*by, F.col(A_KEY).alias(anchor_key),
                        *[F.coalesce(F.col(n), F.lit(0)).alias(n) for n in totals])
 
 
 def anchors_with_sums(anchors: DataFrame, sources: DataFrame, reach: Reach, totals: Mapping[str, Column], *,
-                      anchor_key: str = "GEO_INDEX", lat: str = "GEO_LAT", lon: str = "GEO_LON",
-                      max_source_rows: int | None = None) -> DataFrame:
+                      anchor_key: str = "GEO_INDEX", lat: str = "GEO_LAT", lon: str = "GEO_LON") -> DataFrame:
     """Every anchor row, all its columns, followed by ``totals`` (0 when nothing counts).
 
     The anchor columns ride through the join and the per-anchor aggregation,
@@ -144,8 +124,7 @@ def anchors_with_sums(anchors: DataFrame, sources: DataFrame, reach: Reach, tota
     must be unique on ``anchor_key``.
     """
     carry = [c for c in anchors.columns if c not in (anchor_key, lat, lon)]
-    pairs = box_join(anchors, sources, reach, how="left", anchor_key=anchor_key, lat=lat, lon=lon,
-                     max_source_rows=max_source_rows, carry=carry)
+    pairs = box_join(anchors, sources, reach, how="left", anchor_key=anchor_key, lat=lat, lon=lon, carry=carry)
     first = {c: F.first(f"_a_{c}").alias(c) for c in carry}
     agg = pairs.groupBy(A_KEY).agg(F.first(A_LAT).alias(lat), F.first(A_LON).alias(lon), *first.values(),
                                    *[F.sum(expr).alias(f"_t_{name}") for name, expr in totals.items()])

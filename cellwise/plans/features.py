@@ -35,7 +35,8 @@ def cell_table(name: str, cleaned: DataFrame) -> DataFrame:
 
 
 def cell_tables(raw: RawTables, profile: Profile) -> dict[str, DataFrame]:
-    return {name: cell_table(name, clean(name, df, profile)) for name, df in raw.items()}
+    narrow = profile.with_(keep_raw_columns=False)  # only the columns that cleaning needs are read
+    return {name: cell_table(name, clean(name, df, narrow)) for name, df in raw.items()}
 
 
 def tagged_sources(cells: dict[str, DataFrame], names=SOURCE_NAMES) -> DataFrame:
@@ -53,16 +54,14 @@ def neighbourhood_counts(cells: dict[str, DataFrame], reach: Reach, profile: Pro
                          names=SOURCE_NAMES) -> DataFrame:
     """``GEO_INDEX`` of every permit cell with one neighbourhood total per named source."""
     totals = {COUNT_COLUMN[n]: F.when(F.col("source") == n, F.col("events")) for n in names}
-    return neighbourhood_sums(cells["permits"], tagged_sources(cells, names), reach, totals,
-                              max_source_rows=len(names) * profile.grid.max_cells)
+    return neighbourhood_sums(cells["permits"], tagged_sources(cells, names), reach, totals)
 
 
 def features_from_cells(cells: dict[str, DataFrame], profile: Profile, reach: Reach | None = None) -> DataFrame:
     """Permit cells with their neighbourhood totals; the permit cells are computed once."""
     reach = reach or profile.reach
     totals = {COUNT_COLUMN[n]: F.when(F.col("source") == n, F.col("events")) for n in SOURCE_NAMES}
-    return anchors_with_sums(cells["permits"], tagged_sources(cells), reach, totals,
-                             max_source_rows=len(SOURCE_NAMES) * profile.grid.max_cells)
+    return anchors_with_sums(cells["permits"], tagged_sources(cells), reach, totals)
 
 
 def feature_table(raw: RawTables, profile: Profile, reach: Reach | None = None) -> DataFrame:
@@ -78,8 +77,7 @@ def features_from_clean(cleaned: dict[str, DataFrame], profile: Profile) -> Data
 
 def neighbour_pairs(cells: dict[str, DataFrame], reach: Reach, profile: Profile) -> DataFrame:
     """Every (permit cell, source cell) pair inside the box: ``GEO_INDEX, source, cell, events``."""
-    pairs = box_join(cells["permits"], tagged_sources(cells), reach, how="inner",
-                     max_source_rows=len(SOURCE_NAMES) * profile.grid.max_cells)
+    pairs = box_join(cells["permits"], tagged_sources(cells), reach, how="inner")
     return pairs.select(F.col("_a_key").alias("GEO_INDEX"), "source", "cell", "events")
 
 
@@ -182,8 +180,7 @@ def nested_reach_counts(cells: dict[str, DataFrame], reaches: dict[int, Reach],
     for r in reaches.values():
         if not (r.north <= big.north and r.south <= big.south and r.west <= big.west and r.east <= big.east):
             raise ValueError("the boxes must be nested")
-    pairs = box_join(cells["permits"], tagged_sources(cells, names), big, how="left",
-                     max_source_rows=len(names) * profile.grid.max_cells)
+    pairs = box_join(cells["permits"], tagged_sources(cells, names), big, how="left")
     alat, alon, slat, slon = F.col("_a_lat"), F.col("_a_lon"), F.col("_s_lat"), F.col("_s_lon")
     sums = []
     for f, r in reaches.items():

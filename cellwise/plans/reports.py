@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cellwise.config import COUNT_COLUMN, FEES, SOURCES, Profile
 from cellwise.functions.dates import parse_us_12h
-from cellwise.functions.values import extract_coordinates, money_error, norm_label, parse_money
+from cellwise.functions.values import extract_coordinates, money_error, norm_label, strip_blanks, parse_money
 from cellwise.operators.clusters import connected_components
 from cellwise.operators.dedup import duplicate_groups, latest_per_key
 from cellwise.plans import cleaning
@@ -42,7 +42,7 @@ def labelled_cells(raw: DataFrame, name: str, profile: Profile, label: str, coun
                    normalise: bool = True) -> DataFrame:
     """Cleaned rows of one source counted per cell and label (trimmed and upper-cased by default)."""
     rows = cleaning.kept_rows(name, raw, profile, extra=(label,))
-    lab = norm_label(F.col(f"`{label}`")) if normalise else F.trim(F.col(f"`{label}`"))
+    lab = norm_label(F.col(f"`{label}`")) if normalise else strip_blanks(F.col(f"`{label}`"))
     return rows.groupBy("GEO_INDEX", lab.alias(label)).agg(F.count(F.lit(1)).alias(count_as))
 
 
@@ -90,7 +90,7 @@ def shared_positions(crimes_clean: DataFrame, min_share: float = 0.01) -> DataFr
 
 def permit_use_summary(raw_permits: DataFrame, profile: Profile) -> DataFrame:
     df = cleaning.clean_permits(raw_permits, profile.with_(keep_raw_columns=False), extra=("LEGAL_USE",))
-    return df.groupBy(F.trim(F.col("LEGAL_USE")).alias("LEGAL_USE")).agg(
+    return df.groupBy(strip_blanks(F.col("LEGAL_USE")).alias("LEGAL_USE")).agg(
         F.count(F.lit(1)).alias("permits"),
         F.countDistinct("GEO_INDEX").alias("cells"),
         F.sum("PARCEL_SIZE").alias("PARCEL_SIZE"),
@@ -101,7 +101,7 @@ def permit_use_summary(raw_permits: DataFrame, profile: Profile) -> DataFrame:
 def violation_fee_summary(raw_violations: DataFrame, profile: Profile) -> DataFrame:
     """Tickets and fee totals per violation code (trimmed) and calendar year of the ticket."""
     df = cleaning.clean_violations(raw_violations, profile.with_(keep_raw_columns=False), extra=("ViolationCode",))
-    return df.groupBy(F.trim(F.col("ViolationCode")).alias("ViolationCode"),
+    return df.groupBy(strip_blanks(F.col("ViolationCode")).alias("ViolationCode"),
                       F.year("DATE").alias("year")).agg(
         F.count(F.lit(1)).alias("tickets"), *[F.sum(f).alias(f) for f in FEES])
 
@@ -115,7 +115,7 @@ def fee_quantiles(raw_violations: DataFrame, profile: Profile, accuracy: int = 1
     """
     df = cleaning.clean_violations(raw_violations, profile.with_(keep_raw_columns=False), extra=("ViolationCode",))
     q = F.percentile_approx("JudgmentAmt", [0.5, 0.9], accuracy)
-    agg = df.groupBy(F.trim(F.col("ViolationCode")).alias("ViolationCode")).agg(
+    agg = df.groupBy(strip_blanks(F.col("ViolationCode")).alias("ViolationCode")).agg(
         F.count(F.lit(1)).alias("tickets"), q.alias("_q"))
     return agg.select("ViolationCode", "tickets", F.col("_q")[0].alias("median"), F.col("_q")[1].alias("p90"))
 
@@ -270,8 +270,10 @@ def update_order(df: DataFrame):
     return [t.isNotNull(), t, F.col("ticket_last_updated_date_time")]
 
 
-def latest_service_requests(raw_issues: DataFrame) -> DataFrame:
-    return latest_per_key(raw_issues, ["ticket_id"], update_order(raw_issues))
+def latest_service_requests(raw_issues: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The newest state of each ticket; ``columns`` limits what is read and carried to those of use."""
+    rows = raw_issues.select("ticket_id", "ticket_last_updated_date_time", *columns) if columns else raw_issues
+    return latest_per_key(rows, ["ticket_id"], update_order(rows))
 
 
 def open_ticket_backlog(latest: DataFrame) -> DataFrame:

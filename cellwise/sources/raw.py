@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from cellwise.config import SOURCES, SourceSpec
 
 # Text tokens that delimited exports use for a missing value.
-NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "#N/A", "<NA>")
+NULL_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN",
+               "None", "n/a", "nan", "null")
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ",", null_tokens=NULL_TOKENS,

@@ -69,7 +69,7 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
 
 
 # CSV options that keep text exactly: quoted newlines, doubled quotes and surrounding spaces.
-# Null is written as \N (the usual bulk-load marker) so that it stays apart from empty text.
+# Null is written as an empty field and empty text as "", so every text comes back as it was.
 CSV_EXACT = {
     "header": "true",
     "quote": '"',
@@ -77,7 +77,6 @@ CSV_EXACT = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "\\N",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
 }
 
@@ -91,4 +90,6 @@ def write_csv(df: DataFrame, root: str, name: str, compression: str | None = Non
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
     """Read a folder written by :func:`write_csv` with an explicit schema (bound by position)."""
-    return spark.read.format("csv").options(**dict(CSV_EXACT, sep=sep, emptyValue="")).schema(schema).load(path)
+    # The reader marks an empty field with its null text, which no value may equal: a fresh one each time.
+    options = dict(CSV_EXACT, sep=sep, emptyValue="", nullValue=uuid.uuid4().hex)
+    return spark.read.format("csv").options(**options).schema(schema).load(path)

@@ -22,15 +22,14 @@ from cellwise.streaming.sink import BatchTable
 
 
 def stream_source(spark: SparkSession, landing_dir: str, spec: SourceSpec, files_per_batch: int = 1000) -> DataFrame:
-    """An append-only stream of one raw table's Parquet files arriving in ``landing_dir``.
+    """An append-only stream of one raw table, arriving in ``landing_dir`` as Parquet files or folders of them.
 
     ``files_per_batch`` bounds each micro-batch, so a backlog of many files is
     worked off in several bounded batches rather than one unbounded one.
     """
-    pattern = f"{spec.table}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(landing_dir).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))
+    path = f"{landing_dir.rstrip('/')}/{spec.table}*.parquet"
+    schema = spark.read.parquet(path).schema
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def _start(df: DataFrame, batch_fn, checkpoint: str, output_mode: str = "update") -> None:

@@ -187,3 +187,19 @@ def test_money_parser_agrees_with_decimal(spark, amounts):
         plain = text.replace("$", "")
         want.append(None if "," in plain else Decimal(plain).quantize(Decimal("0.01")))
     assert _one_col(spark, texts, parse_money) == want
+
+
+def test_whole_texts_and_plain_numbers_only(spark):
+    from cellwise.functions import dates, values
+    # Made-up texts that nearly have the right form.
+    rows = [("12/19/14\n", "12d", "THEFT\t"), ("12/19/14", " 7.5 ", "\n theft"), ("1/9/14", "7f", "THEFT"), ("", "Infinity", "Theft ")]
+    df = spark.createDataFrame(rows, "d string, n string, l string")
+    got = df.select(dates.parse_short_date(F.col("d")).isNotNull(), values.to_double(F.col("n")), values.number_error(F.col("n")), values.norm_label(F.col("l"))).collect()
+    assert [tuple(r) for r in got] == [(False, None, True, "THEFT"), (True, 7.5, False, "THEFT"), (False, None, True, "THEFT"), (False, None, True, "THEFT")]
+
+
+def test_twelve_hour_times_without_leading_zeros(spark):
+    from cellwise.functions.dates import parse_us_12h
+    df = spark.createDataFrame([("6/3/2015 1:00:00 AM",), ("06/03/2015 01:00:00 AM",), ("6/3/2015 1:00:00 AM\n",), ("6/3/2015 13:00:00 AM",)], "t string")
+    got = [r[0] for r in df.select(parse_us_12h(F.col("t")).cast("string")).collect()]
+    assert got == ["2015-06-03 01:00:00", "2015-06-03 01:00:00", None, None]

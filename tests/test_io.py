@@ -15,7 +15,7 @@ def _text_rows(df):
 
 def test_round_trip_keeps_awkward_text(spark, out_dir):
     # Made-up rows with newlines, quotes, tabs, spaces, non-ASCII text, empty text and nulls.
-    rows = [("a\nb", 'say "hi"', " lead", "trail ", "tab\there"), ("é ü ñ", "", None, "x,y", '"')]
+    rows = [("a\nb", 'say "hi"', " lead", "trail ", "tab\there"), ("é ü ñ", "", None, "x,y", '"'), ("\\N", "", None, "null", None)]
     schema = T.StructType([T.StructField(c, T.StringType()) for c in "abcde"])
     df = spark.createDataFrame(rows, schema)
     for codec, sep in (("gzip", ","), ("bzip2", "\t"), (None, ",")):
@@ -32,17 +32,24 @@ def test_compress_then_decompress_keeps_every_table(spark, out_dir):
         raw = spark.read.parquet(f"{folder}/{spec.table}.parquet")
         assert counts[spec.table] == plain[spec.table] == raw.count()
         schema = T.StructType([T.StructField(c, T.StringType()) for c in raw.columns])
-        back = tables.read_csv(spark, tables.latest_version(spark, out_dir, f"plain/{spec.table}"), schema,
+        back = tables.read_csv(spark, tables.latest_version(spark, out_dir, f"plain/{jobs._input_key(folder)}/{spec.table}"), schema,
                                sep=spec.delimiter)
         assert _text_rows(back) == _text_rows(raw)
 
 
+def test_decompress_works_alone_and_keeps_inputs_apart(spark, out_dir):
+    jobs.compress_tables(spark, data("sf0.01"), out_dir=out_dir)
+    folder = data("odd")
+    plain = {r.table: r.rows for r in jobs.decompress_tables(spark, folder, out_dir).collect()}
+    assert plain == {s.table: spark.read.parquet(f"{folder}/{s.table}.parquet").count() for s in SOURCES.values()}
+
+
 def test_staged_tables_keep_types(spark, out_dir):
     folder = data("sf0.01")
     staged = {r.table: r.rows for r in jobs.stage_clean_tables(spark, folder, out_dir).collect()}
     for name in ("permits", "crimes", "violations", "issues"):
         clean = getattr(jobs, f"clean_{name}")(spark, folder)
-        back = jobs.staged_table(spark, name, out_dir)
+        back = jobs.staged_table(spark, folder, name, out_dir)
         assert back.schema.simpleString() == clean.schema.simpleString()
         assert staged[name] == clean.count()
         assert back.exceptAll(clean).count() == 0 and clean.exceptAll(back).count() == 0

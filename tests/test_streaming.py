@@ -71,3 +71,24 @@ def test_daily_counts_equal_batch(spark, landing, out_dir):
     want = (jobs.clean_issues(spark, landing).groupBy("GEO_INDEX", F.to_date("DATE").alias("day"))
             .agg(F.count(F.lit(1)).alias("ISSUES")))
     assert _rows(got, ["GEO_INDEX", "day", "ISSUES"]) == _rows(want, ["GEO_INDEX", "day", "ISSUES"])
+
+
+def test_tables_in_folders_stream_like_single_files(spark, tmp_path, out_dir):
+    landing = str(tmp_path / "landing")
+    for table in ("crime_incidents", "service_requests", "blight_violations", "demolition_permits"):
+        spark.read.parquet(f"{data('sf0.01')}/{table}.parquet").repartition(3).write.parquet(f"{landing}/{table}.parquet")
+    batch = jobs.crime_cells(spark, landing)
+    assert _rows(jobs.streaming_crime_cells(spark, landing, out_dir), ["GEO_INDEX", "CRIMES"]) == _rows(batch, ["GEO_INDEX", "CRIMES"])
+    daily = jobs.streaming_daily_issue_counts(spark, landing, out_dir)
+    assert sum(r.ISSUES for r in daily.collect()) == jobs.clean_issues(spark, landing).count()
+
+
+def test_upsert_takes_up_tickets_that_arrive_between_runs(spark, tmp_path, out_dir):
+    landing = str(tmp_path / "landing")
+    raw = spark.read.parquet(f"{data('sf0.01')}/service_requests.parquet")
+    columns = ["ticket_id", "ticket_last_updated_date_time", "ticket_status"]
+    for remainder in (0, 1):
+        raw.where(f"ticket_id % 2 = {remainder}").write.mode("append").parquet(f"{landing}/service_requests.parquet")
+        expected = _rows(jobs.latest_service_requests(spark, landing), columns)
+        for _ in range(2):
+            assert _rows(jobs.upsert_service_requests(spark, landing, out_dir), columns) == expected
