@@ -46,8 +46,9 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2020-01-01T00:00:
     """
     payload = F.coalesce("html", F.lit(""))
     own = pages.select("page_id", "url", payload.alias("html"), base32_sha1(payload.cast("binary")).alias("digest"))
-    latest = own.groupBy("digest").agg(F.max("page_id").alias("latest"))
-    own = own.join(latest, "digest").withColumn("revisit", ~same(F.col("page_id"), F.col("latest")))
+    # Written first, so that Spark knows its size and need not shuffle the pages if few are repeated.
+    repeated = saved(own.groupBy("digest").agg(F.max("page_id").alias("latest"), F.count(F.lit(1)).alias("n")).where("n > 1"), "repeated-pages")
+    own = own.join(repeated, "digest", "left").withColumn("revisit", F.col("n").isNotNull() & ~same(F.col("page_id"), F.col("latest")))
 
     def record_id(page_id: str) -> Column:
         return F.concat(F.lit(f"<{PAGE_ID}"), F.coalesce(F.col(page_id).cast("string"), F.lit("")), F.lit(">"))
