@@ -53,7 +53,10 @@ class PieceModel:
         plain = f"{SPACE}*[A-Za-z]+(?=[{closing}])|" if closing else ""
         self.words = re.compile(f"{plain}{SPACE}*[^{SPACE}{line}]+|{SPACE}+" + (line and f"|{line}"))
         self.text = {number: piece.replace(SPACE, " ").encode() for piece, (number, _) in pieces.items()} | {b: bytes([i]) for i, b in enumerate(byte_ids)}
-        self.known: dict[str, tuple[bytes, float, float]] = {}
+        self.packed = {piece: np.int32(number).tobytes() for piece, (number, _) in pieces.items()}
+        # The mark for a space can itself be in a text; None stands for it and is spelt in bytes.
+        self.literal = self._packed_bytes(SPACE), 3 * self.unknown, float("inf")
+        self.known: dict[str | None, tuple[bytes, float, float]] = {None: self.literal}
 
     @classmethod
     def load(cls, path: str) -> PieceModel:
@@ -66,6 +69,9 @@ class PieceModel:
         known = self.pieces.get(piece)
         return [known[0]] if known else [self.byte_ids[b] for b in piece.encode()]
 
+    def _packed_bytes(self, text: str) -> bytes:
+        return np.array([self.byte_ids[b] for b in text.encode()], np.int32).tobytes()
+
     def forward(self, word: str) -> tuple[list[float], list[int], float]:
         """Best score and last arc's beginning for each place, and the score of the second-best path."""
         n, look_up, unknown = len(word), self.table.get, self.unknown
@@ -118,13 +124,15 @@ class PieceModel:
     def _best(self, word: str) -> tuple[bytes, float, float]:
         """Ids of the best segmentation as 32-bit integers, its score, and what the second-best one costs more."""
         best, back, second = self.forward(word)
-        ids, end = [], len(word)
+        ids, end, packed = [], len(word), self.packed
         while end:
-            ids.append(self._ids(word[back[end]: end]))
+            piece = word[back[end]: end]
+            ids.append(packed.get(piece) or self._packed_bytes(piece))
             end = back[end]
         if len(self.known) >= REMEMBERED:
             self.known.clear()
-        out = self.known[word] = np.array([i for piece in reversed(ids) for i in piece], np.int32).tobytes(), best[-1], best[-1] - second
+            self.known[None] = self.literal
+        out = self.known[word] = b"".join(reversed(ids)), best[-1], best[-1] - second
         return out
 
     def encode(self, text: str, n: int = 1) -> tuple[bytes, list[float], list[tuple[int, list[int]]]]:
@@ -134,22 +142,20 @@ class PieceModel:
         """
         if not text:
             return b"", [], []
-        known, words = self.known, []
-        # The mark for a space can itself be in the text; it is then spelt in bytes.
+        known, words = self.known.get, []
         for i, part in enumerate(text.split(SPACE)):
             words += [None] * (i > 0) + self.words.findall((SPACE if i == 0 else "") + part.replace(" ", SPACE))
-        literal = np.array([self.byte_ids[b] for b in SPACE.encode()], np.int32).tobytes(), 3 * self.unknown, float("inf")
-        found = [literal if w is None else known.get(w) or self._best(w) for w in words]
-        total = sum(f[1] for f in found)
-        gaps = heapq.nsmallest(n - 1, ((f[2], i) for i, f in enumerate(found) if f[2] < 1e200)) if n > 1 else []
+        ids, best, costs = zip(*[known(w) or self._best(w) for w in words])
+        total = sum(best)
+        gaps = [i for i in heapq.nsmallest(n - 1, range(len(words)), key=costs.__getitem__) if costs[i] < 1e200]
         scores, change = [total], []
-        for _, i in gaps:
+        for i in gaps:
             choices = self.n_best(words[i], n)
             scores = heapq.nlargest(n, (s + c[0] - choices[0][0] for s in scores for c in choices))
         if gaps:
-            at = gaps[0][1]
-            change = [(sum(len(f[0]) for f in found[:at]) // 4, self.n_best(words[at], 2)[1][1])]
-        return b"".join([f[0] for f in found]), scores, change
+            at = gaps[0]
+            change = [(sum(map(len, ids[:at])) // 4, self.n_best(words[at], 2)[1][1])]
+        return b"".join(ids), scores, change
 
     def decode(self, ids: list[int]) -> str:
         text = self.text
