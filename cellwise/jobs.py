@@ -9,6 +9,7 @@ session's shared checkpoint folder unless given ``out_dir``.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellwise.config import FEES, NOTEBOOK, SCRIPT, SOURCES, GridSpec, Profile, Reach
-from cellwise.operators.neighbourhood import box_join, neighbourhood_sums
+from cellwise.operators.neighbourhood import neighbourhood_sums
 from cellwise.operators.split import split_flags
 from cellwise.plans import cleaning, features, model, reports
 from cellwise.session import shared_dir
@@ -174,13 +175,15 @@ def neighbourhood_fee_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def neighbourhood_crime_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nearby crimes per permit cell and offence category (only nonzero totals)."""
-    p = NOTEBOOK
     raw = read_source(spark, tables_dir, SOURCES["crimes"])
-    per_cat = reports.labelled_cells(raw, "crimes", p, "CATEGORY", "CRIMES")
-    means = features.cell_table("crimes", cleaning.clean_crimes(raw, p)).select("GEO_INDEX", "GEO_LAT", "GEO_LON")
-    sources = per_cat.join(means, "GEO_INDEX").withColumnRenamed("GEO_INDEX", "cell")
-    pairs = box_join(_cells(spark, tables_dir, "permits", p), sources, p.reach, how="inner")
-    return pairs.groupBy(F.col("_a_key").alias("GEO_INDEX"), "CATEGORY").agg(F.sum("CRIMES").alias("CRIMES"))
+    return reports.crimes_by_category(raw, permit_cells(spark, tables_dir), NOTEBOOK)
+
+
+def crimes_before_after_permit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nearby crimes in the year before and the year after every permit that has both years on record."""
+    permits = cleaning.clean_permits(read_source(spark, tables_dir, SOURCES["permits"]), NOTEBOOK, extra=("PERMIT_NO",))
+    return reports.crimes_before_after(permits, clean_crimes(spark, tables_dir), NOTEBOOK,
+                                       dt.datetime(2014, 1, 1), dt.datetime(2016, 1, 1))
 
 
 def yearly_feature_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -351,6 +354,11 @@ def quarantine_rejected_rows(spark: SparkSession, tables_dir: str, out_dir: str
     return spark.read.parquet(path)
 
 
+def property_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The permits, violation tickets and service requests of every address, with its first ticket and permit."""
+    return reports.property_history(_raw(spark, tables_dir), NOTEBOOK)
+
+
 def duplicate_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows occurring more than once per source, with their number of copies."""
     return reports.duplicate_event_report(_raw(spark, tables_dir))

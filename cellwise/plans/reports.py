@@ -7,6 +7,7 @@ category) reaches its reducer as one partial row per map task.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -15,8 +16,10 @@ from pyspark.sql import functions as F
 from cellwise.config import COUNT_COLUMN, FEES, SOURCES, Profile
 from cellwise.functions.dates import parse_us_12h
 from cellwise.functions.values import extract_coordinates, money_error, norm_label, strip_blanks, parse_money
+from cellwise.operators.cells import aggregate_cells
 from cellwise.operators.clusters import connected_components
 from cellwise.operators.dedup import duplicate_groups, latest_per_key
+from cellwise.operators.neighbourhood import box_join
 from cellwise.plans import cleaning
 from cellwise.sources.raw import RawTables
 
@@ -297,3 +300,71 @@ def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Upsert a batch of exports into a ticket table: per ticket, the newest state wins."""
     rows = batch if current is None else current.unionByName(batch)
     return latest_service_requests(rows)
+
+
+def crimes_by_category(raw_crimes: DataFrame, permit_cells: DataFrame, profile: Profile) -> DataFrame:
+    """Nearby crimes per permit cell and category, from one pass over the crimes.
+
+    Crimes are counted per cell and category together with their summed
+    positions; a cell's mean position follows from its few category rows.
+    """
+    rows = cleaning.kept_rows("crimes", raw_crimes, profile, extra=("CATEGORY",))
+    counts = rows.groupBy(F.col("GEO_INDEX").alias("cell"), norm_label(F.col("CATEGORY")).alias("CATEGORY")).agg(
+        F.count(F.lit(1)).alias("CRIMES"), F.sum("GEO_LAT").alias("_lat"), F.sum("GEO_LON").alias("_lon"))
+    cell = Window.partitionBy("cell")
+    sources = counts.select("cell", "CATEGORY", "CRIMES",
+                            (F.sum("_lat").over(cell) / F.sum("CRIMES").over(cell)).alias("GEO_LAT"),
+                            (F.sum("_lon").over(cell) / F.sum("CRIMES").over(cell)).alias("GEO_LON"))
+    pairs = box_join(permit_cells, sources, profile.reach)
+    return pairs.groupBy(F.col("_a_key").alias("GEO_INDEX"), "CATEGORY").agg(F.sum("CRIMES").alias("CRIMES"))
+
+
+def crimes_before_after(permits: DataFrame, crimes: DataFrame, profile: Profile, first: dt.datetime,
+                        last: dt.datetime, days: int = 365) -> DataFrame:
+    """Nearby crimes in the ``days`` before and after every permit dated from ``first`` to ``last``.
+
+    Permits are dated to the day, so crimes are first counted per day and
+    permit cell.  Permits of one cell and day share their counts; a permit
+    number that occurs more than once gives one row.
+    """
+    crime_cells = aggregate_cells(crimes, "CRIMES").withColumnRenamed("GEO_INDEX", "cell").drop("CRIMES")
+    pairs = box_join(aggregate_cells(permits, "PERMITS"), crime_cells, profile.reach)
+    daily = crimes.groupBy(F.col("GEO_INDEX").alias("cell"), F.to_date("DATE").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"))
+    nearby = (pairs.select(F.col("_a_key").alias("GEO_INDEX"), "cell").join(daily, "cell")
+              .groupBy("GEO_INDEX", "day").agg(F.sum("n").alias("n")))
+
+    dated = (permits.where(F.col("DATE").between(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz")))
+             .select("PERMIT_NO", "GEO_INDEX", "DATE").dropDuplicates(["PERMIT_NO"]))
+    away = F.date_diff("day", F.to_date("DATE"))
+    counts = (dated.select("GEO_INDEX", "DATE").distinct().join(nearby, "GEO_INDEX")
+              .where((away >= -days) & (away < days)).groupBy("GEO_INDEX", "DATE")
+              .agg(F.sum(F.when(away < 0, F.col("n"))).alias("before"), F.sum(F.when(away >= 0, F.col("n"))).alias("after")))
+    return dated.join(counts, ["GEO_INDEX", "DATE"], "left").select(
+        "PERMIT_NO", "GEO_INDEX", "DATE", F.coalesce("before", F.lit(0)).alias("crimes_before"),
+        F.coalesce("after", F.lit(0)).alias("crimes_after"))
+
+
+def property_history(raw: RawTables, profile: Profile) -> DataFrame:
+    """Permits, violation tickets and service requests of every address, whatever its case and spacing.
+
+    Rows without an address are left out.  Each number counts once per
+    address, so the copies are merged before an address is brought together.
+    """
+    address = {"permits": F.col("SITE_ADDRESS"), "issues": F.col("address"),
+               "violations": F.concat("ViolationStreetNumber", F.lit(" "), "ViolationStreetName")}
+    rows = None
+    for name, text in address.items():
+        part = cleaning.prepare(name, raw.get(name), profile).select(
+            strip_blanks(F.regexp_replace(F.upper(text), r"\s+", " ")).alias("address"), F.lit(name).alias("source"),
+            F.col(SOURCES[name].id_column).cast("string").alias("id"), F.col(cleaning.DATE).alias("date"))
+        rows = part if rows is None else rows.unionByName(part)
+    once = rows.where(F.col("address") != "").groupBy("address", "source", "id").agg(F.min("date").alias("date"))
+
+    def of(name: str, column: str):
+        return F.when(F.col("source") == name, F.col(column))
+
+    return once.groupBy("address").agg(
+        F.count(of("permits", "id")).alias("permits"), F.count(of("violations", "id")).alias("tickets"),
+        F.count(of("issues", "id")).alias("requests"), F.min(of("violations", "date")).alias("first_ticket"),
+        F.min(of("permits", "date")).alias("first_permit"))
