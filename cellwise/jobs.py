@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from cellwise.config import FEES, NOTEBOOK, SCRIPT, SOURCES, GridSpec, Profile, Reach
 from cellwise.operators.neighbourhood import neighbourhood_sums
 from cellwise.operators.split import split_flags
-from cellwise.plans import cleaning, features, model, reports
+from cellwise.plans import cleaning, features, model, outlook, reports
 from cellwise.session import shared_dir
 from cellwise.sources import tables
 from cellwise.sources.raw import read_raw_tables, read_source
@@ -208,27 +208,31 @@ def _save_and_reload_csv(spark, df: DataFrame, root: str, name: str) -> DataFram
     return tables.read_csv(spark, path, df.schema)
 
 
-def clean_permits_script(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def clean_permits_script(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                         fmt: str = "parquet") -> DataFrame:
     """Batch-script permit cleaning; the cleaned table is saved with a header and read back."""
-    df = _clean(spark, tables_dir, "permits", SCRIPT)
+    df = _clean(spark, tables_dir, "permits", SCRIPT, fmt)
     return _save_and_reload_csv(spark, df, _root(spark, out_dir), "script/demolition_permits_clean")
 
 
-def clean_crimes_script(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def clean_crimes_script(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                        fmt: str = "parquet") -> DataFrame:
     """Batch-script crime cleaning with lenient dates; the cleaned table is saved and read back."""
-    df = _clean(spark, tables_dir, "crimes", SCRIPT)
+    df = _clean(spark, tables_dir, "crimes", SCRIPT, fmt)
     return _save_and_reload_csv(spark, df, _root(spark, out_dir), "script/crime_incidents_clean")
 
 
-def clean_violations_script(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def clean_violations_script(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                            fmt: str = "parquet") -> DataFrame:
     """Batch-script violation cleaning, dropping rows missing a fee or code; saved and read back."""
-    df = _clean(spark, tables_dir, "violations", SCRIPT)
+    df = _clean(spark, tables_dir, "violations", SCRIPT, fmt)
     return _save_and_reload_csv(spark, df, _root(spark, out_dir), "script/blight_violations_clean")
 
 
-def clean_issues_script(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def clean_issues_script(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                        fmt: str = "parquet") -> DataFrame:
     """Batch-script service-request cleaning; the cleaned table is saved and read back."""
-    df = _clean(spark, tables_dir, "issues", SCRIPT)
+    df = _clean(spark, tables_dir, "issues", SCRIPT, fmt)
     return _save_and_reload_csv(spark, df, _root(spark, out_dir), "script/service_requests_clean")
 
 
@@ -249,9 +253,10 @@ def staged_table(spark: SparkSession, tables_dir: str, name: str, out_dir: str |
     return tables.read_table(spark, _root(spark, out_dir), f"staged/{_input_key(tables_dir)}/{name}")
 
 
-def feature_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def feature_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                   fmt: str = "parquet") -> DataFrame:
     """Save the feature table (cell id first) and return the table read back."""
-    ft = feature_table(spark, tables_dir)
+    ft = feature_table(spark, tables_dir, fmt=fmt)
     path = tables.write_table(ft.select(*features.FEATURE_COLUMNS), _root(spark, out_dir), "feature_table")
     return spark.read.parquet(path)
 
@@ -472,27 +477,71 @@ def forest_profile_comparison(spark: SparkSession, tables_dir: str) -> DataFrame
     return out
 
 
-def end_to_end(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Raw tables to a saved feature table and saved forest metrics, notebook profile."""
+def forest_seed_stability(spark: SparkSession, tables_dir: str, seeds=range(10), out_dir: str | None = None) -> DataFrame:
+    """Held-out forest metrics under several split seeds; their mean and spread are saved beside them."""
     root = _root(spark, out_dir)
-    saved = feature_export(spark, tables_dir, out_dir)
-    metrics = model.evaluate(saved, NOTEBOOK)
-    return spark.read.parquet(tables.write_table(metrics, root, "metrics"))
+    by_seed = model.metrics_by_split_seed(feature_table(spark, tables_dir), NOTEBOOK, seeds)
+    by_seed = spark.read.parquet(tables.write_table(by_seed, root, "seed_stability/by_seed"))
+    tables.write_table(model.metric_spread(by_seed), root, "seed_stability/spread")
+    return by_seed
 
 
-def end_to_end_script(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The batch script: clean and save, reload, build and save features, reload, fit and evaluate."""
-    root = _root(spark, out_dir)
+def next_year_crime_forecast(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Next year's crimes around every permit cell, forecast from this year's activity by a forest fitted to earlier years.
+
+    The metrics of 2015, the one forecast year whose next year is on record, are saved.
+    """
+    yearly = features.yearly_feature_table(_raw(spark, tables_dir), NOTEBOOK, next_crimes=True)
+    forecast = outlook.next_year_crimes(yearly, NOTEBOOK.forest, fit_years=(2013, 2014))
+    _save_metrics(spark, model.regression_metrics(forecast.where("year = 2015"), "CRIMES_NEXT"), out_dir, "crime_forecast/metrics")
+    return forecast
+
+
+def demolition_risk_cells(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The risk that a ticketed cell without a demolition permit gets one from 2015 on, judged by what happened before.
+
+    The errors on the held-out cells are saved; their ``mse`` is the Brier score.
+    """
+    risk = outlook.demolition_risk(_raw(spark, tables_dir), NOTEBOOK, dt.datetime(2015, 1, 1))
+    _save_metrics(spark, model.regression_metrics(risk.where("is_test"), "demolished", "risk"), out_dir, "demolition_risk/metrics")
+    return risk
+
+
+def _save_metrics(spark, metrics: DataFrame, out_dir: str | None, name: str) -> DataFrame:
+    return spark.read.parquet(tables.write_table(metrics, _root(spark, out_dir), name))
+
+
+def _script_feature_export(spark, tables_dir: str, out_dir: str | None, fmt: str) -> DataFrame:
+    """Clean and save the four tables, reload them, and save and reload the batch script's feature table."""
     cleaned = {
-        "permits": clean_permits_script(spark, tables_dir, out_dir),
-        "crimes": clean_crimes_script(spark, tables_dir, out_dir),
-        "violations": clean_violations_script(spark, tables_dir, out_dir),
-        "issues": clean_issues_script(spark, tables_dir, out_dir),
+        "permits": clean_permits_script(spark, tables_dir, out_dir, fmt),
+        "crimes": clean_crimes_script(spark, tables_dir, out_dir, fmt),
+        "violations": clean_violations_script(spark, tables_dir, out_dir, fmt),
+        "issues": clean_issues_script(spark, tables_dir, out_dir, fmt),
     }
     ft = features.features_from_clean(cleaned, SCRIPT).select(*features.FEATURE_COLUMNS)
-    saved = _save_and_reload_csv(spark, ft, root, "script/feature_table")
-    metrics = model.evaluate(saved, SCRIPT)
-    return spark.read.parquet(tables.write_table(metrics, root, "script/metrics"))
+    return _save_and_reload_csv(spark, ft, _root(spark, out_dir), "script/feature_table")
+
+
+def end_to_end(spark: SparkSession, tables_dir: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Raw tables to a saved feature table and saved forest metrics, notebook profile."""
+    saved = feature_export(spark, tables_dir, out_dir, fmt)
+    return _save_metrics(spark, model.evaluate(saved, NOTEBOOK), out_dir, "metrics")
+
+
+def end_to_end_script(spark: SparkSession, tables_dir: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """The batch script: clean and save, reload, build and save features, reload, fit and evaluate."""
+    saved = _script_feature_export(spark, tables_dir, out_dir, fmt)
+    return _save_metrics(spark, model.evaluate(saved, SCRIPT), out_dir, "script/metrics")
+
+
+def end_to_end_profiles(spark: SparkSession, tables_dir: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Both profiles from raw tables to saved forest metrics; returns the saved feature tables, tagged by profile."""
+    notebook = feature_export(spark, tables_dir, out_dir, fmt)
+    script = _script_feature_export(spark, tables_dir, out_dir, fmt)
+    _save_metrics(spark, model.evaluate(notebook, NOTEBOOK), out_dir, "metrics")
+    _save_metrics(spark, model.evaluate(script, SCRIPT), out_dir, "script/metrics")
+    return notebook.select(F.lit(NOTEBOOK.name).alias("profile"), "*").unionByName(script.select(F.lit(SCRIPT.name).alias("profile"), "*"))
 
 
 # ---------------------------------------------------------------- compression

@@ -81,13 +81,17 @@ def neighbour_pairs(cells: dict[str, DataFrame], reach: Reach, profile: Profile)
     return pairs.select(F.col("_a_key").alias("GEO_INDEX"), "source", "cell", "events")
 
 
-def yearly_feature_table(raw: RawTables, profile: Profile, years=range(2013, 2017)) -> DataFrame:
+def yearly_feature_table(raw: RawTables, profile: Profile, years=range(2013, 2017), next_crimes: bool = False) -> DataFrame:
     """The feature table rebuilt for each calendar year in ``years``, in one plan.
 
     Every cleaned row is tagged with the year of its date and kept when that
     year is listed; cells are grouped per year and cell, and the year joins
     the bucket pair as an extra equi-join key, so all years share one box join
     instead of one join per year.
+
+    ``next_crimes`` adds ``CRIMES_NEXT``, the following year's crimes in the same
+    box: its crime cells simply count for the year before as well.  It is null
+    in the last year.
     """
     wanted = [int(y) for y in years]
 
@@ -102,10 +106,16 @@ def yearly_feature_table(raw: RawTables, profile: Profile, years=range(2013, 201
     cells = {name: yearly_cells(name) for name in ("permits", *SOURCE_NAMES)}
     parts = [cells[n].select("year", F.lit(n).alias("source"), F.col("GEO_INDEX").alias("cell"), "GEO_LAT",
                              "GEO_LON", F.col(COUNT_COLUMN[n]).alias("events")) for n in SOURCE_NAMES]
-    sources = parts[0].unionByName(parts[1]).unionByName(parts[2])
     totals = {COUNT_COLUMN[n]: F.when(F.col("source") == n, F.col("events")) for n in SOURCE_NAMES}
+    if next_crimes:
+        uses = F.array(F.struct(F.lit("crimes").alias("source"), "year"), F.struct(F.lit("next").alias("source"), (F.col("year") - 1).alias("year")))
+        parts[0] = parts[0].select(F.inline(uses), "cell", "GEO_LAT", "GEO_LON", "events")
+        totals["CRIMES_NEXT"] = F.when(F.col("source") == "next", F.col("events"))
+    sources = parts[0].unionByName(parts[1]).unionByName(parts[2])
     sums = neighbourhood_sums(cells["permits"], sources, profile.reach, totals, by=["year"])
-    out = attach(cells["permits"], sums, [COUNT_COLUMN[n] for n in SOURCE_NAMES], by=["year"])
+    out = attach(cells["permits"], sums, list(totals), by=["year"])
+    if next_crimes:
+        return out.select("year", *FEATURE_COLUMNS, F.when(F.col("year") < max(wanted), F.col("CRIMES_NEXT")).alias("CRIMES_NEXT"))
     return out.select("year", *FEATURE_COLUMNS)
 
 
