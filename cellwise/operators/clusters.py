@@ -17,24 +17,17 @@ from pyspark.sql import functions as F
 MAX_ROUNDS = 64
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
-    return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-
-
 def _large_star(e: DataFrame) -> DataFrame:
-    m = e.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("m"))
-    out = e.join(m, "src").where(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-    return out.where(F.col("src") != F.col("dst")).distinct()
+    """Every edge now ends at the smallest neighbour of the node where it ended."""
+    lowest = e.groupBy(F.col("src").alias("dst")).agg(F.min("dst").alias("m"))
+    return e.join(lowest, "dst", "left").select("src", F.coalesce("m", "dst").alias("dst"))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
-    lower = e.where(F.col("dst") < F.col("src"))
-    m = lower.groupBy("src").agg(F.min("dst").alias("m"))
-    moved = lower.join(m, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-    own = m.select("src", F.col("m").alias("dst"))
-    keep = e.where(F.col("dst") > F.col("src")).join(m, "src", "left_anti")
-    return moved.unionByName(own).unionByName(keep.select("src", "dst")).where(F.col("src") != F.col("dst")).distinct()
+    """Every node and its smaller neighbours now point at the smallest of these."""
+    lowest = e.groupBy("src").agg(F.min("dst").alias("m"))
+    moved = e.join(lowest, "src").where(F.col("dst") > F.col("m")).select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+    return moved.unionByName(lowest.withColumnRenamed("m", "dst")).distinct()
 
 
 def _signature(e: DataFrame):
@@ -48,22 +41,21 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id") -
     """``node, component`` for every node; the component is its smallest node id.
 
     ``edges`` has columns ``src`` and ``dst`` holding node ids; direction is
-    ignored.  Each round's edge set is checkpointed; the loop stops when a
+    ignored, and edges are kept from the larger to the smaller id.  Each round's edge set is checkpointed; the loop stops when a
     round leaves the (count, two xor checksums) signature of the edge set unchanged.
     """
-    e = _both_ways(edges).checkpoint()
+    ends = edges.where(F.col("src") != F.col("dst"))
+    e = ends.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct().checkpoint()
     previous = None
     for _ in range(MAX_ROUNDS):
-        e = _both_ways(_large_star(e))
-        e = _small_star(e)
-        e = _both_ways(e).checkpoint()
+        e = _small_star(_large_star(e)).checkpoint()
         sig = _signature(e)
         if sig == previous:
             break
         previous = sig
     else:
         raise RuntimeError("connected components did not converge")
-    labels = e.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("component"))
+    # Every edge now leads from a node to the smallest one of its component.
     ids = nodes.select(F.col(node).alias("src"))
-    return (ids.join(labels, "src", "left")
+    return (ids.join(e.withColumnRenamed("dst", "component"), "src", "left")
             .select(F.col("src").alias(node), F.coalesce("component", "src").alias("component")))
