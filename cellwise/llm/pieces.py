@@ -8,30 +8,39 @@ scores are exact estimates of what is left, so it never expands in vain.
 No piece reaches past the end of a word, so the lattice falls apart into words.
 The N best segmentations of a text differ from the best one only in the N - 1
 words whose second choice costs least, and only those are searched.
+
+The vocabulary comes from byte-pair merges, so its own scores are only the order
+of the merges and don't add up along a path.  Pieces are scored by log-probabilities
+instead, estimated from how often each one occurs in the corpus when the merges
+are applied to it.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 import os
 import re
 import string
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellwise.llm.texts import blocks, read_table
+from cellwise.llm.texts import blocks, hash_spans, read_table
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 N_BEST = 2
 NEVER = -1e300
+UNSEEN = 0.5  # added to the count of every piece, so that those that don't occur can still be used
+COUNTED_BYTES = 16 << 20  # of text in which equal words are merged only once
 REMEMBERED = 800_000  # words a worker keeps with their pieces; it starts anew when full
 
 
@@ -50,8 +59,8 @@ class PieceModel:
         after_letter = {b for p in pieces for a, b in zip(p, p[1:]) if a in string.ascii_letters}
         closing = re.escape("".join(sorted(set(string.punctuation) - after_letter)))
         line = "" if any("\n" in p for p in pieces if len(p) > 1) else "\n"
-        plain = f"{SPACE}*[A-Za-z]+(?=[{closing}])|" if closing else ""
-        self.words = re.compile(f"{plain}{SPACE}*[^{SPACE}{line}]+|{SPACE}+" + (line and f"|{line}"))
+        plain = f"[A-Za-z]++(?=[{closing}])|" if closing else ""
+        self.words = re.compile(f"{SPACE}*+(?:{plain}[^{SPACE}{line}]++)|{SPACE}++" + (line and f"|{line}"))
         self.text = {number: piece.replace(SPACE, " ").encode() for piece, (number, _) in pieces.items()} | {b: bytes([i]) for i, b in enumerate(byte_ids)}
         self.packed = {piece: np.int32(number).tobytes() for piece, (number, _) in pieces.items()}
         # The mark for a space can itself be in a text; None stands for it and is spelt in bytes.
@@ -59,11 +68,14 @@ class PieceModel:
         self.known: dict[str | None, tuple[bytes, float, float]] = {None: self.literal}
 
     @classmethod
-    def load(cls, path: str) -> PieceModel:
-        own = sentencepiece.SentencePieceProcessor(model_file=path)
-        special = {i for i in range(own.vocab_size()) if own.is_control(i) or own.is_unknown(i) or own.is_byte(i) or own.is_unused(i)}
-        pieces = {own.id_to_piece(i): (i, own.get_score(i)) for i in range(own.vocab_size()) if i not in special}
-        return cls(pieces, [own.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
+    def of(cls, merges: sentencepiece.SentencePieceProcessor, counts: dict[int, int]) -> PieceModel:
+        """The vocabulary of ``merges`` with log-probabilities from how often each id occurs."""
+        n = merges.vocab_size()
+        special = {i for i in range(n) if merges.is_control(i) or merges.is_unknown(i) or merges.is_byte(i) or merges.is_unused(i)}
+        seen = {i: counts.get(i, 0) + UNSEEN for i in range(n) if i not in special}
+        total = math.log(sum(seen.values()))
+        pieces = {merges.id_to_piece(i): (i, math.log(count) - total) for i, count in seen.items()}
+        return cls(pieces, [merges.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
 
     def _ids(self, piece: str) -> list[int]:
         known = self.pieces.get(piece)
@@ -191,11 +203,42 @@ def encode_documents(docs: DataFrame, model: PieceModel, n_best: int = N_BEST, i
     return own.mapInArrow(rows, T.StructType([T.StructField(n, t) for n, t in zip(names, types)]))
 
 
-def default_model() -> PieceModel:
-    """The vocabulary in the folder that TOKENIZER_DIR names, read on the driver."""
-    return PieceModel.load(os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
+def count_pieces(docs: DataFrame, merges: sentencepiece.SentencePieceProcessor, text_col: str = "text") -> dict[int, int]:
+    """How often each piece occurs when all texts are encoded by ``merges``; at most one entry for each piece."""
+    sent = docs.sparkSession.sparkContext.broadcast(merges)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merges = sent.value
+        total, lone_space = np.zeros(merges.vocab_size(), np.int64), [merges.piece_to_id(SPACE)]
+        for block in blocks(batches, size=COUNTED_BYTES):
+            # No piece reaches into the next word.  The encoder itself puts a space before each text, so words leave theirs out.
+            space = block.data == ord(" ")
+            fresh = space & ~np.concatenate(([False], space[:-1]))
+            begins = block.offsets[:-1][np.diff(block.offsets) > 0]
+            fresh[begins] = True
+            starts = np.flatnonzero(fresh)
+            ends = np.append(starts[1:], len(space))
+            fresh[begins] = False
+            starts += fresh[starts]
+            word, _ = pd.factorize(hash_spans(block.data, starts, ends))  # numbered as they first appear
+            first, times = np.flatnonzero(np.diff(np.maximum.accumulate(word), prepend=-1)), np.bincount(word)
+            data = block.data.tobytes()
+            ids = [i or lone_space for i in merges.encode([data[a:b].decode() for a, b in zip(starts[first].tolist(), ends[first].tolist())])]
+            np.add.at(total, np.fromiter(chain.from_iterable(ids), np.int64), np.repeat(times, [len(i) for i in ids]))
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
+
+    counts = docs.select(F.col(text_col).alias("text")).mapInArrow(count, "id long, n long")
+    return {r.id: r.n for r in counts.groupBy("id").agg(F.sum("n").alias("n")).collect()}
+
+
+def fitted_model(docs: DataFrame, text_col: str = "text") -> PieceModel:
+    """The vocabulary in the folder that TOKENIZER_DIR names, read on the driver, with scores for these texts."""
+    merges = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
+    return PieceModel.of(merges, count_pieces(docs, merges, text_col))
 
 
 def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as SentencePiece ids, checked by decoding them again."""
-    return encode_documents(read_table(spark, tables_dir, "documents"), default_model())
+    docs = read_table(spark, tables_dir, "documents")
+    return encode_documents(docs, fitted_model(docs))

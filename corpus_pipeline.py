@@ -32,7 +32,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return pieces.encode_documents(docs, pieces.default_model())
+    return pieces.encode_documents(docs, pieces.fitted_model(docs))
 
 
 STAGES = [
