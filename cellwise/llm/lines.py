@@ -169,7 +169,14 @@ class LineIndex:
             repeated = repeated.unionByName(self.repeated.join(new.select(*key).distinct(), key, "left_anti"))
             repeated = saved(repeated, "repeated-lines")
         changes = counts.where(is_in != was_in).select(self._shard().alias("shard"), "lo", _mark().alias("mark"), is_in.alias("added"))
-        self._filters = saved(changes.groupBy("shard").cogroup(self._filters.groupBy("shard")).applyInPandas(update_shard, FILTER_SCHEMA), "line-filters")
+        filters = self._filters
+        if by < 0:
+            # With several layers it isn't known which one holds a line, so such a shard is filled anew.
+            stale = changes.where(~F.col("added")).join(filters.where("layer > 0"), "shard", "left_semi").select("shard").distinct()
+            held = repeated.select(self._shard().alias("shard"), "lo", _mark().alias("mark"), F.lit(True).alias("added"))
+            changes = changes.join(stale, "shard", "left_anti").unionByName(held.join(stale, "shard", "left_semi"))
+            filters = filters.join(stale, "shard", "left_anti")
+        self._filters = saved(changes.groupBy("shard").cogroup(filters.groupBy("shard")).applyInPandas(update_shard, FILTER_SCHEMA), "line-filters")
         self._references.append(new)
         self.repeated = repeated
 

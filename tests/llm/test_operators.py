@@ -58,6 +58,17 @@ def test_repeated_lines_go_and_come_back(docs, nothing):
     assert lines.drop_repeated_lines(nothing).count() == 0
 
 
+def test_lines_stay_repeated_when_others_leave_a_filter_of_several_layers(spark):
+    often, less = ([f"{kind} repeated line with the number {i}" for i in range(12_000)] for kind in ("still", "formerly"))
+    both = [line for pair in zip(often, less) for line in pair]
+    docs = spark.createDataFrame([(1, "\n".join(both)), (2, "\n".join(both)), (3, "\n".join(often)), (4, "\n".join(less))], "doc_id long, text string")
+    index = lines.LineIndex(spark, shards=1)
+    index.add(docs)
+    index.remove(docs.where("doc_id = 4"))
+    got = {r.doc_id: r.text.split("\n") for r in index.rewrite(docs.where("doc_id < 4")).collect()}
+    assert got[1] == got[2] == less and got[3] == often
+
+
 def test_cuckoo_layers_hold_what_was_put_in():
     layer, rng = lines.CuckooLayer(15), random.Random(1)
     held = []
