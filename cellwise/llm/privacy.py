@@ -1,8 +1,8 @@
 r"""Personal data in texts, and words that give away whose data it is.
 
 Addresses, numbers and the like are found by pattern and are the protected
-entities.  A word near an entity can reveal it even where the entity itself is
-blacked out, such as the name next to a mail address.  How much it reveals is
+entities.  A word in the same document can reveal an entity even where that is
+blacked out, such as the name of a mail address's owner.  How much it reveals is
 estimated from the whole corpus: the pointwise mutual information between word
 and entity, as a share of the information in the entity itself.  At 1 the word
 never occurs without the entity.  Words beyond a threshold are removed, those
@@ -28,8 +28,6 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = [*PATTERNS, "term"]
-NEAR = 60  # characters on either side of an entity in which words are looked at
-LEAST_CONTEXTS = 3  # different surroundings in which a word must occur with an entity
 GENERALISE, REMOVE = 0.6, 0.8  # share of an entity's information that a word gives away
 
 _LETTERS = r"\p{L}\p{N}"
@@ -54,9 +52,10 @@ def _valid(kind: Column, match: Column) -> Column:
 
 
 def find_entities(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``row, id, kind, start, end, entity, before, after`` for every entity, and one row without kind for each text.
+    """``row, id, kind, start, end, entity, text`` for every entity, and one row without kind for each text.
 
-    ``before`` and ``after`` are what stands around it.  ``row`` tells rows with equal ids apart.
+    Only the row without kind has the text, and only if something in it looks like an entity.  ``row`` tells rows with
+    equal ids apart.
     """
     text = F.coalesce(text_col, F.lit(""))
     needs = {"email": F.contains(text, F.lit("@")), "phone": F.contains(text, F.lit("+"))}
@@ -65,62 +64,53 @@ def find_entities(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         parts[f"{kind}_match"] = F.regexp_extract_all(text, F.lit(pattern), 0)
         parts[f"{kind}_gap"] = F.split(text, pattern, -1)
     parts = {name: F.when(needs.get(name.split("_")[0], F.lit(True)), part) for name, part in parts.items()}
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), *(part.alias(name) for name, part in parts.items()))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), text.alias("text"), *(part.alias(name) for name, part in parts.items()))
 
     def each(kind: str) -> Column:
         match, gap = F.col(f"{kind}_match"), F.col(f"{kind}_gap")
-        around = F.arrays_zip(match.alias("match"), F.slice(gap, F.lit(1), F.size(match)).alias("before"), F.slice(gap, F.lit(2), F.size(match)).alias("after"))
+        around = F.arrays_zip(match.alias("match"), F.slice(gap, F.lit(1), F.size(match)).alias("before"))
         return F.transform(around, lambda x, i: F.struct(
-            F.lit(kind).alias("kind"), i.alias("i"), x["match"].alias("match"), F.char_length(x["before"]).cast("long").alias("gap"),
-            F.right(x["before"], F.lit(NEAR)).alias("before"), F.left(x["after"], F.lit(NEAR)).alias("after")))
+            F.lit(kind).alias("kind"), i.alias("i"), x["match"].alias("match"), F.char_length(x["before"]).cast("long").alias("gap")))
 
-    none = F.array(F.lit(None).cast("struct<kind:string,i:int,match:string,gap:bigint,before:string,after:string>"))
-    rows = rows.select("row", "id", F.explode(F.flatten(F.array_compact(F.array(none, *map(each, PATTERNS))))).alias("m")).select("row", "id", "m.*")
+    none = F.array(F.lit(None).cast("struct<kind:string,i:int,match:string,gap:bigint>"))
+    rows = rows.select("row", "id", "text", F.flatten(F.array_compact(F.array(none, *map(each, PATTERNS)))).alias("found"))
+    rows = rows.select("row", "id", F.when(F.size("found") > 1, F.col("text")).alias("text"), F.explode("found").alias("m"))
+    rows = rows.select("row", "id", F.when(F.col("m.kind").isNull(), F.col("text")).alias("text"), "m.*")
     length = F.char_length("match")
     end = F.sum(F.col("gap") + length).over(W.partitionBy("row", "kind").orderBy("i"))
     return (rows.withColumn("end", end).where(F.col("kind").isNull() | _valid(F.col("kind"), F.col("match")))
-            .select("row", "id", "kind", (F.col("end") - length).alias("start"), "end",
-                    F.xxhash64("kind", F.lower("match")).alias("entity"), "before", "after"))
+            .select("row", "id", "kind", (F.col("end") - length).alias("start"), "end", F.xxhash64("kind", F.lower("match")).alias("entity"), "text"))
 
 
-def _nearby_words(entities: DataFrame) -> DataFrame:
-    """Every whole word near an entity with its place in the text."""
+def _placed_words(entities: DataFrame) -> DataFrame:
+    """``row, word, start, end`` for every word of the texts that hold entities."""
+    rows = entities.where(F.col("kind").isNotNull()).select("row").distinct()
+    pieces = entities.where(F.col("text").isNotNull()).join(rows, "row", "left_semi").select("row", F.posexplode(F.split("text", _EDGES, -1)).alias("i", "piece"))
+    word = F.when(F.col("piece").rlike(rf"^[{_LETTERS}]"), F.xxhash64(F.lower("piece")))
+    return (pieces.select("row", "i", word.alias("word"), F.char_length("piece").cast("long").alias("n"))
+            .withColumn("end", F.sum("n").over(W.partitionBy("row").orderBy("i"))).where(F.col("word").isNotNull())
+            .select("row", "word", (F.col("end") - F.col("n")).alias("start"), "end"))
 
-    def words(side: str, start: Column) -> Column:
-        pieces = F.col(f"{side}_pieces")
 
-        def place(piece: Column, i: Column) -> Column:
-            at = start + F.aggregate(F.slice(pieces, F.lit(1), i), F.lit(0), lambda n, p: n + F.char_length(p))
-            # A word at the far end of a full excerpt may have been cut.
-            cut = (F.char_length(side) == NEAR) & (i == (F.lit(0) if side == "before" else F.size(pieces) - 1))
-            return F.when(~cut & piece.rlike(rf"^[{_LETTERS}]"), F.struct(
-                F.xxhash64(F.lower(piece)).alias("word"), at.cast("long").alias("start"), (at + F.char_length(piece)).cast("long").alias("end")))
+def revealing_words(docs: DataFrame, entities: DataFrame, placed: DataFrame, text_col: str = "text") -> DataFrame:
+    """``row, word, share``: how much a word gives away of an entity in the same text, from ``GENERALISE`` on.
 
-        return F.array_compact(F.transform(pieces, place))
-
-    both = F.concat(words("before", F.col("start") - F.char_length("before")), words("after", F.col("end")))
-    return (entities.where(F.col("kind").isNotNull()).withColumns({f"{side}_pieces": F.split(side, _EDGES, -1) for side in ("before", "after")})
-            .select("row", "id", "entity", F.xxhash64("before", "after").alias("context"), F.explode(both).alias("w"))
-            .select("row", "id", "entity", "context", "w.word", "w.start", "w.end"))
-
-
-def revealing_words(docs: DataFrame, entities: DataFrame, text_col: str = "text") -> DataFrame:
-    """``entity, word, share``: how much of an entity's information each word near it gives away, from ``GENERALISE`` on.
-
-    Words count once a document, over all documents.  A word must stand with the entity in several different
-    surroundings, so that mere copies of one text reveal nothing.
+    Words and entities count once a document, over all documents.  As a word can't occur with an entity more often than
+    the entity itself does, a share of ``GENERALISE`` needs ``n_word <= n ** (1 - GENERALISE) * n_entity ** GENERALISE``.
+    More frequent words are left out before pairs are counted, which loses none.
     """
-    near = _nearby_words(entities)
-    pairs = (near.groupBy("entity", "word", "row").agg(F.min("context").alias("context"))
-             .groupBy("entity", "word").agg(F.count(F.lit(1)).alias("n_both"), F.count_distinct("context").alias("n_contexts"))
-             .where(F.col("n_contexts") >= LEAST_CONTEXTS))
-    own = entities.where(F.col("kind").isNotNull()).groupBy("entity", "row").count().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
-    words = F.array_distinct(F.split(F.lower(F.coalesce(text_col, F.lit(""))), rf"[^{_LETTERS}]+"))
+    own = entities.where(F.col("kind").isNotNull()).select("row", "entity").distinct()
+    own = own.join(own.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")), "entity")
+    words = F.array_distinct(F.transform(F.split(F.coalesce(text_col, F.lit("")), rf"[^{_LETTERS}]+"), F.lower))
     all_words = docs.select(F.explode(words).alias("w")).groupBy(F.xxhash64("w").alias("word")).agg(F.count(F.lit(1)).alias("n_word"))
     total = docs.agg(F.count(F.lit(1)).alias("n"))  # one row
+    bound = F.pow("n", F.lit(1 - GENERALISE)) * F.pow("n_entity", F.lit(GENERALISE)) * (1 + 1e-9)
+    pairs = saved(placed.select("row", "word").distinct().join(all_words, "word").join(own, "row").join(F.broadcast(total), F.lit(True))
+                  .where((F.col("n_word") <= bound) & (F.col("n_entity") < F.col("n"))), "word-pairs")
     share = F.log(F.col("n_both") * F.col("n") / F.col("n_word") / F.col("n_entity")) / F.log(F.col("n") / F.col("n_entity"))
-    return (pairs.join(own, "entity").join(all_words, "word").join(F.broadcast(total), F.lit(True))
-            .where(F.col("n_entity") < F.col("n")).select("entity", "word", share.alias("share")).where(F.col("share") >= GENERALISE))
+    telling = (pairs.groupBy("entity", "word", "n", "n_word", "n_entity").agg(F.count(F.lit(1)).alias("n_both"))
+               .select("entity", "word", share.alias("share")).where(F.col("share") >= GENERALISE))
+    return pairs.select("row", "entity", "word").join(telling, ["entity", "word"]).groupBy("row", "word").agg(F.max("share").alias("share"))
 
 
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -130,10 +120,15 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Null texts are empty and have no spans.
     """
     entities = saved(find_entities(docs, id_col, text_col), "entities")
-    words = _nearby_words(entities).join(revealing_words(docs, entities, text_col), ["entity", "word"]).groupBy("row", "id", "start", "end").agg(F.max("share").alias("share"))
+    placed = saved(_placed_words(entities), "placed-words")
+    words = placed.join(revealing_words(docs, entities, placed, text_col), ["row", "word"])
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int")
+    ids = entities.where(F.col("kind").isNull()).select("row", "id")
     both = (entities.select("row", "id", "kind", "start", "end", F.lit(True).alias("removed"))
-            .unionByName(words.select("row", "id", F.lit("term").alias("kind"), "start", "end", (F.col("share") >= REMOVE).alias("removed"))))
+            .unionByName(words.join(ids, "row").select("row", "id", F.lit("term").alias("kind"), "start", "end", (F.col("share") >= REMOVE).alias("removed"))))
+    # Words inside an entity go with it.
+    covered = F.max(F.when(F.col("kind") != "term", F.col("end"))).over(W.partitionBy("row").orderBy("start"))
+    both = both.withColumn("covered", covered).where(F.col("kind").isNull() | (F.col("kind") != "term") | F.col("covered").isNull() | (F.col("start") >= F.col("covered")))
     span = F.when(F.col("kind").isNotNull(), F.struct(rank.alias("rank"), "start", "end", "kind", "removed"))
     return both.groupBy("row", "id").agg(F.array_sort(F.collect_list(span)).alias("spans")).select(F.col("id").alias(id_col), "spans")
 

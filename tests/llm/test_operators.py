@@ -173,7 +173,14 @@ def test_chat_turns_come_back(spark):
 
 
 def test_personal_data_and_words_that_reveal_it(spark, docs, nothing):
-    got = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in privacy.personal_data(docs).collect()}
+    spans = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in privacy.personal_data(docs).collect()}
+    got = {i: [s for s in own if s[0] != "term"] for i, own in spans.items()}
+    # Each entity here stands in one document only, so a word of n documents gives away 1 - log(n) / log(all) of it.
+    held = [set(re.findall(r"[^\W_]+", (text or "").lower())) for _, text in DOCS]
+    for i, text in DOCS:
+        rare = [m.span() for m in re.finditer(r"[^\W_]+", text or "") if sum(m[0].lower() in h for h in held) <= len(DOCS) ** 0.4]
+        free = [(a, b) for a, b in rare if not any(start <= a < end for _, start, end in got[i])]
+        assert [s[1:] for s in spans[i] if s[0] == "term"] == (free if got[i] else [])
     assert [(kind, TEXTS[9][a:b]) for kind, a, b in got[9]] == [("email", "a.b@mail.example.com"), ("ip", "10.0.0.1"), ("phone", "+49 (30) 1234567")]
     assert got[10] == [("card", 5, 24)] and got[13] == [] and len(got) == len(DOCS)
     # A name that only ever stands next to one address, in different sentences.
@@ -181,6 +188,11 @@ def test_personal_data_and_words_that_reveal_it(spark, docs, nothing):
     corpus = spark.createDataFrame(about + [(i, "someone asked about other matters at length") for i in range(10, 60)], "doc_id long, text string")
     clean = {r.doc_id: r.text for r in privacy.sanitise(corpus).collect()}
     assert "Quillfeather" not in clean[0] and "[email]" in clean[0] and "asked" in clean[0] and clean[10] == "someone asked about other matters at length"
+    # Far from the address, more than once, and in two documents only.
+    far = f"Quillfeather {'asked about other matters ' * 20} q@mail.example.com {'at length someone ' * 20} quillfeather"
+    corpus = spark.createDataFrame([(1, far), (2, far + " matters")] + [(i, "someone asked about other matters at length") for i in range(10, 60)], "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in privacy.sanitise(corpus).collect()}
+    assert all("quillfeather" not in clean[i].lower() and clean[i].count("asked about other matters") == 20 for i in (1, 2))
     assert privacy.personal_data(nothing).count() == 0
 
 
