@@ -22,6 +22,10 @@ at most ``(box height / cell height) x (box width / cell width)`` rows per
 source, however many events fall there; heavy cells and placeholder geocodes
 were already collapsed by the cell aggregation.  The join is on the bucket pair;
 adaptive execution broadcasts a side that it measures as small.
+
+Sums over a dense map take another way: :mod:`cellwise.operators.bands` adds up
+whole bands of the box and compares only the cells at its rim.  It needs more
+steps, so it is taken where the sources come from much data.
 """
 
 from __future__ import annotations
@@ -32,6 +36,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellwise.config import Reach
+from cellwise.operators import bands
+
+# Estimated size of the tables behind the sources from which their cells are taken to be dense.
+DENSE_BYTES = 256 << 20
 
 A_KEY, A_LAT, A_LON = "_a_key", "_a_lat", "_a_lon"
 S_LAT, S_LON = "_s_lat", "_s_lon"
@@ -100,15 +108,26 @@ def box_join(anchors: DataFrame, sources: DataFrame, reach: Reach, *, how: str =
     return joined.drop(_LO_LAT, _HI_LAT, _LO_LON, _HI_LON, _BY, _BX, "_s_by", "_s_bx")
 
 
+def use_bands(sources: DataFrame, totals: Mapping[str, Column], dense: bool | None = None) -> bool:
+    """Whether to add up bands of the map; ``dense`` says whether the sources fill it, None estimates it."""
+    if dense is None:
+        dense = int(str(sources._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) >= DENSE_BYTES
+    return dense and bands.exact(sources, totals)
+
+
 def neighbourhood_sums(anchors: DataFrame, sources: DataFrame, reach: Reach, totals: Mapping[str, Column], *,
                        anchor_key: str = "GEO_INDEX", lat: str = "GEO_LAT", lon: str = "GEO_LON",
-                       by: Sequence[str] = ()) -> DataFrame:
+                       by: Sequence[str] = (), dense: bool | None = None) -> DataFrame:
     """One row per anchor key with ``totals``: sums over the sources inside its box, 0 when none.
 
     ``totals`` maps an output name to an expression over source columns, for
     instance ``{"CRIMES": F.when(F.col("source") == "crimes", F.col("events"))}``.
     The sum of each is coalesced to 0 so an anchor with no neighbour keeps its row.
+    ``dense`` chooses the way (see :func:`use_bands`), never the result.
     """
+    if use_bands(sources, totals, dense):
+        sums = bands.banded_sums(anchors, sources, reach, totals, anchor_key=anchor_key, lat=lat, lon=lon, by=by)
+        return attach(anchors.select(*by, anchor_key), sums, totals, anchor_key, by)
     pairs = box_join(anchors, sources, reach, how="left", anchor_key=anchor_key, lat=lat, lon=lon, by=by)
     sums = pairs.groupBy(*by, A_KEY).agg(*[F.sum(expr).alias(name) for name, expr in totals.items()])
     return sums.select(*by, F.col(A_KEY).alias(anchor_key),
@@ -116,13 +135,15 @@ def neighbourhood_sums(anchors: DataFrame, sources: DataFrame, reach: Reach, tot
 
 
 def anchors_with_sums(anchors: DataFrame, sources: DataFrame, reach: Reach, totals: Mapping[str, Column], *,
-                      anchor_key: str = "GEO_INDEX", lat: str = "GEO_LAT", lon: str = "GEO_LON") -> DataFrame:
+                      anchor_key: str = "GEO_INDEX", lat: str = "GEO_LAT", lon: str = "GEO_LON", dense: bool | None = None) -> DataFrame:
     """Every anchor row, all its columns, followed by ``totals`` (0 when nothing counts).
 
-    The anchor columns ride through the join and the per-anchor aggregation,
-    so the anchor table is computed once and no join back is needed.  Anchors
-    must be unique on ``anchor_key``.
+    In the pair join the anchor columns ride through the join and the per-anchor
+    aggregation, so the anchor table is computed once and no join back is needed.
+    Anchors must be unique on ``anchor_key``.
     """
+    if use_bands(sources, totals, dense):
+        return attach(anchors, bands.banded_sums(anchors, sources, reach, totals, anchor_key=anchor_key, lat=lat, lon=lon), totals, anchor_key)
     carry = [c for c in anchors.columns if c not in (anchor_key, lat, lon)]
     pairs = box_join(anchors, sources, reach, how="left", anchor_key=anchor_key, lat=lat, lon=lon, carry=carry)
     first = {c: F.first(f"_a_{c}").alias(c) for c in carry}

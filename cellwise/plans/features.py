@@ -14,12 +14,14 @@ columns along.  No nested-loop join, no join back, no Python.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellwise.config import COUNT_COLUMN, FEES, PARCELS, Profile, Reach
 from cellwise.operators.cells import aggregate_cells
-from cellwise.operators.neighbourhood import anchors_with_sums, attach, box_join, neighbourhood_sums
+from cellwise.operators.neighbourhood import anchors_with_sums, attach, box_join, neighbourhood_sums, use_bands
 from cellwise.plans.cleaning import clean
 from cellwise.sources.raw import RawTables
 
@@ -179,18 +181,24 @@ def tile_sweep(raw: RawTables, profile: Profile, tiles) -> DataFrame:
 
 
 def nested_reach_counts(cells: dict[str, DataFrame], reaches: dict[int, Reach], profile: Profile,
-                        names=SOURCE_NAMES) -> DataFrame:
-    """``factor, GEO_INDEX`` and one total per source for several nested boxes, from one join.
+                        names=SOURCE_NAMES, dense: bool | None = None) -> DataFrame:
+    """``factor, GEO_INDEX`` and one total per source for several nested boxes.
 
-    The pairs of the largest box are produced once; each smaller box is a
+    On a dense map every box is summed on its own, from bands.  Else the pairs
+    of the largest box are produced once; each smaller box is a
     conditional sum over them, testing the same strict bounds a join with that
     box alone would test.  Every box must lie inside the largest one.
     """
+    sources, totals = tagged_sources(cells, names), {COUNT_COLUMN[n]: F.when(F.col("source") == n, F.col("events")) for n in names}
+    if use_bands(sources, totals, dense):
+        parts = [neighbourhood_sums(cells["permits"], sources, r, totals, dense=True).select(F.lit(int(f)).alias("factor"), "GEO_INDEX", *totals)
+                 for f, r in reaches.items()]
+        return reduce(DataFrame.unionByName, parts)
     big = max(reaches.values(), key=lambda r: (r.north, r.south, r.west, r.east))
     for r in reaches.values():
         if not (r.north <= big.north and r.south <= big.south and r.west <= big.west and r.east <= big.east):
             raise ValueError("the boxes must be nested")
-    pairs = box_join(cells["permits"], tagged_sources(cells, names), big, how="left")
+    pairs = box_join(cells["permits"], sources, big, how="left")
     alat, alon, slat, slon = F.col("_a_lat"), F.col("_a_lon"), F.col("_s_lat"), F.col("_s_lon")
     sums = []
     for f, r in reaches.items():

@@ -1,12 +1,15 @@
 """The bucketed box join against a brute-force check, and the shape of its plan."""
 
 import random
+import re
 
+import pytest
 from hypothesis import HealthCheck, given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from cellwise import jobs
 from cellwise.config import NOTEBOOK, GridSpec, Reach
+from cellwise.operators import bands, neighbourhood
 from cellwise.operators.neighbourhood import box_join, neighbourhood_sums
 
 from conftest import data
@@ -39,22 +42,23 @@ def test_sums_equal_brute_force_and_survive_repartitioning(spark):
     adf = spark.createDataFrame(anchors, "GEO_INDEX long, GEO_LAT double, GEO_LON double")
     sdf = spark.createDataFrame(sources, "GEO_LAT double, GEO_LON double, w long")
     want = _brute(anchors, sources, r)
-    for parts in (1, 7):
-        got = neighbourhood_sums(adf.repartition(parts), sdf.repartition(parts), r, {"W": F.col("w")}).collect()
+    for parts, dense in ((1, False), (7, False), (7, True)):
+        got = neighbourhood_sums(adf.repartition(parts), sdf.repartition(parts), r, {"W": F.col("w")}, dense=dense).collect()
         assert {row.GEO_INDEX: row.W for row in got} == want
     assert want[0] % 1000000 // 100000 == 0 and want[0] % 100000 // 10000 == 1 and want[0] % 10000 // 1000 == 1
     sym = Reach.around(GridSpec(tile=30), 25, symmetric=True)
     assert _brute(anchors, sources, sym)[0] % 1000000 // 100000 == 1
 
 
-def test_anchor_without_neighbours_keeps_a_zero_row(spark):
+@pytest.mark.parametrize("dense", [False, True])
+def test_anchor_without_neighbours_keeps_a_zero_row(spark, dense):
     r = Reach.around(GridSpec(tile=30), 25)
     adf = spark.createDataFrame([(1, 42.3, -83.0), (2, 42.45, -82.95)], "GEO_INDEX long, GEO_LAT double, GEO_LON double")
     sdf = spark.createDataFrame([(42.3001, -83.0001, 5)], "GEO_LAT double, GEO_LON double, w long")
-    got = {r.GEO_INDEX: r.W for r in neighbourhood_sums(adf, sdf, r, {"W": F.col("w")}).collect()}
+    got = {r.GEO_INDEX: r.W for r in neighbourhood_sums(adf, sdf, r, {"W": F.col("w")}, dense=dense).collect()}
     assert got == {1: 5, 2: 0}
     empty = sdf.limit(0)
-    assert {r.GEO_INDEX: r.W for r in neighbourhood_sums(adf, empty, r, {"W": F.col("w")}).collect()} == {1: 0, 2: 0}
+    assert {r.GEO_INDEX: r.W for r in neighbourhood_sums(adf, empty, r, {"W": F.col("w")}, dense=dense).collect()} == {1: 0, 2: 0}
 
 
 def test_pairs_have_no_duplicates(spark):
@@ -133,8 +137,55 @@ def test_any_box_equals_brute_force(spark, north, south, west, east, seed):
     sources += [(a[1] + north, a[2], 7), (a[1] - south, a[2], 7), (a[1], a[2] - west, 7), (a[1], a[2] + east, 7)]
     adf = spark.createDataFrame(anchors, "GEO_INDEX long, GEO_LAT double, GEO_LON double")
     sdf = spark.createDataFrame(sources, "GEO_LAT double, GEO_LON double, w long")
-    got = {row.GEO_INDEX: row.W for row in neighbourhood_sums(adf, sdf, r, {"W": F.col("w")}).collect()}
-    assert got == _brute(anchors, sources, r)
+    for dense in (False, True):
+        got = {row.GEO_INDEX: row.W for row in neighbourhood_sums(adf, sdf, r, {"W": F.col("w")}, dense=dense).collect()}
+        assert got == _brute(anchors, sources, r)
+
+
+def _dense_grid(spark, side: int):
+    """A source with a known weight in every cell of a square of the map, at any place in its cell."""
+    g = GridSpec(tile=30)
+    return spark.range(side * side).select(
+        (F.lit(42.3) + (F.floor(F.col("id") / side) + F.pmod(F.xxhash64("id"), F.lit(997)) / 997) * g.dlat).alias("GEO_LAT"),
+        (F.lit(-83.1) + (F.col("id") % side + F.pmod(F.xxhash64("id"), F.lit(991)) / 991) * g.dlon).alias("GEO_LON"),
+        F.when(F.col("id") % 7 > 0, F.pmod("id", F.lit(5))).alias("n"), (F.col("id") / 100).cast("decimal(18,2)").alias("fee"))
+
+
+def test_bands_of_a_dense_map_equal_the_pair_join(spark):
+    cells = _dense_grid(spark, 70)
+    anchors = cells.where("n = 3").withColumn("GEO_INDEX", F.monotonically_increasing_id())
+    totals = {"n": F.col("n"), "fee": F.col("fee")}
+    for r in (Reach.around(GridSpec(tile=30), 12), Reach(north=0.004, south=0.0001, west=0.0002, east=0.009)):
+        dense, plain = (neighbourhood_sums(anchors, cells, r, totals, dense=d) for d in (True, False))
+        assert dense.exceptAll(plain).count() == plain.exceptAll(dense).count() == 0 and dense.agg(F.max("n")).first()[0] > 20
+
+
+def test_bands_join_far_fewer_rows(spark):
+    cells = _dense_grid(spark, 100)
+    anchor = spark.createDataFrame([(1, 42.3 + 50 * GridSpec(30).dlat, -83.1 + 50 * GridSpec(30).dlon)], "GEO_INDEX long, GEO_LAT double, GEO_LON double")
+    r = Reach.around(GridSpec(tile=30), 25)
+    places = bands.place_anchors(anchor, r)
+    lattice = bands.lattice(cells, r, {"n": F.col("n")})
+    joined = bands.inner_sums(places, bands.running_totals(lattice, [], ["n"]), [], ["n"]).count() + bands.rim_sums(places, lattice, [], ["n"]).count()
+    assert box_join(anchor, cells, r).count() > 1900 and joined < 250
+
+
+def test_sums_that_cannot_be_undone_take_the_pair_join(spark):
+    cells = _dense_grid(spark, 5)
+    assert bands.exact(cells, {"n": F.col("n"), "fee": F.col("fee")}) and not bands.exact(cells, {"x": F.col("GEO_LAT")})
+
+
+def test_feature_and_sweep_tables_are_the_same_from_bands(spark, monkeypatch):
+    folder = data("sf0.01")
+    plain = [f(spark, folder) for f in (jobs.feature_table, jobs.reach_factor_sweep, jobs.neighbourhood_fee_totals, jobs.yearly_feature_tables)]
+    monkeypatch.setattr(neighbourhood, "DENSE_BYTES", 0)
+    for f, want in zip((jobs.feature_table, jobs.reach_factor_sweep, jobs.neighbourhood_fee_totals, jobs.yearly_feature_tables), plain):
+        got = f(spark, folder)
+        assert got.schema.simpleString() == want.schema.simpleString() and "SortAggregate" not in _plan(got)
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    # The permits, by far the smallest table, are read once for the boxes and once for their own columns.
+    scans = re.findall(r"FileScan parquet \[([^\]]*)", _final_plan(jobs.feature_table(spark, data("sf0.001"))))
+    assert len(scans) == 5 and sum("PERMIT_APPLIED" in s for s in scans) == 2
 
 
 def _final_plan(df) -> str:
@@ -148,6 +199,5 @@ def test_flagship_scans_each_raw_table_once(spark):
 
 
 def test_reach_sweep_runs_one_join(spark):
-    import re
     plan = _final_plan(jobs.reach_factor_sweep(spark, data("sf0.001")))
     assert len(re.findall(r"(BroadcastHashJoin|SortMergeJoin|ShuffledHashJoin)", plan)) == 1
