@@ -67,6 +67,21 @@ def _stretch(line: Column) -> Column:
     return F.floor(line / LINES)
 
 
+def running_total(held: str, name: str, kind: T.DataType) -> Column:
+    """From an array of structs with ``place`` (from 0, rising) and ``name``: the sum before each place, up to the last one."""
+
+    def extend(done: Column, at: Column) -> Column:
+        last = F.element_at(done, -1)
+        return F.concat(done, F.array_repeat(last, at["place"] + 1 - F.size(done)), F.array((last + F.coalesce(at[name], F.lit(0))).cast(kind)))
+
+    return F.aggregate(held, F.array(F.lit(0).cast(kind)), extend)
+
+
+def total_before(running: str, place: Column) -> Column:
+    """The sum before ``place``, which may lie outside the array of :func:`running_total`."""
+    return F.get(running, F.least(F.greatest(place, F.lit(0)), F.size(running) - 1).cast("int"))
+
+
 def running_totals(cells: DataFrame, by: Sequence[str], names: Sequence[str]) -> DataFrame:
     """``level, line, stretch`` and for each total an array: its sum over the columns before each place of the stretch."""
     levels = F.array(F.struct(F.lit(0).alias("level"), F.col("row").alias("line")),
@@ -76,17 +91,7 @@ def running_totals(cells: DataFrame, by: Sequence[str], names: Sequence[str]) ->
     sums = rows.repartition(*key).groupBy(*key, "place").agg(*[F.sum(n).alias(n) for n in names])
     lists = sums.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("place", *names))).alias("held"))
 
-    def running(name: str) -> Column:
-        start = F.array(F.lit(0).cast(sums.schema[name].dataType))
-
-        def extend(done: Column, at: Column) -> Column:
-            last = F.element_at(done, -1)
-            total = (last + F.coalesce(at[name], F.lit(0))).cast(sums.schema[name].dataType)
-            return F.concat(done, F.array_repeat(last, at["place"] + 1 - F.size(done)), F.array(total))
-
-        return F.aggregate("held", start, extend)
-
-    return lists.select(*key, *[running(n).alias(n) for n in names])
+    return lists.select(*key, *[running_total("held", n, sums.schema[n].dataType).alias(n) for n in names])
 
 
 def inner_sums(places: DataFrame, bands: DataFrame, by: Sequence[str], names: Sequence[str]) -> DataFrame:
@@ -100,11 +105,8 @@ def inner_sums(places: DataFrame, bands: DataFrame, by: Sequence[str], names: Se
     asked = places.select("*", F.explode(_between(_stretch(begin), _stretch(end - 1))).alias("stretch")).select("*", F.inline(lines))
     found = asked.join(bands, [*by, "level", "line", "stretch"])
 
-    def before(name: str, column: Column) -> Column:
-        place = F.greatest(column - F.col("stretch") * LINES, F.lit(0))
-        return F.get(name, F.least(place, F.size(name) - 1).cast("int"))
-
-    return found.select(*by, "key", *[(before(n, end) - before(n, begin)).alias(n) for n in names])
+    first_place, end_place = (column - F.col("stretch") * LINES for column in (begin, end))
+    return found.select(*by, "key", *[(total_before(n, end_place) - total_before(n, first_place)).alias(n) for n in names])
 
 
 def rim_sums(places: DataFrame, cells: DataFrame, by: Sequence[str], names: Sequence[str]) -> DataFrame:
