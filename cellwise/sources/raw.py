@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwise.config import SOURCES, SourceSpec
+from cellwise.sources.records import read_delimited_records
 
 # Text tokens that delimited exports use for a missing value.
 NULL_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN",
@@ -24,14 +25,17 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ",", null_tokens=N
                    multiline: bool = True) -> DataFrame:
     """A delimited file with a header, every column as nullable text.
 
-    Quoted fields may span lines and contain doubled quotes.  Values equal to
+    Quoted fields may span lines and contain doubled quotes; an uncompressed
+    file is still read by many tasks.  ``multiline=False`` saves a pass over files
+    without line breaks in fields.  Values equal to
     one of ``null_tokens`` become null, as a spreadsheet-style reader would
     treat them; pass ``null_tokens=()`` to keep the text as written.
     """
-    df = (spark.read.option("header", True).option("sep", sep).option("multiLine", multiline)
-          .option("quote", '"').option("escape", '"').option("inferSchema", False)
-          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-          .csv(path))
+    if multiline:
+        df = read_delimited_records(spark, path, sep)
+    else:
+        df = (spark.read.option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     if not null_tokens:
         return df
     tokens = list(null_tokens)

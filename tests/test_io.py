@@ -1,10 +1,15 @@
 """Compressed and plain text copies of the raw tables read back to the same rows."""
 
+import csv
+import random
+
+import pytest
 from pyspark.sql import types as T
 
 from cellwise import jobs
 from cellwise.config import SOURCES
 from cellwise.sources import tables
+from cellwise.sources.raw import read_delimited
 
 from conftest import data
 
@@ -69,7 +74,6 @@ def test_feature_export_equals_feature_table(spark, out_dir):
 def test_delimited_exports_bind_by_name_and_map_missing_tokens(spark, out_dir):
     from cellwise.config import NOTEBOOK
     from cellwise.plans import cleaning
-    from cellwise.sources.raw import read_delimited
     # A made-up tab-separated permit export: an extra leading column, a quoted multi-line address,
     # a doubled quote inside a description and an N/A parcel size.
     text = ('EXTRA\tPERMIT_NO\tPERMIT_APPLIED\tPARCEL_SIZE\tPARCEL_GROUND_AREA\tPERMIT_DESCRIPTION\tsite_location\n'
@@ -98,3 +102,26 @@ def test_feature_table_from_delimited_exports(spark, out_dir):
     from_text = jobs.feature_table(spark, out_dir, fmt="delimited")
     from_parquet = jobs.feature_table(spark, folder)
     assert from_text.exceptAll(from_parquet).count() == 0 and from_parquet.exceptAll(from_text).count() == 0
+
+
+@pytest.mark.parametrize("split", ["64b", "1k", "128m"])
+def test_one_file_with_line_breaks_in_fields_is_read_by_many_tasks(spark, out_dir, split):
+    # Text made up for the test: fields over one and many lines, doubled quotes at line ends, empty lines and fields, carriage returns.
+    rng = random.Random(4)
+    pieces = ["", "plain", "a\nb", '"', '\n"\n', '"\n\n', "x,y", "long line " * 9, "\n".join("deep" for _ in range(60)), "é\r\nü", " "]
+    rows = [(str(i), rng.choice(pieces), rng.choice(pieces) + rng.choice(pieces)) for i in range(120)]
+    for name, end in (("a", "\n"), ("b", "\r\n")):
+        with open(f"{out_dir}/{name}.csv", "w", encoding="utf-8", newline="") as file:
+            csv.writer(file, lineterminator=end, quoting=csv.QUOTE_ALL).writerows([("id", "first, one", "second"), *rows])
+            file.write(end)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        df = read_delimited(spark, out_dir, null_tokens=())
+        assert df.columns == ["id", "first, one", "second"]
+        got = sorted(tuple(v or "" for v in r) for r in df.collect())
+        tasks = spark.read.text(out_dir).rdd.getNumPartitions()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert got == sorted(rows + rows) and (split == "128m" or tasks > 8)
