@@ -587,7 +587,7 @@ def decompress_tables(spark: SparkSession, tables_dir: str, out_dir: str | None
 # ---------------------------------------------------------------- streaming
 
 # Bumped whenever a stateful job's plan changes, so a new plan never resumes an old checkpoint.
-STATE_VERSION = 3
+STATE_VERSION = 4
 
 
 def _stream_root(spark: SparkSession, tables_dir: str, name: str, out_dir: str | None) -> str:

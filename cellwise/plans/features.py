@@ -101,9 +101,7 @@ def yearly_feature_table(raw: RawTables, profile: Profile, years=range(2013, 201
         rows = clean(name, raw.get(name), profile.with_(keep_raw_columns=False))
         rows = rows.withColumn("year", F.year("DATE")).where(F.col("year").isin(wanted))
         sums = {"permits": PARCELS, "violations": FEES}.get(name, ())
-        return rows.groupBy("year", "GEO_INDEX").agg(
-            F.count(F.lit(1)).alias(COUNT_COLUMN[name]), F.avg("GEO_LAT").alias("GEO_LAT"),
-            F.avg("GEO_LON").alias("GEO_LON"), *[F.sum(s).alias(s) for s in sums])
+        return aggregate_cells(rows, COUNT_COLUMN[name], sums, by=["year"])
 
     cells = {name: yearly_cells(name) for name in ("permits", *SOURCE_NAMES)}
     parts = [cells[n].select("year", F.lit(n).alias("source"), F.col("GEO_INDEX").alias("cell"), "GEO_LAT",
@@ -149,9 +147,7 @@ def multi_tile_cell_tables(raw: RawTables, profile: Profile, tiles) -> dict[str,
             y = ((lat - g.dlat) / g.dlat).cast("long")
         rows = rows.withColumns({"tile": g.tile, "GEO_INDEX": x + y * g.stride})
         sums = PARCELS if name == "permits" else ()
-        out[name] = rows.groupBy("tile", "GEO_INDEX").agg(
-            F.count(F.lit(1)).alias(COUNT_COLUMN[name]), F.avg("GEO_LAT").alias("GEO_LAT"),
-            F.avg("GEO_LON").alias("GEO_LON"), *[F.sum(s).alias(s) for s in sums])
+        out[name] = aggregate_cells(rows, COUNT_COLUMN[name], sums, by=["tile"])
     return out
 
 

@@ -17,7 +17,7 @@ from cellwise.config import COUNT_COLUMN, FEES, SOURCES, Profile
 from cellwise.functions.dates import parse_us_12h
 from cellwise.functions.values import extract_coordinates, money_error, norm_label, strip_blanks, parse_money
 from cellwise.operators.bands import running_total, total_before
-from cellwise.operators.cells import aggregate_cells
+from cellwise.operators.cells import aggregate_cells, coordinate_parts, mean_of_parts
 from cellwise.operators.clusters import connected_components
 from cellwise.operators.dedup import duplicate_groups, latest_per_key
 from cellwise.operators.neighbourhood import box_join
@@ -310,12 +310,12 @@ def crimes_by_category(raw_crimes: DataFrame, permit_cells: DataFrame, profile:
     positions; a cell's mean position follows from its few category rows.
     """
     rows = cleaning.kept_rows("crimes", raw_crimes, profile, extra=("CATEGORY",))
+    parts = {f"{c}_{i}": part for c in ("GEO_LAT", "GEO_LON") for i, part in enumerate(coordinate_parts(F.col(c)))}
     counts = rows.groupBy(F.col("GEO_INDEX").alias("cell"), norm_label(F.col("CATEGORY")).alias("CATEGORY")).agg(
-        F.count(F.lit(1)).alias("CRIMES"), F.sum("GEO_LAT").alias("_lat"), F.sum("GEO_LON").alias("_lon"))
-    cell = Window.partitionBy("cell")
-    sources = counts.select("cell", "CATEGORY", "CRIMES",
-                            (F.sum("_lat").over(cell) / F.sum("CRIMES").over(cell)).alias("GEO_LAT"),
-                            (F.sum("_lon").over(cell) / F.sum("CRIMES").over(cell)).alias("GEO_LON"))
+        F.count(F.lit(1)).alias("CRIMES"), *[F.sum(part).alias(n) for n, part in parts.items()])
+    in_cell = {n: F.sum(n).over(Window.partitionBy("cell")) for n in ("CRIMES", *parts)}
+    sources = counts.select("cell", "CATEGORY", "CRIMES", *[
+        mean_of_parts(in_cell[f"{c}_0"], in_cell[f"{c}_1"], in_cell["CRIMES"]).alias(c) for c in ("GEO_LAT", "GEO_LON")])
     pairs = box_join(permit_cells, sources, profile.reach)
     return pairs.groupBy(F.col("_a_key").alias("GEO_INDEX"), "CATEGORY").agg(F.sum("CRIMES").alias("CRIMES"))
 

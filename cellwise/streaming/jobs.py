@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwise.config import COUNT_COLUMN, NOTEBOOK, PARCELS, SOURCES, Profile, SourceSpec
+from cellwise.operators.cells import aggregate_cells
 from cellwise.plans import cleaning, features, reports
 from cellwise.streaming.sink import BatchTable
 
@@ -86,8 +87,7 @@ def crime_cells(spark: SparkSession, landing_dir: str, root: str, profile: Profi
     """
     raw = stream_source(spark, landing_dir, SOURCES["crimes"])
     rows = cleaning.clean_crimes(raw, profile)
-    cells = rows.groupBy("GEO_INDEX").agg(F.count(F.lit(1)).alias("CRIMES"), F.avg("GEO_LAT").alias("GEO_LAT"),
-                                          F.avg("GEO_LON").alias("GEO_LON"))
+    cells = aggregate_cells(rows, "CRIMES")
     table = BatchTable(spark, root, "crime_cells")
     _start(cells, _snapshot_sink(spark, table, ["GEO_INDEX"]), f"{root}/_checkpoints/crime_cells")
     return _result(spark, table)
@@ -201,9 +201,7 @@ def feature_refresh(spark: SparkSession, landing_dir: str, root: str, profile: P
     rows = streams[0]
     for s in streams[1:]:
         rows = rows.unionByName(s)
-    cells = rows.groupBy("source", "GEO_INDEX").agg(
-        F.count(F.lit(1)).alias("events"), F.avg("GEO_LAT").alias("GEO_LAT"), F.avg("GEO_LON").alias("GEO_LON"),
-        *[F.sum(s).alias(s) for s in PARCELS])
+    cells = aggregate_cells(rows, "events", PARCELS, by=["source"])
     cell_state = BatchTable(spark, root, "feature_cells")
     table = BatchTable(spark, root, "feature_table")
 
