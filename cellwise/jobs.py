@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,8 @@ from cellwise.operators.split import split_flags
 from cellwise.plans import cleaning, features, model, outlook, reports
 from cellwise.session import shared_dir
 from cellwise.sources import tables
-from cellwise.sources.raw import read_raw_tables, read_source
+from cellwise.sources.raw import read_raw_tables, read_source, source_path
+from cellwise.sources.runs import Run
 
 
 def _root(spark: SparkSession, out_dir: str | None) -> str:
@@ -462,6 +464,14 @@ def forest_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame
     return model.feature_importance(feature_table(spark, tables_dir), NOTEBOOK)
 
 
+def forest_spatial_holdout(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The forest tried on parts of the city that it hasn't seen, beside the random split; the errors of both are saved."""
+    scored = model.spatial_holdout(feature_table(spark, tables_dir), NOTEBOOK)
+    scored = spark.read.parquet(tables.write_table(scored, _root(spark, out_dir), "spatial_holdout/rows"))
+    _save_metrics(spark, model.metrics_by_split(scored), out_dir, "spatial_holdout/metrics")
+    return scored
+
+
 def predicted_vs_actual(spark: SparkSession, tables_dir: str, width: float = 10.0) -> DataFrame:
     """Held-out rows counted per bin of true and predicted nearby crimes."""
     return model.binned_predictions(forest_predictions(spark, tables_dir), width)
@@ -511,36 +521,44 @@ def _save_metrics(spark, metrics: DataFrame, out_dir: str | None, name: str) ->
     return spark.read.parquet(tables.write_table(metrics, _root(spark, out_dir), name))
 
 
-def _script_feature_export(spark, tables_dir: str, out_dir: str | None, fmt: str) -> DataFrame:
+def _run(spark, tables_dir: str, out_dir: str | None, fmt: str, profile: Profile) -> Run:
+    paths = [source_path(tables_dir, spec, fmt) for spec in SOURCES.values()]
+    return Run(spark, _root(spark, out_dir), f"end_to_end/{profile.name}", paths, (fmt, profile))
+
+
+def _saved_features(spark, tables_dir: str, fmt: str, run: Run) -> DataFrame:
+    return run.table("feature_table", lambda: feature_table(spark, tables_dir, fmt=fmt).select(*features.FEATURE_COLUMNS))
+
+
+def _saved_features_script(spark, tables_dir: str, fmt: str, run: Run) -> DataFrame:
     """Clean and save the four tables, reload them, and save and reload the batch script's feature table."""
-    cleaned = {
-        "permits": clean_permits_script(spark, tables_dir, out_dir, fmt),
-        "crimes": clean_crimes_script(spark, tables_dir, out_dir, fmt),
-        "violations": clean_violations_script(spark, tables_dir, out_dir, fmt),
-        "issues": clean_issues_script(spark, tables_dir, out_dir, fmt),
-    }
-    ft = features.features_from_clean(cleaned, SCRIPT).select(*features.FEATURE_COLUMNS)
-    return _save_and_reload_csv(spark, ft, _root(spark, out_dir), "script/feature_table")
+    cleaned = {name: run.table(f"{spec.table}_clean", partial(_clean, spark, tables_dir, name, SCRIPT, fmt), text=True) for name, spec in SOURCES.items()}
+    return run.table("feature_table", lambda: features.features_from_clean(cleaned, SCRIPT).select(*features.FEATURE_COLUMNS), text=True)
 
 
 def end_to_end(spark: SparkSession, tables_dir: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """Raw tables to a saved feature table and saved forest metrics, notebook profile."""
-    saved = feature_export(spark, tables_dir, out_dir, fmt)
-    return _save_metrics(spark, model.evaluate(saved, NOTEBOOK), out_dir, "metrics")
+    """Raw tables to a saved feature table and saved forest metrics, notebook profile.
+
+    A rerun after a stop goes on from the last complete table; see :mod:`cellwise.sources.runs`.
+    """
+    run = _run(spark, tables_dir, out_dir, fmt, NOTEBOOK)
+    saved = _saved_features(spark, tables_dir, fmt, run)
+    return run.table("metrics", lambda: model.evaluate(saved, NOTEBOOK))
 
 
 def end_to_end_script(spark: SparkSession, tables_dir: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """The batch script: clean and save, reload, build and save features, reload, fit and evaluate."""
-    saved = _script_feature_export(spark, tables_dir, out_dir, fmt)
-    return _save_metrics(spark, model.evaluate(saved, SCRIPT), out_dir, "script/metrics")
+    """The batch script: clean and save, reload, build and save features, reload, fit and evaluate; resumes like :func:`end_to_end`."""
+    run = _run(spark, tables_dir, out_dir, fmt, SCRIPT)
+    saved = _saved_features_script(spark, tables_dir, fmt, run)
+    return run.table("metrics", lambda: model.evaluate(saved, SCRIPT))
 
 
 def end_to_end_profiles(spark: SparkSession, tables_dir: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Both profiles from raw tables to saved forest metrics; returns the saved feature tables, tagged by profile."""
-    notebook = feature_export(spark, tables_dir, out_dir, fmt)
-    script = _script_feature_export(spark, tables_dir, out_dir, fmt)
-    _save_metrics(spark, model.evaluate(notebook, NOTEBOOK), out_dir, "metrics")
-    _save_metrics(spark, model.evaluate(script, SCRIPT), out_dir, "script/metrics")
+    end_to_end(spark, tables_dir, out_dir, fmt)
+    end_to_end_script(spark, tables_dir, out_dir, fmt)
+    notebook = _saved_features(spark, tables_dir, fmt, _run(spark, tables_dir, out_dir, fmt, NOTEBOOK))
+    script = _saved_features_script(spark, tables_dir, fmt, _run(spark, tables_dir, out_dir, fmt, SCRIPT))
     return notebook.select(F.lit(NOTEBOOK.name).alias("profile"), "*").unionByName(script.select(F.lit(SCRIPT.name).alias("profile"), "*"))
 
 

@@ -47,22 +47,24 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ",", null_tokens=N
 ID_COLUMNS = {"ROWNUM": "bigint", "CASEID": "bigint", "TicketID": "bigint", "ticket_id": "bigint"}
 
 
+def source_path(tables_dir: str, spec: SourceSpec, fmt: str = "parquet") -> str:
+    """Where a raw table lies: ``<table>.parquet``, or its text export, ``<table>.tsv`` or ``<table>.csv`` by its separator."""
+    if fmt not in ("parquet", "delimited"):
+        raise ValueError(f"unknown raw format {fmt!r}")
+    text = "tsv" if spec.delimiter == "\t" else "csv"
+    return f"{tables_dir.rstrip('/')}/{spec.table}.{text if fmt == 'delimited' else fmt}"
+
+
 def read_source(spark: SparkSession, tables_dir: str, spec: SourceSpec, fmt: str = "parquet") -> DataFrame:
-    """One raw table of ``tables_dir``.
+    """One raw table of ``tables_dir``, a file or a folder of part files, compressed or not.
 
-    ``parquet`` reads ``<table>.parquet``; ``delimited`` reads the original
-    export, ``<table>.tsv`` or ``<table>.csv`` by the source's separator (a file
-    or a folder of part files, compressed or not), casting the integer ids.
+    ``parquet`` reads staged tables as they are; ``delimited`` reads the original exports, casting the integer ids.
     """
-    base = tables_dir.rstrip("/")
+    path = source_path(tables_dir, spec, fmt)
     if fmt == "parquet":
-        return spark.read.parquet(f"{base}/{spec.table}.parquet")
-    if fmt == "delimited":
-        ext = "tsv" if spec.delimiter == "\t" else "csv"
-        df = read_delimited(spark, f"{base}/{spec.table}.{ext}", sep=spec.delimiter)
-        return df.select([F.col(f"`{c}`").try_cast(ID_COLUMNS[c]).alias(c) if c in ID_COLUMNS else F.col(f"`{c}`")
-                          for c in df.columns])
-    raise ValueError(f"unknown raw format {fmt!r}")
+        return spark.read.parquet(path)
+    df = read_delimited(spark, path, sep=spec.delimiter)
+    return df.select([F.col(f"`{c}`").try_cast(ID_COLUMNS[c]).alias(c) if c in ID_COLUMNS else F.col(f"`{c}`") for c in df.columns])
 
 
 @dataclass

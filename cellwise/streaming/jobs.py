@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cellwise.config import COUNT_COLUMN, NOTEBOOK, PARCELS, SOURCES, Profile, SourceSpec
 from cellwise.operators.cells import aggregate_cells
 from cellwise.plans import cleaning, features, reports
-from cellwise.streaming.sink import BatchTable
+from cellwise.streaming.sink import BatchTable, BucketTable
 
 
 def stream_source(spark: SparkSession, landing_dir: str, spec: SourceSpec, files_per_batch: int = 1000) -> DataFrame:
@@ -42,32 +42,25 @@ def _start(df: DataFrame, batch_fn, checkpoint: str, output_mode: str = "update"
         raise RuntimeError(str(exc))
 
 
-def _merge_snapshot(spark: SparkSession, table: BatchTable, changes: DataFrame, bid: int, keys: list[str]) -> None:
-    """Commit the result table after batch ``bid``: the previous snapshot with changed keys replaced.
+def _replace_keys(keys: list[str]):
+    """Merge an update-mode aggregate, which has the new value of every key that a batch touched."""
+    def combine(current: DataFrame | None, changes: DataFrame) -> DataFrame:
+        return changes if current is None else current.join(changes.select(*keys), keys, "left_anti").unionByName(changes)
+    return combine
 
-    An update-mode aggregate emits the new value of every key a batch touched;
-    rows of the previous snapshot for other keys carry over.  The previous
-    snapshot is the one committed by the batch before, so a replayed batch
-    rebuilds exactly the same table.
-    """
-    previous = table.latest_before(bid)
-    # The changes feed both the anti-join and the union; persisting them runs the
-    # streaming aggregate once per batch instead of once per use.
-    changes = changes.persist()
-    try:
-        merged = changes
-        if previous:
-            kept = spark.read.parquet(previous).join(changes.select(*keys), keys, "left_anti")
-            merged = kept.unionByName(changes)
-        table.write(merged, bid)
-    finally:
-        changes.unpersist()
-
-
-def _snapshot_sink(spark: SparkSession, table: BatchTable, keys: list[str]):
-    def handle(batch: DataFrame, bid: int) -> None:
-        _merge_snapshot(spark, table, batch, bid, keys)
-    return handle
+
+def _map_band(profile: Profile):
+    """The band of sixteen grid rows that a cell lies in."""
+    return F.floor(F.col("GEO_INDEX") / (profile.grid.stride * 16))
+
+
+def _month(day: str):
+    return F.year(day) * 12 + F.month(day)
+
+
+def _run_into(spark: SparkSession, df: DataFrame, table: BucketTable, keys: list[str], checkpoint: str) -> DataFrame:
+    _start(df, lambda batch, bid: table.merge(batch, bid, _replace_keys(keys)) and None, checkpoint)
+    return table.read()
 
 
 def _result(spark: SparkSession, table: BatchTable) -> DataFrame:
@@ -88,9 +81,8 @@ def crime_cells(spark: SparkSession, landing_dir: str, root: str, profile: Profi
     raw = stream_source(spark, landing_dir, SOURCES["crimes"])
     rows = cleaning.clean_crimes(raw, profile)
     cells = aggregate_cells(rows, "CRIMES")
-    table = BatchTable(spark, root, "crime_cells")
-    _start(cells, _snapshot_sink(spark, table, ["GEO_INDEX"]), f"{root}/_checkpoints/crime_cells")
-    return _result(spark, table)
+    table = BucketTable(spark, root, "crime_cells", _map_band(profile))
+    return _run_into(spark, cells, table, ["GEO_INDEX"], f"{root}/_checkpoints/crime_cells")
 
 
 # ---------------------------------------------------------------- daily issue counts
@@ -100,9 +92,8 @@ def daily_issue_counts(spark: SparkSession, landing_dir: str, root: str, profile
     raw = stream_source(spark, landing_dir, SOURCES["issues"])
     rows = cleaning.clean_issues(raw, profile)
     counts = rows.groupBy("GEO_INDEX", F.to_date("DATE").alias("day")).agg(F.count(F.lit(1)).alias("ISSUES"))
-    table = BatchTable(spark, root, "daily_issues")
-    _start(counts, _snapshot_sink(spark, table, ["GEO_INDEX", "day"]), f"{root}/_checkpoints/daily_issues")
-    return _result(spark, table)
+    table = BucketTable(spark, root, "daily_issues", _month("day"))
+    return _run_into(spark, counts, table, ["GEO_INDEX", "day"], f"{root}/_checkpoints/daily_issues")
 
 
 def late_issue_windows(spark: SparkSession, landing_dir: str, root: str, lateness: str = "7 days",
@@ -122,9 +113,8 @@ def late_issue_windows(spark: SparkSession, landing_dir: str, root: str, latenes
               .agg(F.count(F.lit(1)).alias("ISSUES")))
     counts = counts.select("GEO_INDEX", F.date_from_unix_date(
         F.floor(F.unix_seconds(F.col("w.start")) / 86400).cast("int")).alias("day"), "ISSUES")
-    table = BatchTable(spark, root, "late_issue_windows")
-    _start(counts, _snapshot_sink(spark, table, ["GEO_INDEX", "day"]), f"{root}/_checkpoints/late_issue_windows")
-    return _result(spark, table)
+    table = BucketTable(spark, root, "late_issue_windows", _month("day"))
+    return _run_into(spark, counts, table, ["GEO_INDEX", "day"], f"{root}/_checkpoints/late_issue_windows")
 
 
 # ---------------------------------------------------------------- violation ingest
@@ -159,23 +149,16 @@ def violation_ingest(spark: SparkSession, landing_dir: str, root: str, profile:
 
 # ---------------------------------------------------------------- service-request state
 
-def service_request_state(spark: SparkSession, landing_dir: str, root: str) -> DataFrame:
+def service_request_state(spark: SparkSession, landing_dir: str, root: str, tickets_per_bucket: int = 1 << 16) -> DataFrame:
     """The latest state of every ticket, merged into a ticket table after every batch.
 
-    Batch ``n`` merges its rows into the table committed by the batch before it,
-    so a replayed batch rebuilds the same table; an older state arriving late
-    never replaces a newer one because the merge keeps the newest version.
+    An older state arriving late never replaces a newer one because the merge keeps the newest version.  Tickets
+    are numbered as they are opened and change while they are young, so a batch touches the last buckets mostly.
     """
     raw = stream_source(spark, landing_dir, SOURCES["issues"])
-    table = BatchTable(spark, root, "tickets")
-
-    def handle(batch: DataFrame, bid: int) -> None:
-        previous = table.latest_before(bid)
-        current = spark.read.parquet(previous) if previous else None
-        table.write(reports.merge_latest(current, batch), bid)
-
-    _start(raw, handle, f"{root}/_checkpoints/tickets", output_mode="append")
-    return _result(spark, table)
+    table = BucketTable(spark, root, "tickets", F.floor(F.col("ticket_id") / tickets_per_bucket))
+    _start(raw, lambda batch, bid: table.merge(batch, bid, reports.merge_latest) and None, f"{root}/_checkpoints/tickets", output_mode="append")
+    return table.read()
 
 
 # ---------------------------------------------------------------- feature refresh
@@ -202,12 +185,12 @@ def feature_refresh(spark: SparkSession, landing_dir: str, root: str, profile: P
     for s in streams[1:]:
         rows = rows.unionByName(s)
     cells = aggregate_cells(rows, "events", PARCELS, by=["source"])
-    cell_state = BatchTable(spark, root, "feature_cells")
+    cell_state = BucketTable(spark, root, "feature_cells", _map_band(profile))
     table = BatchTable(spark, root, "feature_table")
 
     def handle(batch: DataFrame, bid: int) -> None:
-        _merge_snapshot(spark, cell_state, batch, bid, ["source", "GEO_INDEX"])
-        state = spark.read.parquet(cell_state.committed()[bid])
+        cell_state.merge(batch, bid, _replace_keys(["source", "GEO_INDEX"]))
+        state = cell_state.read(bid)
         cell_tables = {}
         for n in ("permits", "crimes", "violations", "issues"):
             part = state.where(F.col("source") == n)

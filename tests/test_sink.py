@@ -2,8 +2,10 @@
 
 import os
 
-from cellwise.streaming.jobs import _merge_snapshot
-from cellwise.streaming.sink import ATTEMPT, BATCH, BatchTable
+from pyspark.sql import functions as F
+
+from cellwise.streaming.jobs import _replace_keys
+from cellwise.streaming.sink import ATTEMPT, BATCH, BatchTable, BucketTable
 
 
 def _pairs(df):
@@ -31,15 +33,28 @@ def test_unfinished_attempt_is_ignored(spark, out_dir):
     assert table.latest() == table.committed()[0]
 
 
-def test_snapshot_merge_replaces_changed_keys_and_replays_exactly(spark, out_dir):
-    table = BatchTable(spark, out_dir, "snapshot")
-    schema = "k string, v int"
-    _merge_snapshot(spark, table, spark.createDataFrame([("a", 1), ("b", 2)], schema), 0, ["k"])
-    second = spark.createDataFrame([("b", 5), ("c", 3)], schema)
-    _merge_snapshot(spark, table, second, 1, ["k"])
-    first_run = _pairs(spark.read.parquet(table.latest()))
-    assert first_run == [("a", 1), ("b", 5), ("c", 3)]
-    # The same batch again after a failure: built from batch 0's snapshot, not from its own output.
-    _merge_snapshot(spark, table, second, 1, ["k"])
-    assert _pairs(spark.read.parquet(table.latest())) == first_run
-    assert sorted(table.committed()) == [0, 1]
+def test_merge_replaces_changed_keys_and_replays_exactly(spark, out_dir):
+    table = BucketTable(spark, out_dir, "snapshot", F.ascii("k"))
+    schema, combine = "k string, v int", _replace_keys(["k"])
+    table.merge(spark.createDataFrame([("a", 1), ("b", 2)], schema), 0, combine)
+    second = spark.createDataFrame([("b", 5), ("c", 3), (None, 4)], schema)
+    table.merge(second, 1, combine)
+    first_run = _pairs(table.read())
+    assert first_run == [("a", 1), ("b", 5), ("c", 3), (None, 4)]
+    # The same batch again after a failure: built from the table after batch 0, not from its own output.
+    table.merge(second, 1, combine)
+    assert _pairs(table.read()) == _pairs(table.read(1)) == first_run and _pairs(table.read(0)) == [("a", 1), ("b", 2)]
+    assert not [f for f in os.listdir(f"{out_dir}/snapshot/manifests") if "part" in f]
+
+
+def test_a_batch_writes_only_what_it_touches(spark, out_dir):
+    table = BucketTable(spark, out_dir, "big", F.floor(F.col("k") / 1000))
+    table.merge(spark.range(20_000).selectExpr("id k", "0 v"), 0, _replace_keys(["k"]))
+    written = table.merge(spark.range(5_100, 5_110).selectExpr("id k", "1 v"), 1, _replace_keys(["k"]))
+    assert [os.path.basename(f) for f in written] == ["_bucket=5"] and spark.read.parquet(*written).count() == 1_000
+    assert table.read().count() == 20_000 and table.read().where("v = 1").count() == 10
+    # Batches without rows, or before any row has arrived, leave the table readable.
+    assert table.merge(spark.range(0).selectExpr("id k", "1 v"), 2, _replace_keys(["k"])) == [] and table.read().count() == 20_000
+    empty = BucketTable(spark, out_dir, "empty", F.col("k"))
+    empty.merge(spark.range(0).selectExpr("id k", "1 v"), 0, _replace_keys(["k"]))
+    assert empty.read().count() == 0 and empty.read().columns == ["k", "v"]
