@@ -3,8 +3,10 @@
 Several simple rules vote on each document and may abstain; human labels settle
 the matter where there are any.  Expectation-maximisation over the counts of all
 vote patterns in the corpus estimates how reliable each voter is, where the
-truth isn't known.  The resulting probabilities are the targets of a linear
-model over hashed words and style marks, which then scores every document.
+truth isn't known.  The resulting probabilities are added up over all documents
+for each hashed word and style mark, which tells how strongly it speaks for
+good or toxic text.  A linear model starts from these sums, is fitted to the
+labelled documents, and then scores every document.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import types as T
 from cellwise.llm.texts import Block, Words, blocks, mix, read_table, same, saved, split_words, word_hash
 
 HASH_BITS = 20
-TRAINING_ROWS = 12_000  # labelled documents that the linear model is fitted on, about; and an eighth as many others
+TRAINING_ROWS = 12_000  # labelled documents that the linear model is fitted on, about
 STEPS = 400
 RATE = 0.05
 SHRINK = 1e-5
@@ -121,27 +123,43 @@ def posterior(votes: np.ndarray, known: np.ndarray, prior: float, hit: np.ndarra
     return np.where(known >= 0, known, 1 / (1 + np.exp(-np.clip(odds, -30, 30))))
 
 
-def fit_linear(text: np.ndarray, bucket: np.ndarray, target: np.ndarray) -> np.ndarray:
+def bucket_evidence(held: np.ndarray, positive: np.ndarray) -> np.ndarray:
+    """Log-odds that each bucket adds to a document with it; 0 where its share of positives could be chance.
+
+    ``held`` and ``positive`` count documents with each bucket, and last all documents.
+    """
+    n = max(held[-1], 1)
+    prior = float(np.clip(positive[-1] / n, 0.5 / n, 1 - 0.5 / n))
+    telling = np.abs(positive - held * prior) > LEAST_DEVIATION * np.sqrt(held * prior * (1 - prior) + 1)
+    odds = np.log((positive + prior) / (held - positive + 1 - prior)) - np.log(prior / (1 - prior))
+    return np.where(telling, odds, 0)
+
+
+def fit_linear(text: np.ndarray, bucket: np.ndarray, target: np.ndarray, evidence: np.ndarray) -> np.ndarray:
     """Weights of a logistic model with soft targets; the last one is the constant.
 
-    Buckets whose share of positives could be chance get no weight.
+    A bucket's weight is its ``evidence`` times a factor fitted for all buckets, and a part of its own where its
+    share of positives among these documents can't be chance.
     """
     n = max(len(target), 1)
     prior = float(np.clip(target.sum() / n, 0.5 / n, 1 - 0.5 / n))
     held, positive = np.bincount(bucket, minlength=1 << HASH_BITS), np.bincount(bucket, target[text], 1 << HASH_BITS)
     telling = np.abs(positive - held * prior) > LEAST_DEVIATION * np.sqrt(held * prior * (1 - prior) + 1)
+    total = np.bincount(text, evidence[bucket], len(target))
+    scale = max(float(total.std()), 1e-6)
+    total = total / scale
     text, bucket = text[telling[bucket]], (np.cumsum(telling) - 1)[bucket[telling[bucket]]]
-    weights = np.append(np.zeros(telling.sum()), np.log(prior / (1 - prior)))
+    weights = np.concatenate([np.zeros(telling.sum() + 1), [np.log(prior / (1 - prior))]])
     first, second = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, STEPS + 1):
-        odds = np.bincount(text, weights[bucket], len(target)) + weights[-1]
+        odds = np.bincount(text, weights[bucket], len(target)) + weights[-2] * total + weights[-1]
         error = 1 / (1 + np.exp(-np.clip(odds, -30, 30))) - target
-        slope = np.append(np.bincount(bucket, error[text], len(weights) - 1), error.sum()) / n + SHRINK * weights
+        slope = np.concatenate([np.bincount(bucket, error[text], len(weights) - 2), [error @ total, error.sum()]]) / n + SHRINK * weights
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         weights -= RATE * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
-    out = np.zeros((1 << HASH_BITS) + 1, np.float32)
-    out[np.append(np.flatnonzero(telling), -1)] = weights
-    return out
+    out = np.append(evidence * (weights[-2] / scale), weights[-1])
+    out[np.flatnonzero(telling)] += weights[:-2]
+    return out.astype(np.float32)
 
 
 class QualityModel:
@@ -167,11 +185,46 @@ class QualityModel:
         return own.mapInArrow(rows, schema)
 
 
+def _vote_columns(rows: pa.RecordBatch, names: list[str]) -> np.ndarray:
+    return np.stack([rows.column(c).to_numpy() for c in names], axis=1)
+
+
+def corpus_evidence(docs: DataFrame, estimates: list) -> np.ndarray:
+    """:func:`bucket_evidence` for quality and toxicity from what the rules make of all documents.
+
+    Each task adds up its documents; the number of sums is bounded by the number of buckets.  Probabilities are
+    added as millionths, so the sums are the same in any order.
+    """
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((3, (1 << HASH_BITS) + 1), np.int64)
+        for block in blocks(batches):
+            words = split_words(block.data, block.offsets)
+            measures = _measures(block, words)
+            votes, (text, bucket) = _votes(measures), _features(words, measures)
+            sums[0] += np.bincount(bucket, minlength=sums.shape[1])
+            sums[0, -1] += len(words.counts)
+            begin = 0
+            for i, found in enumerate(estimates):
+                own = votes[begin: begin + len(found[1])].T
+                begin += len(found[1])
+                p = np.rint(posterior(own, np.full(len(own), -1), *found) * 1e6)
+                sums[i + 1] += np.bincount(bucket, p[text], sums.shape[1]).astype(np.int64)
+                sums[i + 1, -1] += int(p.sum())
+        held = np.flatnonzero(sums[0])
+        yield pa.RecordBatch.from_arrays([pa.array(held), *(pa.array(s[held]) for s in sums)], ["bucket", "n", "quality", "toxic"])
+
+    names = ["n", "quality", "toxic"]
+    rows = docs.select("text").mapInArrow(add_up, "bucket long, n long, quality long, toxic long").groupBy("bucket").agg(*(F.sum(c).alias(c) for c in names)).toArrow()
+    sums = np.zeros((3, (1 << HASH_BITS) + 1))
+    sums[:, rows["bucket"].to_numpy()] = [rows[c].to_numpy() for c in names]
+    return np.stack([bucket_evidence(sums[0], s / 1e6)[:-1] for s in sums[1:]])
+
+
 def fit_quality_model(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> QualityModel:
-    """Learn from all documents' votes and about ``training_rows`` labelled documents.
+    """Learn from the votes on all documents and from about ``training_rows`` labelled ones.
 
-    ``labels`` has ``doc_id, quality, toxic`` with 1, 0 or null.  Some unlabelled documents are learnt from as well,
-    with the rules' verdict; without any label they take the place of the labelled ones.
+    ``labels`` has ``doc_id, quality, toxic`` with 1, 0 or null; a label counts for every document with its id.
+    Without any label, about as many documents take their place with the rules' verdict.
     """
     names = QUALITY_RULES + TOXICITY_RULES
 
@@ -189,21 +242,21 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, training_rows: int = T
     patterns = votes.groupBy(*every).count().toPandas()  # at most three votes to the number of voters
     groups = [(QUALITY_RULES, "known_quality"), (TOXICITY_RULES, "known_toxic")]
     estimates = [estimate_accuracies(patterns[rules].to_numpy(), patterns[known].to_numpy(), patterns["count"].to_numpy()) for rules, known in groups]
+    context = docs.sparkSession.sparkContext
+    evidence = context.broadcast(corpus_evidence(docs, estimates))
 
     labelled = (F.col("known_quality") >= 0) | (F.col("known_toxic") >= 0)
-    total = int(patterns["count"].sum())
     n_labelled = int(patterns.loc[(patterns.known_quality >= 0) | (patterns.known_toxic >= 0), "count"].sum())
-    others = training_rows // 8 if n_labelled else training_rows
-    limit = F.when(labelled, training_rows / max(n_labelled, 1)).otherwise(others / max(total - n_labelled, 1))
-    chosen = votes.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < limit * 1_000_000).withColumnRenamed("doc_id", "__id")
+    share = training_rows / max(n_labelled or int(patterns["count"].sum()), 1)
+    chosen = votes.where(labelled if n_labelled else F.lit(True)).where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    chosen = chosen.withColumnRenamed("doc_id", "__id").dropDuplicates(["__id"])
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             words = split_words(block.data, block.offsets)
             text, bucket = _features(words, _measures(block, words))
             ends = np.searchsorted(text, np.arange(len(words.counts) + 1)).astype(np.int32)
-            targets = [posterior(np.stack([block.rows.column(c).to_numpy() for c in rules], axis=1), block.rows.column(known).to_numpy(), *found)
-                       for (rules, known), found in zip(groups, estimates)]
+            targets = [posterior(_vote_columns(block.rows, rules), block.rows.column(known).to_numpy(), *found) for (rules, known), found in zip(groups, estimates)]
             yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(ends), pa.array(bucket.astype(np.int32))), *map(pa.array, targets)], ["buckets", "quality", "toxic"])
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,25 +265,29 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, training_rows: int = T
         text = np.repeat(np.arange(len(rows)), lists.value_lengths().to_numpy())
         bucket = lists.flatten().to_numpy().astype(np.int64)
         for i, target in enumerate(("quality", "toxic")):
-            yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([fit_linear(text, bucket, rows[target].to_numpy()).tobytes()], pa.binary())], ["target", "weights"])
+            weights = fit_linear(text, bucket, rows[target].to_numpy(), evidence.value[i])
+            yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([weights.tobytes()], pa.binary())], ["target", "weights"])
 
-    sample = own.join(chosen, same(own.doc_id, chosen["__id"])).mapInArrow(features, "buckets array<int>, quality double, toxic double")
+    # The ids chosen are bounded by the number of training rows; the texts stay where they are.
+    sample = own.join(F.broadcast(chosen), same(own.doc_id, chosen["__id"])).mapInArrow(features, "buckets array<int>, quality double, toxic double")
     fitted = sample.repartition(1).mapInArrow(fit, "target long, weights binary").orderBy("target").collect()
     if not fitted:  # there are no documents
         return QualityModel(np.zeros((2, (1 << HASH_BITS) + 1), np.float32))
     return QualityModel(np.stack([np.frombuffer(r.weights, np.float32) for r in fitted]))
 
 
-def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id, quality, toxicity`` of the documents worth keeping: probably good and probably not toxic."""
-    return fit_quality_model(docs, labels).score(docs).where("quality >= 0.5 and toxicity < 0.5")
+def judged_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id, quality, toxicity, kept`` for every document; kept are those that are probably good and probably not toxic."""
+    scores = fit_quality_model(docs, labels).score(docs)
+    return scores.withColumn("kept", (F.col("quality") >= 0.5) & (F.col("toxicity") < 0.5))
 
 
 def drop_poor_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    kept = good_documents(docs, labels).select(F.col("doc_id").alias("__kept"))
+    """``docs`` without those that :func:`judged_documents` doesn't keep; of rows with one id all stay if one is kept."""
+    kept = judged_documents(docs, labels).where("kept").select(F.col("doc_id").alias("__kept"))
     return docs.join(kept, same(docs.doc_id, kept["__kept"]), "left_semi")
 
 
 def quality_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The documents that pass the quality and toxicity classifier, with their scores."""
-    return good_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+    """The quality and toxicity of every document, and whether it passes."""
+    return judged_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))

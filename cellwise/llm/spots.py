@@ -6,8 +6,9 @@ Navigation bars and tables have few such words, so signatures mostly come from
 running text, and an edit only changes the signatures next to it.
 
 A fingerprint is the set of a text's signatures.  Sets are compared by
-Jaccard likeness.  Pairs are first dealt by set length: two sets whose lengths
-differ too much cannot be alike, and are not looked at.
+Jaccard likeness, exactly for stated pairs.  A search over a whole corpus cuts
+sets into classes by length: two sets whose lengths differ too much cannot be
+alike, so only neighbouring classes meet, and only at their rarest signatures.
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ from pyspark.sql import types as T
 from cellwise.llm.texts import blocks, gram_hashes, mix, split_words, word_hash
 
 CHAIN = 3
-LEAST_LIKENESS = 0.05
 
 # Function words of English, German, French and Spanish.
 COMMON = """
@@ -74,16 +74,13 @@ def encode(column: pa.Array) -> pa.Array:
     return pa.array([base64.b64encode(marks[a:b].tobytes()).decode() for a, b in zip(ends[:-1], ends[1:])], pa.string())
 
 
-def likeness(left: pa.Array, right: pa.Array, least: float = LEAST_LIKENESS) -> pa.Array:
-    """Jaccard likeness of fingerprints from 0 to 1; 0 where the lengths alone keep it under ``least``.
-
-    Two empty fingerprints are alike.
-    """
+def likeness(left: pa.Array, right: pa.Array) -> pa.Array:
+    """Jaccard likeness of fingerprints from 0 to 1; two empty ones are alike."""
     sets = [[np.frombuffer(base64.b64decode(x), np.uint32) for x in side.to_pylist()] for side in (left, right)]
     sizes = np.array([[len(x) for x in side] for side in sets]).reshape(2, -1)
     small, large = sizes.min(axis=0), sizes.max(axis=0)
     out = np.where(large == 0, 1.0, 0.0)
-    comparable = np.flatnonzero((small > 0) & (small >= least * large))
+    comparable = np.flatnonzero(small > 0)
     length_class = np.frexp(large[comparable])[1]
     for length in np.unique(length_class):
         own = comparable[length_class == length]

@@ -7,11 +7,13 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
 
 from cellwise.llm import chat, decontamination, licences, lines, pieces, privacy, quality, simhash, spots, warc
+from cellwise.llm.texts import word_hash
 
 # Texts made up for these tests: nulls, empty and wordless ones, repeated lines, long runs, personal data.
 SHARED = "a line that stands in many of these texts"
@@ -210,9 +212,37 @@ def test_quality_on_held_out_documents(spark, nothing):
     rows = [(i, text(i)) for i in range(600)]
     docs = spark.createDataFrame(rows + [(None, None)], "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i % 3 > 0), int(i % 5 == 0)) for i in range(400)], "doc_id long, quality int, toxic int")
-    kept = {r.doc_id for r in quality.good_documents(docs, labels).collect()}
-    assert kept == {i for i in range(600) if i % 3 and i % 5}
-    assert quality.good_documents(nothing, labels).count() == 0
+    judged = {r.doc_id: r for r in quality.judged_documents(docs, labels).collect()}
+    assert judged.keys() == {*range(600), None} and {i for i, r in judged.items() if r.kept} == {i for i in range(600) if i % 3 and i % 5}
+    assert all((r.toxicity > 0.5) == (i is not None and i % 5 == 0) for i, r in judged.items())
+    assert {r.doc_id for r in quality.drop_poor_documents(docs, labels).collect()} == {i for i, r in judged.items() if r.kept}
+    assert quality.judged_documents(nothing, labels).count() == 0
+
+
+def test_voters_are_judged_by_their_agreement():
+    rng = np.random.default_rng(6)
+    truth = rng.random(20_000) < 0.3
+    rates = [(0.95, 0.1), (0.8, 0.05), (0.7, 0.3), (0.9, 0.2)]  # how often each votes 1 on positives and on negatives
+    votes = np.stack([np.where(rng.random(len(truth)) < 0.2, -1, rng.random(len(truth)) < np.where(truth, *r)) for r in rates], axis=1)
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
+    nothing = np.full(len(patterns), -1)
+    prior, hit, false = quality.estimate_accuracies(patterns, nothing, counts)
+    assert abs(prior - 0.3) < 0.03 and np.abs(np.stack([hit, false], axis=1) - rates).max() < 0.04
+    given = quality.posterior(patterns, nothing, prior, hit, false)
+    for pattern, p, n in zip(patterns, given, counts):
+        if n > 300:  # the share of positives among documents with these votes
+            assert abs(truth[(votes == pattern).all(axis=1)].mean() - p) < 0.1
+    assert quality.posterior(patterns[:2], np.array([1, 0]), prior, hit, false).tolist() == [1, 0]
+
+
+def test_corpus_evidence_adds_up_all_documents(spark):
+    rows = [(f"the river is calm. it is number{i % 4} of the town.",) for i in range(400)] + [("LOUD|||WORD|||" * 9,)] * 200
+    docs = spark.createDataFrame(rows, "text string")
+    votes = {n: (np.full(n, 0.9), np.full(n, 0.1)) for n in (len(quality.QUALITY_RULES), len(quality.TOXICITY_RULES))}
+    estimates = [(0.5, *v) for v in votes.values()]
+    one, many = (quality.corpus_evidence(docs.repartition(n), estimates) for n in (1, 5))
+    place = {w: int(np.uint64(h) >> np.uint64(64 - quality.HASH_BITS)) for w in ("river", "loud") for h in [word_hash(w)[0]]}
+    assert (one == many).all() and one[0, place["river"]] > 1 and one[0, place["loud"]] < -1
 
 
 def test_spots_of_equal_edited_and_other_texts(spark):
@@ -223,6 +253,18 @@ def test_spots_of_equal_edited_and_other_texts(spark):
     assert got[2].fingerprint == "" and got[2].near_edited == 1 and 0 < got[3].near_edited < 1
 
 
+def test_likeness_equals_that_of_plain_sets(spark):
+    rng = random.Random(7)
+    words = "the of and river stone house winter bread window garden cloud letter".split()
+    texts = [" ".join(rng.choice(words) for _ in range(rng.choice([0, 1, 2, 5, 40, 3000]))) for _ in range(60)] + ["river stone house " + "of bread window garden " * 2]
+    prints = spots.encode(pa.array(texts))
+    sets = [set(np.frombuffer(base64.b64decode(x), np.uint32).tolist()) for x in prints.to_pylist()]
+    order = rng.sample(range(len(texts)), len(texts))
+    got = spots.likeness(prints, prints.take(pa.array(order))).to_pylist()
+    want = [len(a & b) / len(a | b) if a | b else 1.0 for a, b in zip(sets, (sets[i] for i in order))]
+    assert got == want and any(0 < x < 0.05 for x in want)  # a long text beside a short one has its true value too
+
+
 def test_n_best_pieces_equal_all_segmentations(spark):
     vocabulary = {"a": (0, -1.0), "b": (1, -1.5), "ab": (2, -1.7), "ba": (3, -2.0), "aba": (4, -3.1), "▁": (5, -1.0), "▁a": (6, -1.2), "▁▁": (7, -1.4)}
     model, rng = pieces.PieceModel(vocabulary, list(range(100, 356))), random.Random(2)
