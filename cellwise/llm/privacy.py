@@ -7,6 +7,12 @@ estimated from the whole corpus: the pointwise mutual information between word
 and entity, as a share of the information in the entity itself.  At 1 the word
 never occurs without the entity.  Words beyond a threshold are removed, those
 beyond a lower one are generalised.
+
+A rare word may stand beside an entity by chance, and copies of one text repeat
+that chance.  So the joint count is taken over different contexts of the word,
+less one standard deviation, which leaves nothing of a single one.  Only a word
+that the entity itself contains, such as a name in a mail address, needs no
+second document.
 """
 
 from __future__ import annotations
@@ -29,6 +35,7 @@ PATTERNS = {
 }
 KINDS = [*PATTERNS, "term"]
 GENERALISE, REMOVE = 0.6, 0.8  # share of an entity's information that a word gives away
+LEAST_NAME = 3  # letters of a name in a mail address
 
 _LETTERS = r"\p{L}\p{N}"
 _EDGES = rf"(?<=[{_LETTERS}])(?=[^{_LETTERS}])|(?<=[^{_LETTERS}])(?=[{_LETTERS}])"
@@ -52,10 +59,10 @@ def _valid(kind: Column, match: Column) -> Column:
 
 
 def find_entities(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``row, id, kind, start, end, entity, text`` for every entity, and one row without kind for each text.
+    """``row, id, kind, start, end, entity, names, text`` for every entity, and one row without kind for each text.
 
     Only the row without kind has the text, and only if something in it looks like an entity.  ``row`` tells rows with
-    equal ids apart.
+    equal ids apart; ``names`` are the words of a mail address before its ``@``.
     """
     text = F.coalesce(text_col, F.lit(""))
     needs = {"email": F.contains(text, F.lit("@")), "phone": F.contains(text, F.lit("+"))}
@@ -77,19 +84,24 @@ def find_entities(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rows = rows.select("row", "id", F.when(F.size("found") > 1, F.col("text")).alias("text"), F.explode("found").alias("m"))
     rows = rows.select("row", "id", F.when(F.col("m.kind").isNull(), F.col("text")).alias("text"), "m.*")
     length = F.char_length("match")
+    parts = F.split(F.lower(F.substring_index("match", "@", 1)), rf"[^{_LETTERS}]+")
+    names = F.when(F.col("kind") == "email", F.transform(F.filter(parts, lambda w: F.char_length(w) >= LEAST_NAME), lambda w: F.xxhash64(w)))
     end = F.sum(F.col("gap") + length).over(W.partitionBy("row", "kind").orderBy("i"))
     return (rows.withColumn("end", end).where(F.col("kind").isNull() | _valid(F.col("kind"), F.col("match")))
-            .select("row", "id", "kind", (F.col("end") - length).alias("start"), "end", F.xxhash64("kind", F.lower("match")).alias("entity"), "text"))
+            .select("row", "id", "kind", (F.col("end") - length).alias("start"), "end", F.xxhash64("kind", F.lower("match")).alias("entity"), names.alias("names"), "text"))
 
 
 def _placed_words(entities: DataFrame) -> DataFrame:
-    """``row, word, start, end`` for every word of the texts that hold entities."""
+    """``row, word, context, start, end`` for every word of the texts that hold entities; two words on each side are its context."""
     rows = entities.where(F.col("kind").isNotNull()).select("row").distinct()
     pieces = entities.where(F.col("text").isNotNull()).join(rows, "row", "left_semi").select("row", F.posexplode(F.split("text", _EDGES, -1)).alias("i", "piece"))
     word = F.when(F.col("piece").rlike(rf"^[{_LETTERS}]"), F.xxhash64(F.lower("piece")))
+    order = W.partitionBy("row").orderBy("i")
+    # Words alternate with what is between them, so the two words on each side are two and four pieces away.
+    beside = [F.coalesce(step("word", away).over(order), F.lit(0)) for step in (F.lag, F.lead) for away in (2, 4)]
     return (pieces.select("row", "i", word.alias("word"), F.char_length("piece").cast("long").alias("n"))
-            .withColumn("end", F.sum("n").over(W.partitionBy("row").orderBy("i"))).where(F.col("word").isNotNull())
-            .select("row", "word", (F.col("end") - F.col("n")).alias("start"), "end"))
+            .withColumns({"end": F.sum("n").over(order), "context": F.xxhash64(*beside)}).where(F.col("word").isNotNull())
+            .select("row", "word", "context", (F.col("end") - F.col("n")).alias("start"), "end"))
 
 
 def revealing_words(docs: DataFrame, entities: DataFrame, placed: DataFrame, text_col: str = "text") -> DataFrame:
@@ -99,16 +111,21 @@ def revealing_words(docs: DataFrame, entities: DataFrame, placed: DataFrame, tex
     the entity itself does, a share of ``GENERALISE`` needs ``n_word <= n ** (1 - GENERALISE) * n_entity ** GENERALISE``.
     More frequent words are left out before pairs are counted, which loses none.
     """
-    own = entities.where(F.col("kind").isNotNull()).select("row", "entity").distinct()
+    own = entities.where(F.col("kind").isNotNull()).select("row", "entity", "names").distinct()
     own = own.join(own.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")), "entity")
     words = F.array_distinct(F.transform(F.split(F.coalesce(text_col, F.lit("")), rf"[^{_LETTERS}]+"), F.lower))
     all_words = docs.select(F.explode(words).alias("w")).groupBy(F.xxhash64("w").alias("word")).agg(F.count(F.lit(1)).alias("n_word"))
     total = docs.agg(F.count(F.lit(1)).alias("n"))  # one row
     bound = F.pow("n", F.lit(1 - GENERALISE)) * F.pow("n_entity", F.lit(GENERALISE)) * (1 + 1e-9)
-    pairs = saved(placed.select("row", "word").distinct().join(all_words, "word").join(own, "row").join(F.broadcast(total), F.lit(True))
-                  .where((F.col("n_word") <= bound) & (F.col("n_entity") < F.col("n"))), "word-pairs")
+    # The first and the last context by hash tell the word's places in one document from those in another.
+    words = placed.groupBy("row", "word").agg(F.xxhash64(F.min("context"), F.max("context")).alias("context"))
+    pairs = saved(words.join(all_words, "word").join(own, "row").join(F.broadcast(total), F.lit(True))
+                  .where((F.col("n_word") <= bound) & (F.col("n_entity") < F.col("n")))
+                  .withColumn("named", F.coalesce(F.array_contains("names", F.col("word")), F.lit(False))).drop("names"), "word-pairs")
+    contexts = F.countDistinct("context")
+    both = F.when(F.max("named"), F.count(F.lit(1))).otherwise(contexts - F.sqrt(contexts))
     share = F.log(F.col("n_both") * F.col("n") / F.col("n_word") / F.col("n_entity")) / F.log(F.col("n") / F.col("n_entity"))
-    telling = (pairs.groupBy("entity", "word", "n", "n_word", "n_entity").agg(F.count(F.lit(1)).alias("n_both"))
+    telling = (pairs.groupBy("entity", "word", "n", "n_word", "n_entity").agg(both.alias("n_both")).where("n_both > 0")
                .select("entity", "word", share.alias("share")).where(F.col("share") >= GENERALISE))
     return pairs.select("row", "entity", "word").join(telling, ["entity", "word"]).groupBy("row", "word").agg(F.max("share").alias("share"))
 

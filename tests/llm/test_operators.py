@@ -177,12 +177,8 @@ def test_chat_turns_come_back(spark):
 def test_personal_data_and_words_that_reveal_it(spark, docs, nothing):
     spans = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in privacy.personal_data(docs).collect()}
     got = {i: [s for s in own if s[0] != "term"] for i, own in spans.items()}
-    # Each entity here stands in one document only, so a word of n documents gives away 1 - log(n) / log(all) of it.
-    held = [set(re.findall(r"[^\W_]+", (text or "").lower())) for _, text in DOCS]
-    for i, text in DOCS:
-        rare = [m.span() for m in re.finditer(r"[^\W_]+", text or "") if sum(m[0].lower() in h for h in held) <= len(DOCS) ** 0.4]
-        free = [(a, b) for a, b in rare if not any(start <= a < end for _, start, end in got[i])]
-        assert [s[1:] for s in spans[i] if s[0] == "term"] == (free if got[i] else [])
+    # Each entity here stands in one document only, which proves nothing about the words beside it.
+    assert got == spans
     assert [(kind, TEXTS[9][a:b]) for kind, a, b in got[9]] == [("email", "a.b@mail.example.com"), ("ip", "10.0.0.1"), ("phone", "+49 (30) 1234567")]
     assert got[10] == [("card", 5, 24)] and got[13] == [] and len(got) == len(DOCS)
     # A name that only ever stands next to one address, in different sentences.
@@ -198,6 +194,45 @@ def test_personal_data_and_words_that_reveal_it(spark, docs, nothing):
     assert privacy.personal_data(nothing).count() == 0
 
 
+def test_names_go_and_innocent_rare_words_stay(spark):
+    # People, addresses and texts made up for the test.
+    rng = random.Random(8)
+    common = "the letter about a garden was sent to our house in winter with some bread".split()
+
+    def around(*words):
+        return " ".join(w for word in words for w in [rng.choice(common), rng.choice(common), word, rng.choice(common)])
+
+    people = {f"p{i}@mail.example.com": f"Surname{i}x" for i in range(6)}
+    rows = [around(name, mail, f"rareword{i}{k}") for k, (mail, name) in enumerate(people.items()) for i in range(4)]
+    copied = around("plain", "copiedword", "office@mail.example.com", "othercopied", "plain")
+    rows += [copied, copied + " with an ending", "so " + copied, around("Fennimore", "fennimore.q@mail.example.com", "onceword")]
+    rows += [around("plain") for _ in range(300)]
+    clean = [r.text for r in privacy.sanitise(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).orderBy("doc_id").collect()]
+    text = " ".join(clean)
+    assert "Surname" not in text and "Fennimore" not in text and "@" not in text
+    assert text.count("rareword") == 24 and text.count("copiedword") == text.count("othercopied") == 3 and "onceword" in text
+    assert clean[-300:] == rows[-300:]
+
+
+def test_personal_data_equals_plain_expressions(spark):
+    # Adjoining, overlapping and failing matches, put together at random for the test.
+    rng = random.Random(9)
+    parts = ["a@b.c", "x.y@z", "@", "+", "+49 30 1234567", "4111 1111 1111 1111", "4111111111111112", "10.0.0.1", "1.2.3.256", ".", "-", " ", "7", "é", "0.0.0.0.0", "(", ") "]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randint(1, 14))) for _ in range(400)]
+
+    def luhn(digits):
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 13 <= len(d := re.sub("[^0-9]", "", m)) <= 19 and luhn(d)),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(re.sub("[^0-9]", "", m)) <= 15)}
+    found = privacy.find_entities(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).where("kind is not null").collect()
+    want = {(i, kind, m.start(), m.end()) for i, text in enumerate(texts) for kind, (pattern, valid) in rules.items() for m in re.finditer(pattern, text) if valid(m[0])}
+    assert {(r.id, r.kind, r.start, r.end) for r in found} == want and len(found) == len(want) > 100
+
+
 def test_quality_on_held_out_documents(spark, nothing):
     rng = random.Random(5)
     plain = "the of and to in is that river stone cloud winter bread window garden letter".split()
