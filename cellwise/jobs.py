@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellwise.config import FEES, NOTEBOOK, SCRIPT, SOURCES, GridSpec, Profile, Reach
+from cellwise.operators.cover import best_sites
 from cellwise.operators.neighbourhood import neighbourhood_sums
 from cellwise.operators.split import split_flags
 from cellwise.plans import cleaning, features, model, outlook, reports
@@ -366,6 +367,17 @@ def property_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.property_history(_raw(spark, tables_dir), NOTEBOOK)
 
 
+def recover_missing_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows without coordinates, with the position that other events give for their address."""
+    return reports.recovered_positions(_raw(spark, tables_dir), NOTEBOOK)
+
+
+def intervention_sites(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` places from which interventions reach the most violation tickets on buildings still standing."""
+    standing = violation_cells(spark, tables_dir).join(permit_cells(spark, tables_dir).select("GEO_INDEX"), "GEO_INDEX", "left_anti")
+    return best_sites(standing, NOTEBOOK.reach, k)
+
+
 def duplicate_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows occurring more than once per source, with their number of copies."""
     return reports.duplicate_event_report(_raw(spark, tables_dir))

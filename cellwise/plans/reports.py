@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from cellwise.config import COUNT_COLUMN, FEES, SOURCES, Profile
 from cellwise.functions.dates import parse_us_12h
-from cellwise.functions.values import extract_coordinates, money_error, norm_label, strip_blanks, parse_money
+from cellwise.functions.grid import within_box
+from cellwise.functions.values import extract_coordinates, money_error, norm_label, parse_money, strip_blanks, to_double
 from cellwise.operators.bands import running_total, total_before
 from cellwise.operators.cells import aggregate_cells, coordinate_parts, mean_of_parts
 from cellwise.operators.clusters import connected_components
@@ -356,21 +357,56 @@ def crimes_before_after(permits: DataFrame, crimes: DataFrame, profile: Profile,
         F.coalesce("after", F.lit(0)).alias("crimes_after"))
 
 
+def _address(name: str) -> F.Column:
+    """The address of a raw row in capitals with single spaces; null if there is none."""
+    text = {"permits": F.col("SITE_ADDRESS"), "crimes": F.col("ADDRESS"), "issues": F.col("address"),
+            "violations": F.concat("ViolationStreetNumber", F.lit(" "), "ViolationStreetName")}[name]
+    return F.nullif(strip_blanks(F.regexp_replace(F.upper(text), r"\s+", " ")), F.lit(""))
+
+
+def _position(name: str) -> tuple[F.Column, F.Column]:
+    """Latitude and longitude of a raw row; null if missing or no numbers."""
+    if name in ("permits", "violations"):
+        return extract_coordinates(F.col("site_location" if name == "permits" else "ViolationAddress"))
+    return tuple(to_double(F.col(c)) for c in (("LAT", "LON") if name == "crimes" else ("lat", "lng")))
+
+
+def recovered_positions(raw: RawTables, profile: Profile) -> DataFrame:
+    """``source, row_id, address, GEO_LAT, GEO_LON`` for every raw row without coordinates.
+
+    It gets the position that most rows of any source with its address have, if they lie in the study box; of equally
+    frequent ones the southernmost, then the westernmost.  Without such a row, or without an address, it stays null.
+    """
+    rows = None
+    for name in SOURCE_ORDER:
+        lat, lon = _position(name)
+        part = raw.get(name).select(F.lit(name).alias("source"), _row_id(raw.get(name)).alias("row_id"), _address(name).alias("address"),
+                                    lat.alias("GEO_LAT"), lon.alias("GEO_LON"))
+        rows = part if rows is None else rows.unionByName(part)
+    missing = F.col("GEO_LAT").isNull() | F.col("GEO_LON").isNull() | ((F.col("GEO_LAT") == 0) & (F.col("GEO_LON") == 0))
+    known = (rows.where(~missing & within_box(F.col("GEO_LAT"), F.col("GEO_LON"), profile.grid.box) & F.col("address").isNotNull())
+             .groupBy("address", "GEO_LAT", "GEO_LON").agg(F.count(F.lit(1)).alias("n")))
+    best = known.groupBy("address").agg(F.min(F.struct((-F.col("n")).alias("n"), "GEO_LAT", "GEO_LON")).alias("at"))
+    unplaced = rows.where(missing).select("source", "row_id", "address")
+    # Rows without an address can't find a position and don't take part in the join, where they would meet in one task.
+    found = unplaced.where("address is not null").join(best, "address", "left").select("source", "row_id", "address", "at.GEO_LAT", "at.GEO_LON")
+    nowhere = [F.lit(None).cast("double").alias(c) for c in ("GEO_LAT", "GEO_LON")]
+    return found.unionByName(unplaced.where("address is null").select("*", *nowhere))
+
+
 def property_history(raw: RawTables, profile: Profile) -> DataFrame:
     """Permits, violation tickets and service requests of every address, whatever its case and spacing.
 
     Rows without an address are left out.  Each number counts once per
     address, so the copies are merged before an address is brought together.
     """
-    address = {"permits": F.col("SITE_ADDRESS"), "issues": F.col("address"),
-               "violations": F.concat("ViolationStreetNumber", F.lit(" "), "ViolationStreetName")}
     rows = None
-    for name, text in address.items():
+    for name in ("permits", "issues", "violations"):
         part = cleaning.prepare(name, raw.get(name), profile).select(
-            strip_blanks(F.regexp_replace(F.upper(text), r"\s+", " ")).alias("address"), F.lit(name).alias("source"),
+            _address(name).alias("address"), F.lit(name).alias("source"),
             F.col(SOURCES[name].id_column).cast("string").alias("id"), F.col(cleaning.DATE).alias("date"))
         rows = part if rows is None else rows.unionByName(part)
-    once = rows.where(F.col("address") != "").groupBy("address", "source", "id").agg(F.min("date").alias("date"))
+    once = rows.where(F.col("address").isNotNull()).groupBy("address", "source", "id").agg(F.min("date").alias("date"))
 
     def of(name: str, column: str):
         return F.when(F.col("source") == name, F.col(column))

@@ -75,3 +75,31 @@ def test_history_of_every_address(spark, folder):
         a: tuple(len(w[n]) for n in ("permits", "violations", "issues")) for a, w in want.items()}
     assert all(r.first_ticket is None or r.tickets for r in got)
     assert any(r.first_ticket for r in got) and any(r.first_permit for r in got)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_positions_recovered_from_addresses(spark, folder):
+    def number(text):
+        return float(text) if text and re.fullmatch(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*", text) else None
+
+    def pair(text):
+        found = re.search(r"(\d+\.\d+),\s(-\d+\.\d+)", text or "")
+        return (float(found[1]), float(found[2])) if found else (None, None)
+
+    parts = {"permits": (["SITE_ADDRESS"], lambda r: pair(r.site_location)), "crimes": (["ADDRESS"], lambda r: (number(r.LAT), number(r.LON))),
+             "violations": (["ViolationStreetNumber", "ViolationStreetName"], lambda r: pair(r.ViolationAddress)),
+             "issues": (["address"], lambda r: (number(r.lat), number(r.lng)))}
+    unplaced, known = [], defaultdict(Counter)
+    for name, (columns, position) in parts.items():
+        for r in read_source(spark, folder, SOURCES[name]).collect():
+            words = [r[c] for c in columns]
+            address = None if None in words else re.sub(r"[ \t-\r]+", " ", " ".join(words).upper()).strip(" ") or None
+            at = position(r)
+            if None in at or at == (0, 0):
+                unplaced.append((name, str(r[0]), address))
+            elif address and 42.25 < at[0] < 42.47 and -83.3 < at[1] < -82.9:
+                known[address][at] += 1
+    best = {a: min(c, key=lambda at: (-c[at], at)) for a, c in known.items()}
+    got = jobs.recover_missing_positions(spark, folder).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(((*r, *best.get(r[2], (None, None))) for r in unplaced), key=str)
+    assert any(r.GEO_LAT for r in got)
