@@ -529,6 +529,18 @@ def demolition_risk_cells(spark: SparkSession, tables_dir: str, out_dir: str | N
     return risk
 
 
+def blighted_buildings_forecast(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Monthly demolitions in each of a hundred parts of the city, with a forecast for the last year on record and the next.
+
+    The forecast's mean error is saved, beside that of repeating the year before.
+    """
+    permits = cleaning.clean_permits(read_source(spark, tables_dir, SOURCES["permits"]), NOTEBOOK, extra=("PERMIT_NO",))
+    monthly = outlook.monthly_demolitions(permits, NOTEBOOK, parts=10, last_year=NOTEBOOK.end.year)
+    forecast = outlook.demolition_forecast(monthly, NOTEBOOK.start.year)
+    _save_metrics(spark, outlook.forecast_errors(forecast), out_dir, "demolition_forecast/metrics")
+    return forecast
+
+
 def _save_metrics(spark, metrics: DataFrame, out_dir: str | None, name: str) -> DataFrame:
     return spark.read.parquet(tables.write_table(metrics, _root(spark, out_dir), name))
 

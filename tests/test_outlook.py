@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cellwise import jobs
 from cellwise.config import NOTEBOOK, ForestSpec
-from cellwise.plans import features, model, outlook
+from cellwise.plans import cleaning, features, model, outlook
 from cellwise.sources.raw import read_raw_tables
 
 from conftest import data
@@ -101,3 +101,32 @@ def test_metrics_by_split_seed(spark):
     spread = {r.metric: (r.mean, r.deviation) for r in model.metric_spread(spark.createDataFrame(
         [(0, 1.0, 1.0, 0.5), (1, 3.0, 1.0, 0.5)], "split_seed long, mse double, mae double, r2 double")).collect()}
     assert spread == {"mse": (2.0, math.sqrt(2)), "mae": (1.0, 0.0), "r2": (0.5, 0.0)}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_monthly_demolitions_and_their_forecast(spark, folder):
+    want = defaultdict(set)
+    raw = read_raw_tables(spark, folder).permits
+    permits = cleaning.clean_permits(raw, NOTEBOOK, extra=("PERMIT_NO",))
+    for r in permits.collect():
+        want[int((r.GEO_LAT - 42.25) / 0.022), int((r.GEO_LON + 83.3) / 0.04), dt.date(r.DATE.year, r.DATE.month, 1)].add(r.PERMIT_NO)
+    rows = {(r.area_y, r.area_x, r.month): r for r in jobs.blighted_buildings_forecast(spark, folder).collect()}
+    assert len(rows) == 6_000 and {k[0] for k in rows} == {k[1] for k in rows} == set(range(10))
+    for (y, x, month), r in rows.items():
+        assert r.demolitions == (len(want[y, x, month]) if month.year < 2017 else None)
+        assert r.forecast is None if month.year < 2016 else r.forecast >= 0
+    # Later events change no forecast.
+    early = outlook.monthly_demolitions(permits.where("DATE < '2016-01-01'"), NOTEBOOK, 10, 2017)
+    again = outlook.demolition_forecast(early, 2013).where("year(month) = 2016").collect()
+    assert {(r.area_y, r.area_x, r.month): r.forecast for r in again} == {k: r.forecast for k, r in rows.items() if k[2].year == 2016}
+
+
+def test_forecast_follows_level_and_season(spark):
+    # Made-up counts: one busy area, demolitions in summer only.
+    months = [(dt.date(y, m, 1), 6 if m in (6, 7) else 0) for y in range(2013, 2017) for m in range(1, 13)]
+    rows = [(0, x, month, n if x == 0 else 0) for month, n in months for x in (0, 1)]
+    got = outlook.demolition_forecast(spark.createDataFrame(rows, "area_y int, area_x int, month date, demolitions long"), 2013, [2016])
+    by = {(r.area_x, r.month.month): r.forecast for r in got.where("year(month) = 2016").collect()}
+    assert by[0, 6] > 3 * by[0, 1] > 0 and by[0, 6] > 3 * by[1, 6] > 0
+    errors = {r.method: r.mae for r in outlook.forecast_errors(got).collect()}
+    assert errors["repeated"] == 0 and 0 < errors["forecast"] < 1
