@@ -21,7 +21,7 @@ from cellwise.config import FEES, NOTEBOOK, SCRIPT, SOURCES, GridSpec, Profile,
 from cellwise.operators.cover import best_sites
 from cellwise.operators.neighbourhood import neighbourhood_sums
 from cellwise.operators.split import split_flags
-from cellwise.plans import cleaning, features, model, outlook, reports
+from cellwise.plans import cleaning, effect, features, model, outlook, reports
 from cellwise.session import shared_dir
 from cellwise.sources import tables
 from cellwise.sources.raw import read_raw_tables, read_source, source_path
@@ -189,6 +189,16 @@ def crimes_before_after_permit(spark: SparkSession, tables_dir: str) -> DataFram
                                        dt.datetime(2014, 1, 1), dt.datetime(2016, 1, 1))
 
 
+def demolition_crime_effect(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whether crime fell more around demolished buildings than around ticketed ones left standing; the mean effect is saved."""
+    rows = effect.demolition_effect(crimes_before_after_permit(spark, tables_dir), permit_cells(spark, tables_dir),
+                                    violation_cells(spark, tables_dir), clean_crimes(spark, tables_dir), NOTEBOOK)
+    rows = spark.read.parquet(tables.write_table(rows, _root(spark, out_dir), "demolition_effect/rows"))
+    mean = rows.agg(F.count("effect").alias("permits"), F.avg("effect").alias("mean_effect"))
+    tables.write_table(mean, _root(spark, out_dir), "demolition_effect/mean")
+    return rows
+
+
 def yearly_feature_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feature table rebuilt for each calendar year, all years in one join."""
     return features.yearly_feature_table(_raw(spark, tables_dir), NOTEBOOK)

@@ -4,12 +4,14 @@ import datetime as dt
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from cellwise import jobs
 from cellwise.config import NOTEBOOK, SOURCES
 from cellwise.plans import cleaning
 from cellwise.sources.raw import read_source
+from cellwise.sources.tables import read_table
 
 from conftest import data
 
@@ -44,6 +46,34 @@ def test_crimes_before_and_after_each_permit(spark, folder):
     assert {r.PERMIT_NO: tuple(r)[1:] for r in got} == want
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_change_of_crime_beside_that_of_standing_buildings(spark, folder, out_dir):
+    reach, year = NOTEBOOK.reach, dt.timedelta(days=365)
+    dates = defaultdict(list)
+    for r in jobs.clean_crimes(spark, folder).select("GEO_INDEX", "DATE").collect():
+        dates[r.GEO_INDEX].append(r.DATE)
+    crimes = jobs.crime_cells(spark, folder).collect()
+    permits = {r.GEO_INDEX: r for r in jobs.permit_cells(spark, folder).collect()}
+    standing = [(c, np.sort(np.array([d for s in crimes if c.GEO_LAT - reach.south < s.GEO_LAT < c.GEO_LAT + reach.north
+                                      and c.GEO_LON - reach.west < s.GEO_LON < c.GEO_LON + reach.east for d in dates[s.GEO_INDEX]], "datetime64[us]")))
+                for c in jobs.violation_cells(spark, folder).collect() if c.GEO_INDEX not in permits]
+    got = {r.PERMIT_NO: r for r in jobs.demolition_crime_effect(spark, folder, out_dir).collect()}
+    changes = jobs.crimes_before_after_permit(spark, folder).collect()
+    assert len(got) == len(changes) > 0
+    for r in changes[:40]:
+        own, found = permits[r.GEO_INDEX], defaultdict(list)
+        for c, near in standing:
+            if abs(c.GEO_LAT - own.GEO_LAT) >= 2 * reach.north or abs(c.GEO_LON - own.GEO_LON) >= reach.west + reach.east:
+                first, middle, last = np.searchsorted(near, np.array([r.DATE - year, r.DATE, r.DATE + year], "datetime64[us]"))
+                found[abs(middle - first - r.crimes_before)].append((middle - first, last - middle))
+        before, after = map(sum, zip(*found[min(found)]))
+        n = len(found[min(found)])
+        assert tuple(got[r.PERMIT_NO])[1:6] == (r.crimes_before, r.crimes_after, n, before, after)
+        assert got[r.PERMIT_NO].effect == pytest.approx(r.crimes_after - r.crimes_before - (after - before) / n)
+    mean = read_table(spark, out_dir, "demolition_effect/mean").first()
+    assert mean.permits == len(got) and mean.mean_effect == pytest.approx(np.mean([r.effect for r in got.values()]))
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_nearby_crimes_by_category(spark, folder):
     by_cell = defaultdict(Counter)
