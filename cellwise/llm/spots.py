@@ -9,6 +9,10 @@ A fingerprint is the set of a text's signatures.  Sets are compared by
 Jaccard likeness, exactly for stated pairs.  A search over a whole corpus cuts
 sets into classes by length: two sets whose lengths differ too much cannot be
 alike, so only neighbouring classes meet, and only at their rarest signatures.
+
+Large groups of similar texts are not compared pair by pair.  All sets that
+meet at a signature are first compared with one of them; only those that this
+leaves in different groups are then compared with each other.
 """
 
 from __future__ import annotations
@@ -19,11 +23,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellwise.llm.texts import blocks, gram_hashes, mix, split_words, word_hash
+from cellwise.llm.texts import blocks, gram_hashes, mix, saved, split_words, word_hash
+from cellwise.operators.clusters import connected_components
 
 CHAIN = 3
+ALIKE = 0.8
+RARITY_BITS = 16  # signatures are counted in so many groups by their first bits, whatever the size of the corpus
 
 # Function words of English, German, French and Spanish.
 COMMON = """
@@ -106,3 +114,98 @@ def compare_versions(texts: DataFrame, text_col: str = "text", edited_col: str =
                 [*(block.rows.column(f.name) for f in kept), own, edited, likeness(own, edited), likeness(own, following)], [*(f.name for f in kept), *added])
 
     return texts.mapInArrow(compare, T.StructType([*kept, *(T.StructField(n, t) for n, t in added.items())]))
+
+
+def _rarity(sets: DataFrame) -> np.ndarray:
+    """How many signatures of all sets begin with the same ``RARITY_BITS`` bits."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << RARITY_BITS, np.int64)
+        for batch in batches:
+            for text in batch.column("fingerprint").to_pylist():
+                total += np.bincount(np.frombuffer(base64.b64decode(text), np.uint32) >> (32 - RARITY_BITS), minlength=len(total))
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["place", "n"])
+
+    rows = sets.select("fingerprint").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(1 << RARITY_BITS, np.int64)
+    out[rows["place"].to_numpy()] = rows["n"].to_numpy()
+    return out
+
+
+def _meetings(sets: DataFrame, least: float) -> DataFrame:
+    """``length_class, mark, key, size, rest``: where each set can meet sets alike.
+
+    In one order of all signatures, rare ones first, two sets alike share one of the first ``(1 - least) * size + 1`` of
+    each.  ``rest`` counts the signatures from there on, which bounds how many two sets that first meet there can share.
+    A set also visits the next class of lengths, where the longer sets are that it may be like.
+    """
+    rarity = sets.sparkSession.sparkContext.broadcast(_rarity(sets))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, text in zip(batch.column("key").to_pylist(), batch.column("fingerprint").to_pylist()):
+                marks = np.frombuffer(base64.b64decode(text), np.uint32)
+                size = len(marks)
+                if size:
+                    first = np.lexsort((marks, rarity.value[marks >> (32 - RARITY_BITS)]))[: size - int(np.ceil(least * size - 1e-9)) + 1]
+                    own = int(np.log(size) / -np.log(least) + 1e-9) if least < 1 else size
+                    n = len(first)
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(np.repeat([own, own + 1], n), pa.int64()), pa.array(np.tile(marks[first], 2).astype(np.int64)),
+                        pa.array([key] * (2 * n), pa.string()), pa.array(np.full(2 * n, size)), pa.array(np.tile(size - np.arange(n), 2))],
+                        ["length_class", "mark", "key", "size", "rest"])
+
+    return sets.select("key", "fingerprint").mapInArrow(place, "length_class long, mark long, key string, size long, rest long")
+
+
+def _alike(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Those of the pairs ``src, dst`` whose sets have at least the likeness ``least``."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = likeness(batch.column("left"), batch.column("right")).to_numpy() >= least
+            yield pa.RecordBatch.from_arrays([batch.column(c).filter(pa.array(near)) for c in ("src", "dst")], ["src", "dst"])
+
+    left = sets.select(F.col("key").alias("src"), F.col("fingerprint").alias("left"))
+    right = sets.select(F.col("key").alias("dst"), F.col("fingerprint").alias("right"))
+    return pairs.distinct().join(left, "src").join(right, "dst").select("src", "dst", "left", "right").mapInArrow(compare, "src string, dst string")
+
+
+def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = ALIKE) -> DataFrame:
+    """``id_col, fingerprint, class_id`` for every row of ``docs``.
+
+    Rows whose fingerprints have at least the likeness ``least`` (above 0), directly or through others, share a class, named by its
+    smallest id.  No such link is missed.  Texts without words, null ones too, are alike and like no other.
+    """
+    if not 0 < least <= 1:
+        raise ValueError("the least likeness must be above 0 and at most 1")
+
+    def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            yield pa.RecordBatch.from_arrays([block.rows.column("id"), encode(block.rows.column("text"))], ["id", "fingerprint"])
+
+    own = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    prints = saved(own.mapInArrow(fingerprint, T.StructType([own.schema["id"], T.StructField("fingerprint", T.StringType())]))
+                   .withColumn("key", F.md5(F.col("fingerprint").cast("binary"))), "spots")
+    # Equal sets are one from here on, however many texts have them.
+    sets = saved(prints.groupBy("key").agg(F.first("fingerprint").alias("fingerprint"), F.min("id").alias("lowest")), "spot-sets")
+    meetings = saved(_meetings(sets, least), "spot-meetings")
+    at = ["length_class", "mark"]
+
+    centres = meetings.groupBy(at).agg(F.min("key").alias("dst"), F.max("key").alias("last")).where("dst < last").drop("last")
+    links = saved(_alike(meetings.join(centres, at).where("key > dst").select(F.col("key").alias("src"), "dst"), sets, least), "spot-links")
+    groups = connected_components(sets.select("key"), links, "key")
+
+    grouped = meetings.join(groups, "key")
+    open_ = grouped.groupBy(at).agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select(at)
+    grouped = saved(grouped.join(open_, at), "spot-open-meetings")
+    others = grouped.select(*at, *[F.col(c).alias(f"other_{c}") for c in ("key", "size", "rest", "component")])
+    enough = F.least("rest", "other_rest") * (1 + least) >= least * (F.col("size") + F.col("other_size")) - 1e-6
+    pairs = grouped.join(others, at).where((F.col("component") < F.col("other_component")) & enough)
+    more = saved(_alike(pairs.select(F.col("key").alias("src"), F.col("other_key").alias("dst")), sets, least), "spot-links")
+
+    groups = connected_components(sets.select("key"), links.unionByName(more), "key").join(sets.select("key", "lowest"), "key")
+    names = groups.groupBy("component").agg(F.min("lowest").alias("class_id"))
+    classes = groups.join(names, "component").select("key", "class_id")
+    return prints.join(classes, "key").select(F.col("id").alias(id_col), "fingerprint", "class_id")

@@ -300,6 +300,35 @@ def test_likeness_equals_that_of_plain_sets(spark):
     assert got == want and any(0 < x < 0.05 for x in want)  # a long text beside a short one has its true value too
 
 
+@pytest.mark.parametrize("least", [0.5, 0.8])
+def test_similar_documents_equal_a_comparison_of_all_pairs(spark, docs, nothing, least):
+    rng = random.Random(11)
+    vocabulary = [f"w{i}" for i in range(300)] + ["the", "of", "and"] * 40
+    texts = []
+    for length in (3, 8, 30, 100, 100, 400):
+        text = [rng.choice(vocabulary) for _ in range(length)]
+        for _ in range(14):  # each version changes or drops a few words of the one before
+            texts.append(" ".join(text))
+            for _ in range(max(1, length // 50)):
+                text[rng.randrange(len(text))] = rng.choice(vocabulary)
+            text = text[: max(1, len(text) - rng.choice([0, 0, length // 12]))]
+    rows = [(i, t) for i, t in enumerate(texts + texts[:5] + [None, "", "!"])]
+    rng.shuffle(rows)
+    corpus = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    sets = {i: set(np.frombuffer(base64.b64decode(x), np.uint32).tolist()) for (i, _), x in zip(rows, spots.encode(pa.array([t for _, t in rows])).to_pylist())}
+    want = {i: i for i in sets}
+    near = [(a, b) for a in sets for b in sets if a < b and (len(sets[a] & sets[b]) >= least * len(sets[a] | sets[b]))]
+    for _ in want:
+        for a, b in near:
+            want[a] = want[b] = min(want[a], want[b])
+    got = {r.doc_id: r.class_id for r in spots.similar_documents(corpus, least=least).collect()}
+    assert got == want and 5 < len(set(want.values())) < len(want) - 8
+    if least == 0.8:
+        assert spots.similar_documents(nothing).count() == 0
+        odd = {r.doc_id: r.class_id for r in spots.similar_documents(docs).collect()}
+        assert len(odd) == len(DOCS) and [odd[i] for i in (0, 1, 2, 3, 14, 18)] == [0, 0, 0, 0, 4, 8]
+
+
 def test_n_best_pieces_equal_all_segmentations(spark):
     vocabulary = {"a": (0, -1.0), "b": (1, -1.5), "ab": (2, -1.7), "ba": (3, -2.0), "aba": (4, -3.1), "▁": (5, -1.0), "▁a": (6, -1.2), "▁▁": (7, -1.4)}
     model, rng = pieces.PieceModel(vocabulary, list(range(100, 356))), random.Random(2)
