@@ -9,7 +9,7 @@ import pytest
 
 from cellwise import jobs
 from cellwise.config import NOTEBOOK, SOURCES
-from cellwise.plans import cleaning
+from cellwise.plans import cleaning, effect
 from cellwise.sources.raw import read_source
 from cellwise.sources.tables import read_table
 
@@ -49,13 +49,11 @@ def test_crimes_before_and_after_each_permit(spark, folder):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_change_of_crime_beside_that_of_standing_buildings(spark, folder, out_dir):
     reach, year = NOTEBOOK.reach, dt.timedelta(days=365)
-    dates = defaultdict(list)
-    for r in jobs.clean_crimes(spark, folder).select("GEO_INDEX", "DATE").collect():
-        dates[r.GEO_INDEX].append(r.DATE)
-    crimes = jobs.crime_cells(spark, folder).collect()
+    means = {r.GEO_INDEX: (r.GEO_LAT, r.GEO_LON) for r in jobs.crime_cells(spark, folder).collect()}
+    crimes = sorted((r.DATE, *means[r.GEO_INDEX]) for r in jobs.clean_crimes(spark, folder).select("GEO_INDEX", "DATE").collect())
+    dates, lat, lon = np.array([d for d, _, _ in crimes], "datetime64[us]"), *np.array([at for _, *at in crimes]).T
     permits = {r.GEO_INDEX: r for r in jobs.permit_cells(spark, folder).collect()}
-    standing = [(c, np.sort(np.array([d for s in crimes if c.GEO_LAT - reach.south < s.GEO_LAT < c.GEO_LAT + reach.north
-                                      and c.GEO_LON - reach.west < s.GEO_LON < c.GEO_LON + reach.east for d in dates[s.GEO_INDEX]], "datetime64[us]")))
+    standing = [(c, dates[(lat > c.GEO_LAT - reach.south) & (lat < c.GEO_LAT + reach.north) & (lon > c.GEO_LON - reach.west) & (lon < c.GEO_LON + reach.east)])
                 for c in jobs.violation_cells(spark, folder).collect() if c.GEO_INDEX not in permits]
     got = {r.PERMIT_NO: r for r in jobs.demolition_crime_effect(spark, folder, out_dir).collect()}
     changes = jobs.crimes_before_after_permit(spark, folder).collect()
@@ -133,3 +131,17 @@ def test_positions_recovered_from_addresses(spark, folder):
     got = jobs.recover_missing_positions(spark, folder).collect()
     assert sorted(map(tuple, got), key=str) == sorted(((*r, *best.get(r[2], (None, None))) for r in unplaced), key=str)
     assert any(r.GEO_LAT for r in got)
+
+
+def test_permits_without_anything_to_compare_them_with(spark):
+    cells = "GEO_INDEX long, GEO_LAT double, GEO_LON double"
+    own = spark.createDataFrame([(1, 42.3, -83.0)], cells)
+    change = spark.createDataFrame([("P1", 1, dt.datetime(2015, 1, 1), 5, 3)], "PERMIT_NO string, GEO_INDEX long, DATE timestamp_ntz, crimes_before long, crimes_after long")
+    crimes = spark.createDataFrame([(1, 42.3, -83.0, dt.datetime(2014, 12, 1))], f"{cells}, DATE timestamp_ntz")
+    # Its own cell, one whose surroundings overlap, and then one far away without any crime nearby.
+    near = spark.createDataFrame([(1, 42.3, -83.0), (2, 42.3001, -83.0)], cells)
+    assert effect.demolition_effect(change, own, near, crimes, NOTEBOOK).collect() == [("P1", 5, 3, 0, 0, 0, None)]
+    assert effect.demolition_effect(change, own, near.limit(0), crimes, NOTEBOOK).collect() == [("P1", 5, 3, 0, 0, 0, None)]
+    far = near.unionByName(spark.createDataFrame([(3, 42.45, -83.0)], cells))
+    assert effect.demolition_effect(change, own, far, crimes, NOTEBOOK).collect() == [("P1", 5, 3, 1, 0, 0, -2.0)]
+    assert effect.demolition_effect(change.limit(0), own, far, crimes.limit(0), NOTEBOOK).count() == 0
