@@ -2,20 +2,24 @@
 
 Of every ``WINDOW`` consecutive word k-grams the one with the smallest hash is
 kept, in documents and items alike.  Two texts that share ``SPAN`` words
-therefore share a kept k-gram within them.  Documents' k-grams are joined with
-the items' on the hash, and each meeting is extended word by word to both
-sides to see whether a whole span is shared.
-
-A filter of fixed size over the items' hashes drops most k-grams where they are
-made.  It is the only thing broadcast; the join after it is exact.
+therefore share a kept k-gram within them.  Every kept k-gram is extended to
+each whole span around it, and documents are joined with items on the k-gram and
+the span together.  A stock phrase that many items and documents contain so
+meets nothing unless a whole span around it is shared, and then it meets one row,
+which lists the items.
+
+A filter of fixed size over the items' hashes drops most k-grams and spans where
+they are made.  It is the only thing broadcast; the join after it is exact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +33,15 @@ FILTER_BITS = 26  # 8 MB, whatever the number of items
 NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
+class Spans(NamedTuple):
+    """Runs of words: the first word's index in the block, their number, a k-gram's hash in them, and their own."""
+
+    at: np.ndarray
+    length: np.ndarray
+    gram: np.ndarray
+    span: np.ndarray
+
+
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     """The least or greatest of every run of ``width`` values."""
     out = values[: max(0, len(values) - width + 1)].copy()
@@ -54,89 +67,88 @@ def _grams(words: Words, length: int) -> np.ndarray:
     return out
 
 
-def _lists(flat: np.ndarray, begins: np.ndarray, ends: np.ndarray, backwards: bool = False) -> pa.Array:
-    sizes = np.maximum(ends - begins, 0)
-    offsets = np.concatenate(([0], np.cumsum(sizes)))
-    within = np.arange(offsets[-1]) - np.repeat(offsets[:-1], sizes)
-    at = np.repeat(ends, sizes) - 1 - within if backwards else np.repeat(begins, sizes) + within
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), signed(flat[at]))
+def _extended(words: Words, kept: np.ndarray, grams: np.ndarray) -> Spans:
+    """Every whole span around each kept k-gram."""
+    begin = kept[:, None] - np.arange(WINDOW)
+    row, before = np.nonzero(begin >= words.first[words.text[kept]][:, None])
+    begin, whole = begin[row, before], _grams(words, SPAN)
+    inside = whole[begin] != NONE
+    begin = begin[inside]
+    return Spans(begin, np.full(len(begin), SPAN), grams[kept[row[inside]]], whole[begin])
 
 
-def _kept_grams(texts: DataFrame, choose) -> DataFrame:
-    """A row for each k-gram that ``choose(words)`` names by first word and length, and one for each text.
+def _joined(parts: list[Spans]) -> Spans:
+    return Spans(*map(np.concatenate, zip(*parts)))
 
-    ``left`` and ``right`` hold the hashes of the words around a k-gram, going outwards, as far as a span that
-    contains it can reach.  The row for a text has the number of its words, length 0 and an arbitrary hash.
+
+def _spans(texts: DataFrame, choose: Callable[[Words], Spans]) -> DataFrame:
+    """``id, n_words, gram, span, start, end`` of the spans that ``choose`` names, and a row for each text.
+
+    The row for a text has the number of its words, arbitrary hashes and no ``end``.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             words = split_words(block.data, block.offsets)
-            at, length, gram = choose(words)
-            text = words.text[at]
-            first, end = words.first[text], words.first[text + 1]
-            none = np.zeros(len(words.counts), np.int64)
-            row = np.concatenate([text, np.arange(len(none))])
-            at, length = np.concatenate([at, none]), np.concatenate([length, none])
-            first, end = np.concatenate([first, none]), np.concatenate([end, none])
-            reach = SPAN - length
+            found = choose(words)
+            text, every = words.text[found.at], np.arange(len(words.counts))
+            start = found.at - words.first[text]
+            ids, any_hash, none = block.rows.column("id"), mix(every.astype(np.uint64)), pa.nulls(len(every), pa.int64())
+            yield pa.RecordBatch.from_arrays([ids, pa.array(words.counts), signed(any_hash), signed(any_hash), none, none], names)
             yield pa.RecordBatch.from_arrays([
-                block.rows.column("id").take(pa.array(row)), pa.array(words.counts[row]),
-                signed(np.concatenate([gram, mix(np.arange(len(none)).astype(np.uint64))])), pa.array(length), pa.array(at - first),
-                _lists(words.hashes, np.maximum(first, at - reach), at, backwards=True),
-                _lists(words.hashes, at + length, np.minimum(end, at + length + reach)),
-            ], names)
+                ids.take(pa.array(text)), pa.array(words.counts[text]), signed(found.gram), signed(found.span),
+                pa.array(start), pa.array(start + found.length)], names)
 
-    names = ["id", "n_words", "gram", "length", "start", "left", "right"]
-    longs, lists = T.LongType(), T.ArrayType(T.LongType())
-    schema = T.StructType([texts.schema["id"], *(T.StructField(n, lists if n in ("left", "right") else longs) for n in names[1:])])
-    return texts.mapInArrow(rows, schema)
+    names = ["id", "n_words", "gram", "span", "start", "end"]
+    return texts.mapInArrow(rows, T.StructType([texts.schema["id"], *(T.StructField(n, T.LongType()) for n in names[1:])]))
 
 
-def _item_grams(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Winnowed k-grams of items; an item shorter than a span is one k-gram as a whole."""
+def _item_spans(words: Words) -> Spans:
+    """Spans around the winnowed k-grams of items; an item shorter than a span is one k-gram and span as a whole."""
     grams = _grams(words, GRAM)
-    kept = winnow(grams)
-    kept = kept[words.counts[words.text[kept]] >= SPAN]
-    at, length, gram = [kept], [np.full(len(kept), GRAM)], [grams[kept]]
+    found = [_extended(words, winnow(grams), grams)]
     for size in range(1, SPAN):
         whole = words.first[:-1][words.counts == size]
-        at.append(whole)
-        length.append(np.full(len(whole), size))
-        gram.append(_grams(words, size)[whole])
-    return np.concatenate(at), np.concatenate(length), np.concatenate(gram)
+        gram = _grams(words, size)[whole]
+        found.append(Spans(whole, np.full(len(whole), size), gram, gram))
+    return _joined(found)
 
 
 def _filter(items: DataFrame) -> np.ndarray:
-    """One bit for each hash that an item has, as words of 64 bits."""
-    place = F.shiftrightunsigned("gram", 64 - FILTER_BITS)
-    rows = (items.groupBy(F.shiftright(place, 6).alias("word"))
-            .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(gram, {64 - FILTER_BITS}) & 63 as int))")).alias("bits")).toArrow())
+    """One bit for each hash of a k-gram or span that an item has, as words of 64 bits."""
+    hashes = items.select(F.explode(F.array("gram", "span")).alias("hash"))
+    place = F.shiftrightunsigned("hash", 64 - FILTER_BITS)
+    rows = (hashes.groupBy(F.shiftright(place, 6).alias("word"))
+            .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - FILTER_BITS}) & 63 as int))")).alias("bits")).toArrow())
     out = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
     out[rows["word"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
     return out
 
 
-def _document_grams(held, short: list[int]):
-    def choose(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        at, length, gram = [], [], []
-        for size in [GRAM, *short]:
+def _document_spans(held: Broadcast, short: list[int]) -> Callable[[Words], Spans]:
+    def may_be_held(hashes: np.ndarray) -> np.ndarray:
+        place = hashes >> np.uint64(64 - FILTER_BITS)
+        return (held.value[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+
+    def choose(words: Words) -> Spans:
+        grams = _grams(words, GRAM)
+        kept = winnow(grams)
+        spans = _extended(words, kept[may_be_held(grams[kept])], grams)
+        found = [Spans(*(column[may_be_held(spans.span)] for column in spans))]
+        for size in short:
             grams = _grams(words, size)
-            kept = np.flatnonzero(grams != NONE) if size in short else winnow(grams)
-            place = grams[kept] >> np.uint64(64 - FILTER_BITS)
-            kept = kept[(held.value[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1]
-            at.append(kept)
-            length.append(np.full(len(kept), size))
-            gram.append(grams[kept])
-        return np.concatenate(at), np.concatenate(length), np.concatenate(gram)
+            kept = np.flatnonzero((grams != NONE) & may_be_held(grams))
+            found.append(Spans(kept, np.full(len(kept), size), grams[kept], grams[kept]))
+        return _joined(found)
 
     return choose
 
 
-def _agreeing(a: Column, b: Column) -> Column:
-    """How many words two lists share from their beginning."""
-    differs = F.array_position(F.zip_with(a, b, lambda x, y: F.coalesce(x == y, F.lit(False))), False)
-    return F.when(differs == 0, F.size(a)).otherwise(differs - 1)
+def _covered(spans: Column) -> Column:
+    """How many words lie in at least one of some sorted spans."""
+    nothing = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("upto"))
+    return F.aggregate(spans, nothing, lambda had, s: F.struct(
+        (had["n"] + F.greatest(s["end"] - F.greatest(s["start"], had["upto"]), F.lit(0))).alias("n"), F.greatest(had["upto"], s["end"]).alias("upto")))["n"]
 
 
 def benchmark_hits(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -144,27 +156,23 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", te
     """Which words of each document lie in passages that a benchmark item also has.
 
     A passage is ``SPAN`` consecutive words, or a whole item if that has fewer (but not none).  Gives
-    ``id_col, n_words, n_hit, spans, items``: ``spans`` are merged-free word ranges ``start, end`` (exclusive)
-    and may overlap; ``items`` are the ids as sorted texts.  Null and wordless texts have no words and no hits;
-    rows with one id are one document; items with null id count as hits without being listed.
+    ``id_col, n_words, n_hit, spans, items``: ``spans`` are the passages' word ranges ``start, end`` (exclusive)
+    in order, and may overlap; ``items`` are the ids as sorted texts.  Null and wordless texts have no words and
+    no hits; rows with one id are one document; items with null id count as hits without being listed.
     """
+    own_items = items.select(F.col(item_id_col).alias("id"), F.col(item_text_col).alias("text"))
     held_items = saved(
-        _kept_grams(items.select(F.col(item_id_col).alias("id"), F.col(item_text_col).alias("text")), _item_grams)
-        .where("length > 0").groupBy("gram", "length", "left", "right", F.least("n_words", F.lit(SPAN)).alias("need"))
-        .agg(F.collect_set(F.col("id").cast("string")).alias("ids")), "benchmark-grams")
-    short = sorted(r[0] for r in held_items.where(F.col("need") < SPAN).select("length").distinct().collect())  # fewer than SPAN
+        _spans(own_items, _item_spans).where("end is not null").groupBy("gram", "span")
+        .agg(F.max(F.col("end") - F.col("start")).alias("length"), F.collect_set(F.col("id").cast("string")).alias("ids")), "benchmark-spans")
+    short = sorted(r[0] for r in held_items.where(F.col("length") < SPAN).select("length").distinct().collect())  # fewer than SPAN
     held = docs.sparkSession.sparkContext.broadcast(_filter(held_items))
 
-    own = _kept_grams(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), _document_grams(held, short))
-    met = own.join(held_items.withColumnsRenamed({"left": "item_left", "right": "item_right"}), ["gram", "length"], "left")
-    before, after = _agreeing(F.col("left"), F.col("item_left")), _agreeing(F.col("right"), F.col("item_right"))
-    span = F.struct((F.col("start") - before).alias("start"), (F.col("start") + F.col("length") + after).alias("end"))
-    met = met.select("id", "n_words", "ids", F.when(before + F.col("length") + after >= F.col("need"), span).alias("span"))
-    found = met.groupBy("id").agg(
-        F.max("n_words").alias("n_words"), F.array_sort(F.collect_set("span")).alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.when(F.col("span").isNotNull(), F.col("ids")))))).alias("items"))
-    inside = F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["end"] - 1)))
-    return found.select(F.col("id").alias(id_col), "n_words", F.size(F.array_distinct(inside)).cast("long").alias("n_hit"), "spans", "items")
+    own = _spans(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), _document_spans(held, short))
+    hit = F.col("ids").isNotNull() & F.col("end").isNotNull()
+    found = own.join(held_items.select("gram", "span", "ids"), ["gram", "span"], "left").groupBy("id").agg(
+        F.max("n_words").alias("n_words"), F.array_sort(F.collect_set(F.when(hit, F.struct("start", "end")))).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.when(hit, F.col("ids")))))).alias("items"))
+    return found.select(F.col("id").alias(id_col), "n_words", _covered(F.col("spans")).alias("n_hit"), "spans", "items")
 
 
 def contaminated(share: int = 20) -> Column:
