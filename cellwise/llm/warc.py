@@ -1,7 +1,7 @@
 r"""Web pages as WARC archives, and an index of archives that may hold anything.
 
 Archives are large, so tasks read parts of a file that begin anywhere.  A
-record begins with the text ``WARC/1.0``, but so may a line inside a payload.
+record begins with the text ``WARC/1.0`` or ``WARC/1.1``, but so may a line inside a payload.
 Every task therefore only reports candidates: where the text stands, and where
 the next record would begin if this were one.  From the start of each file the
 chain of these links is followed by pointer jumping, which doubles the stretch
@@ -25,8 +25,11 @@ from cellwise.llm.texts import read_table, same, saved
 from cellwise.session import shared_dir
 from cellwise.sources.tables import new_version
 
-MAGIC = b"WARC/1.0\r\n"
+MAGIC = b"WARC/1."
+VERSIONS = (b"0\r\n", b"1\r\n")  # what may follow it
 END = "\r\n\r\n"
+MOST_DIGITS = 18  # of a length that fits a long; longer ones are damage
+STRETCH = 1 << 26  # bytes of a file whose candidates one task puts in order
 PAGE_ID = "urn:page:"
 
 
@@ -63,7 +66,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2020-01-01T00:00:
         "Content-Type": F.lit("application/http; msgtype=response"), "Content-Length": F.octet_length(block).cast("string"),
     }
     lines = [F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit("")) for name, value in fields.items()]
-    own.select(F.concat(F.lit(MAGIC.decode()), *lines, F.lit("\r\n"), block).alias("value")).write.option("lineSep", END).text(folder)
+    own.select(F.concat(F.lit((MAGIC + VERSIONS[0]).decode()), *lines, F.lit("\r\n"), block).alias("value")).write.option("lineSep", END).text(folder)
 
 
 def _headers(data: bytes) -> dict[str, str]:
@@ -71,13 +74,18 @@ def _headers(data: bytes) -> dict[str, str]:
     return {name.strip().lower().decode("latin-1"): value.strip().decode("utf-8", "replace") for name, _, value in lines}
 
 
+def _length(fields: dict[str, str]) -> int | None:
+    value = fields.get("content-length", "")
+    return int(value) if value.isdecimal() and len(value) <= MOST_DIGITS else None
+
+
 def _http_payload(block: bytes) -> tuple[int, str]:
     payload = block.partition(b"\r\n\r\n")[2]
     return len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
 def _pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """What follows each ``WARC/1.0``, in the order in which a task reads a part of a file."""
+    """What follows each ``WARC/1.``, in the order in which a task reads a part of a file."""
     return spark.read.option("lineSep", MAGIC.decode()).text(folder).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("part"), F.col("value").cast("binary").alias("piece"))
 
@@ -95,15 +103,13 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if (file, part) != at:
                 at, place = (file, part), 0
             head, found, block = piece.partition(b"\r\n\r\n")
-            fields = _headers(head) if found else {}
+            fields = _headers(head) if found and head.startswith(VERSIONS) else {}
             row = dict.fromkeys(FIELDS) | {"file": file, "part": part, "place": place, "size": len(piece) + len(MAGIC)}
-            if (length := fields.get("content-length", "")).isdecimal():
-                length = int(length)
+            if (length := _length(fields)) is not None:
                 row |= {"next_place": place + len(MAGIC) + len(head) + 4 + length + len(END), "type": fields.get("warc-type"), "record_id": fields.get("warc-record-id"),
                         "refers_to": fields.get("warc-refers-to"), "uri": fields.get("warc-target-uri"), "whole": len(block) >= length}
                 if row["type"] == "revisit":
-                    size = _headers(block.partition(b"\r\n\r\n")[0]).get("content-length", "")
-                    row |= {"payload_bytes": int(size) if size.isdecimal() else None, "payload_digest": fields.get("warc-payload-digest", "").removeprefix("sha1:")}
+                    row |= {"payload_bytes": _length(_headers(block.partition(b"\r\n\r\n")[0])), "payload_digest": fields.get("warc-payload-digest", "").removeprefix("sha1:")}
                 elif row["whole"]:
                     row["payload_bytes"], row["payload_digest"] = _http_payload(block[:length])
             rows.append(row)
@@ -135,25 +141,25 @@ def index_archives(spark: SparkSession, folder: str) -> DataFrame:
     """``file, start, type, record_id, refers_to, uri, payload_bytes, payload_digest`` of every record in WARC files.
 
     The payload is what follows the HTTP headers; for revisits its size and digest are those of the record
-    they refer to.  A file ends where its chain breaks.  An empty folder has no records.
+    they refer to.  A file ends where its chain breaks, and a last record that claims more than is there ends
+    with the file.  Empty files have no records.
     """
     pieces = _pieces(spark, folder)
     candidates = saved(pieces.mapInArrow(_candidates, CANDIDATE), "record-candidates")
     parts = candidates.groupBy("file", "part").agg(F.sum("size").alias("size"))
-    before = F.coalesce(F.sum("size").over(W.partitionBy("file").orderBy("part").rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
-    parts = parts.select("file", "part", (before - len(MAGIC)).alias("base"))
+    upto = F.sum("size").over(W.partitionBy("file").orderBy("part"))
+    parts = parts.select("file", "part", (upto - F.col("size") - len(MAGIC)).alias("base"), (F.sum("size").over(W.partitionBy("file")) - len(MAGIC)).alias("file_end"))
     placed = candidates.join(parts, ["file", "part"]).withColumns({"start": F.col("base") + F.col("place"), "next": F.col("base") + F.col("next_place")})
     placed = placed.where("start >= 0")
     records = placed.join(reachable(placed.where("next is not null").select("file", "start", "next")), ["file", "start"])
 
     # Payloads that were cut at the magic text inside them are put together from all their pieces.
-    cut = saved(records.where("not whole and type <> 'revisit'").select("file", F.col("start").alias("record"), F.col("next").alias("end")), "cut-records")
+    cut = saved(records.where("not whole and type <> 'revisit'").select("file", F.col("start").alias("record"), F.least("next", "file_end").alias("end")), "cut-records")
     names = ["file", "start", "type", "record_id", "refers_to", "uri"]
     if cut.isEmpty():
         return records.select(*names, "payload_bytes", "payload_digest")
-    inside = placed.join(cut, "file").where("start >= record and start < end").select("file", "part", "place", "record", "start", "end")
-    joined = (pieces.mapInArrow(_with_places, "file string, part long, place long, piece binary").join(inside, ["file", "part", "place"])
-              .groupBy("file", "record", "end").agg(F.array_sort(F.collect_list(F.struct("start", "piece"))).alias("pieces"))
+    joined = (pieces.mapInArrow(_with_places, "file string, part long, place long, piece binary").join(_inside(placed, cut), ["file", "part", "place"])
+              .groupBy("file", "record").agg(F.array_sort(F.collect_list(F.struct("start", "piece"))).alias("pieces"))
               .mapInArrow(_joined_payloads, "file string, record long, bytes long, digest string")
               .withColumnRenamed("record", "start"))
     return records.join(joined, ["file", "start"], "left").select(
@@ -161,6 +167,25 @@ def index_archives(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("digest", "payload_digest").alias("payload_digest"))
 
 
+def _inside(placed: DataFrame, cut: DataFrame) -> DataFrame:
+    """``file, part, place, start, record`` of the candidates within records that were cut.
+
+    Records don't overlap, so the one that a candidate lies in is the last to begin before it.  A record is
+    also listed in every later stretch of the file that it reaches, so that stretches are sorted separately.
+    """
+    def stretch(place: Column) -> Column:
+        return F.floor(place / STRETCH)
+
+    own = cut.select("file", F.explode(F.sequence(stretch(F.col("record")), stretch(F.col("end") - 1))).alias("stretch"), "record", "end")
+    own = own.withColumn("start", F.greatest("record", F.col("stretch") * STRETCH))
+    both = placed.select("file", stretch(F.col("start")).alias("stretch"), "part", "place", "start").unionByName(own, allowMissingColumns=True)
+    # Where both begin at one place, the record comes first.
+    before = W.partitionBy("file", "stretch").orderBy("start", F.col("record").asc_nulls_last()).rowsBetween(W.unboundedPreceding, 0)
+    last = F.last(F.when(F.col("record").isNotNull(), F.struct("record", "end")), ignorenulls=True).over(before)
+    return (both.withColumn("last", last).where("place is not null and start < last.end")
+            .select("file", "part", "place", "start", F.col("last.record").alias("record")))
+
+
 def _with_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     at, place = None, 0
     for batch in batches:
