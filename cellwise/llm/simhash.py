@@ -186,9 +186,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = saved(near_links(marks, max_bits), "simhash-links")
     ends = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
     groups = connected_components(ends, links).select(F.col("id").alias("mark"), F.col("component"))
-    grouped = marks.join(groups, "mark", "left").withColumn("component", F.coalesce("component", "mark"))
-    smallest = grouped.groupBy("component").agg(F.min("id").alias("component_id"))
-    return grouped.join(smallest, "component").select(
+    # One row for each fingerprint, however many documents have it; only the last join sees them all.
+    smallest = marks.groupBy("mark").agg(F.min("id").alias("smallest")).join(groups, "mark", "left").withColumn("component", F.coalesce("component", "mark"))
+    named = smallest.join(smallest.groupBy("component").agg(F.min("smallest").alias("component_id")), "component").select("mark", "component_id")
+    return marks.join(named, "mark").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("mark"), 16, "0")).alias("fingerprint"), "component_id")
 
 
