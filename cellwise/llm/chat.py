@@ -71,13 +71,30 @@ def format_conversations(turns: DataFrame, id_col: str = "conv_id", turn_col: st
     return whole.select(F.col("id").alias(id_col), F.array_join("turns.rendered", "").alias("formatted"), F.col("turns.mask").alias("turns"))
 
 
+def read_back(formatted: DataFrame) -> DataFrame:
+    """``conv_id, place, role, text, loss, formatted_chars`` of every turn in the result of :func:`format_conversations`.
+
+    ``loss`` is what the loss mask names in the formatted text, without escapes, and null for turns that don't
+    count.  It is cut out by position, so a mask that is out of place shows.
+    """
+    marked = F.slice(F.split("formatted", r"<\|im_start\|>", -1), 2, F.size("turns"))
+    turns = formatted.select("conv_id", F.char_length("formatted").cast("long").alias("formatted_chars"),
+                             F.posexplode(F.arrays_zip(marked.alias("turn"), F.col("turns").alias("mask"))).alias("place", "at"))
+    turns = turns.select("conv_id", "formatted_chars", "place", "at.turn", "at.mask")
+    order = W.partitionBy("conv_id").orderBy("place").rowsBetween(W.unboundedPreceding, 0)
+    begins = F.sum(F.char_length("turn") + len(START)).over(order) - F.char_length("turn")
+    turns = turns.withColumns({"begins": begins, "read": _parse_turn(F.col("turn"))})
+    masked = F.substr("turn", (F.col("mask.start") - F.col("begins") + 1).cast("int"), F.col("mask.length").cast("int"))
+    return turns.select("conv_id", "place", "read.role", "read.text", F.when(F.col("mask.trained"), unescape(masked)).alias("loss"), "formatted_chars")
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations and digest what can be read back: all turns, and the text under the loss mask."""
-    back = format_conversations(turns).withColumn("read", parse(F.col("formatted")))
-    trained = F.transform(F.filter(F.arrays_zip("read", "turns"), lambda t: t["turns"]["trained"]), lambda t: t["read"]["text"])
-    back = back.select("conv_id", "formatted", "read", F.array_join(trained, "").alias("loss"))
-    lines = F.transform("read", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    line = F.concat("role", F.lit("\n"), "text", F.lit("\n"))
+    back = read_back(format_conversations(turns)).groupBy("conv_id").agg(
+        F.array_sort(F.collect_list(F.struct("place", line.alias("line"), "loss"))).alias("turns"), F.max("formatted_chars").alias("formatted_chars"))
+    back = back.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.array_join("turns.line", "").alias("lines"),
+                       F.array_join("turns.loss", "").alias("loss"), "formatted_chars")
     return back.select(
-        "conv_id", F.size("read").cast("long").alias("n_turns"), F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("turns_sha256"),
-        F.char_length("loss").cast("long").alias("loss_chars"), F.sha2(F.col("loss").cast("binary"), 256).alias("loss_sha256"),
-        F.char_length("formatted").cast("long").alias("formatted_chars"))
+        "conv_id", "n_turns", F.sha2(F.col("lines").cast("binary"), 256).alias("turns_sha256"),
+        F.char_length("loss").cast("long").alias("loss_chars"), F.sha2(F.col("loss").cast("binary"), 256).alias("loss_sha256"), "formatted_chars")

@@ -130,6 +130,26 @@ def test_archives_with_records_inside_payloads(spark, tmp_path):
     assert len(got) == len(pages)
 
 
+def test_archives_of_both_versions_with_much_magic_and_damage(spark, tmp_path, monkeypatch):
+    # Records made up for the test; the last one claims more than the file holds, and one payload claims a length beyond any number.
+    def record(i, payload, version, length=None):
+        block = b"HTTP/1.1 200 OK\r\n\r\n" + payload
+        return b"WARC/1.%d\r\nWARC-Type: response\r\nWARC-Record-ID: <%d>\r\nContent-Length: %d\r\n\r\n" % (version, i, length or len(block)) + block
+
+    payloads = [b"WARC/1.%d\r\n" % (i % 3) * (i * 7 % 60) + b"WARC/1.1\r\nContent-Length: " + b"9" * (i % 40) + b"\r\n\r\n" for i in range(120)]
+    records = [record(i, p, i % 2) for i, p in enumerate(payloads)] + [record(120, b"WARC/1.0\r\nrest", 1, 10**17)]
+    (tmp_path / "a.warc").write_bytes(b"\r\n\r\n".join(records))
+    (tmp_path / "b.warc").write_bytes(b"")
+    monkeypatch.setattr(warc, "STRETCH", 500)  # so that many records reach over several stretches
+    got = {int(r.record_id[1:-1]): r for r in warc.index_archives(spark, str(tmp_path)).collect()}
+    assert len(got) == 121
+    for i, payload in enumerate([*payloads, b"WARC/1.0\r\nrest"]):
+        assert (got[i].payload_bytes, got[i].payload_digest) == (len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode())
+    (tmp_path / "empty").mkdir()
+    (tmp_path / "empty" / "c.warc").write_bytes(b"")
+    assert warc.index_archives(spark, str(tmp_path / "empty")).count() == 0
+
+
 def test_simhash_groups_equal_all_pairs(spark, nothing):
     rng = np.random.default_rng(3)
     centres = rng.integers(0, 1 << 63, 30, dtype=np.uint64)
@@ -157,6 +177,20 @@ def test_simhash_groups_equal_all_pairs(spark, nothing):
     assert simhash.near_duplicates(nothing).count() == 0
 
 
+def test_fingerprints_take_the_majority_of_each_bit(spark):
+    rng = random.Random(10)
+    texts = [rng.choice(" \t\n\x0b").join(rng.choice(["Río", "stone", "A", "b,", "winter"]) for _ in range(n)) for n in [0, 1, 2, 3, 4, 5, 6, 9, 40, 400] * 3]
+    copies = [texts[9]] * 300  # one large group of equal texts
+    rows = list(enumerate(texts + copies, 1000))
+    got = {r.doc_id: r for r in simhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()}
+    for i, text in rows[:30]:
+        own = re.sub("[A-Z]+", lambda m: m[0].lower(), text)
+        own = re.findall(r"[^\x20\x09-\x0D]+", own)
+        hashes = [xxhash.xxh64_intdigest(" ".join(own[k: k + 4]).encode(), 42) for k in range(max(1, len(own) - 3))] if own else []
+        assert got[i].fingerprint == f"{sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes)):016x}"
+    assert len(got) == 330 and {got[i].component_id for i in range(1030, 1330)} == {got[1009].component_id}
+
+
 def test_simhash_of_odd_texts(docs):
     hashes = [xxhash.xxh64_intdigest(" ".join(["word"] * 4).encode(), 42)]
     got = {r.doc_id: r for r in simhash.near_duplicates(docs).collect()}
@@ -174,6 +208,30 @@ def test_chat_turns_come_back(spark):
         assert [t.trained for t in r.turns] == [False, True, False, False, True, False]
 
 
+def test_digests_of_conversations_equal_plain_ones(spark):
+    # Turns made up of control strings, escapes and characters beyond the basic plane.
+    rng = random.Random(12)
+    parts = ["<|im_start|>", "<|im_end|>", r"<\|", "<", "|", "\n", "😀", "é", "assistant", " ok ", "<|br|>"]
+    rows = [(c, t, rng.choice(["user", "assistant", "assistant", "system", None]), rng.choice([None, "".join(rng.choice(parts) for _ in range(rng.randint(0, 9)))]))
+            for c in [None, *range(60)] for t in range(rng.randint(1, 8))]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(3)
+    got = {r.conv_id: r for r in chat.conversation_digests(turns).collect()}
+    lengths = {r.conv_id: len(r.formatted) for r in chat.format_conversations(turns).collect()}
+
+    def digest(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    for c in got:
+        own = [(role or "", text or "") for conv, _, role, text in rows if conv == c]
+        loss = "".join(text for role, text in own if role == "assistant")
+        assert tuple(got[c])[1:] == (len(own), digest("".join(f"{r}\n{t}\n" for r, t in own)), len(loss), digest(loss), lengths[c])
+    assert len(got) == 61 and chat.conversation_digests(turns.limit(0)).count() == 0
+    # A mask that is one character off is noticed.
+    formatted = chat.format_conversations(turns.where("conv_id = 1"))
+    moved = formatted.selectExpr("conv_id", "formatted", "transform(turns, t -> named_struct('start', t.start + 1, 'length', t.length, 'trained', true)) turns")
+    assert any(r.loss != r.text for r in chat.read_back(moved).collect())
+
+
 def test_personal_data_and_words_that_reveal_it(spark, docs, nothing):
     spans = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in privacy.personal_data(docs).collect()}
     got = {i: [s for s in own if s[0] != "term"] for i, own in spans.items()}
