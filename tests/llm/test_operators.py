@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import os
 import random
 import re
 from collections import Counter, defaultdict
@@ -406,16 +407,12 @@ def test_n_best_pieces_equal_all_segmentations(spark):
     assert all(r.exact for r in rows) and {r.doc_id: r.n_pieces for r in rows}[1] == 0
 
 
-def test_common_words_stay_whole(spark, tmp_path, monkeypatch):
+def test_common_words_stay_whole(spark, tmp_path):
     rng = random.Random(4)
-    common = "information about the weather station is there for every visitor who wants some".split()
+    common = "information about the weather station is there for every person who wants some".split()
     texts = [" ".join(rng.choice(common) for _ in range(12)) for _ in range(300)] + [None, "", " ", "  the  station ", "é\n"]
-    sentencepiece.SentencePieceTrainer.train(
-        sentence_iterator=iter(filter(None, texts)), model_prefix=str(tmp_path / "piece_bpe_32k"), model_type="bpe", vocab_size=380, byte_fallback=True,
-        normalization_rule_name="identity", remove_extra_whitespaces=False, hard_vocab_limit=False, minloglevel=2)
     spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
-    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
-    own = sentencepiece.SentencePieceProcessor(model_file=str(tmp_path / "piece_bpe_32k.model"))
+    own = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
     got = {r.doc_id: r for r in pieces.piece_encoding(spark, str(tmp_path)).collect()}
     assert all(got[i].exact and got[i].n_pieces == len(own.encode(texts[i])) == 12 for i in range(300))
     counts = pieces.count_pieces(spark.read.parquet(str(tmp_path / "documents.parquet")), own)
