@@ -17,11 +17,11 @@ from cellwise.config import COUNT_COLUMN, FEES, SOURCES, Profile
 from cellwise.functions.dates import parse_us_12h
 from cellwise.functions.grid import within_box
 from cellwise.functions.values import extract_coordinates, money_error, norm_label, parse_money, strip_blanks, to_double
-from cellwise.operators.bands import running_total, total_before
 from cellwise.operators.cells import aggregate_cells, coordinate_parts, mean_of_parts
 from cellwise.operators.clusters import connected_components
 from cellwise.operators.dedup import duplicate_groups, latest_per_key
 from cellwise.operators.neighbourhood import box_join
+from cellwise.operators.series import cells_by_label, counts_around_days
 from cellwise.plans import cleaning
 from cellwise.sources.raw import RawTables
 
@@ -321,40 +321,22 @@ def crimes_by_category(raw_crimes: DataFrame, permit_cells: DataFrame, profile:
     return pairs.groupBy(F.col("_a_key").alias("GEO_INDEX"), "CATEGORY").agg(F.sum("CRIMES").alias("CRIMES"))
 
 
-def daily_running_totals(events: DataFrame, first_day: dt.date) -> DataFrame:
-    """Cells with their mean position and ``running``: how many events they had before each day, counted from ``first_day``.
-
-    The array ends at the cell's last event, so it is bounded by the study window and not by the number of events.
-    """
-    day = F.date_diff(F.to_date("DATE"), F.lit(first_day))
-    daily = events.groupBy(F.col("GEO_INDEX").alias("cell"), day.alias("place")).agg(F.count(F.lit(1)).alias("n"))
-    running = daily.groupBy("cell").agg(F.array_sort(F.collect_list(F.struct("place", "n"))).alias("held"))
-    running = running.select("cell", running_total("held", "n", daily.schema["n"].dataType).alias("running"))
-    return aggregate_cells(events, "EVENTS").withColumnRenamed("GEO_INDEX", "cell").drop("EVENTS").join(running, "cell")
-
-
 def crimes_before_after(permits: DataFrame, crimes: DataFrame, profile: Profile, first: dt.datetime,
                         last: dt.datetime, days: int = 365) -> DataFrame:
     """Nearby crimes in the ``days`` before and after every permit dated from ``first`` to ``last``.
 
-    Permits are dated to the day.  Each crime cell keeps a running total by
-    day, which is looked up at the ends of both periods, so no row is made for
-    a day.  Permits of one cell and day share their counts; a permit
+    Permits are dated to the day.  Those of one cell and day share their counts; a permit
     number that occurs more than once gives one row.
     """
-    start = profile.start.date()
+    day = F.date_diff(F.to_date("DATE"), F.lit(profile.start.date()))
     dated = (permits.where(F.col("DATE").between(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz")))
-             .select("PERMIT_NO", "GEO_INDEX", "DATE").dropDuplicates(["PERMIT_NO"]))
+             .select("PERMIT_NO", "GEO_INDEX", "DATE").dropDuplicates(["PERMIT_NO"]).withColumn("day", day))
     # The box lies around the mean position of all permits of the cell, dated in the period or not.
-    anchors = dated.select("GEO_INDEX", "DATE").distinct().join(aggregate_cells(permits, "PERMITS"), "GEO_INDEX")
-    pairs = box_join(anchors, daily_running_totals(crimes, start), profile.reach, carry=["DATE"])
-    day = F.date_diff(F.to_date("_a_DATE"), F.lit(start))
-    until = {n: total_before("running", day + n) for n in (-days, 0, days)}
-    counts = pairs.groupBy(F.col("_a_key").alias("GEO_INDEX"), F.col("_a_DATE").alias("DATE")).agg(
-        F.sum(until[0] - until[-days]).alias("before"), F.sum(until[days] - until[0]).alias("after"))
-    return dated.join(counts, ["GEO_INDEX", "DATE"], "left").select(
-        "PERMIT_NO", "GEO_INDEX", "DATE", F.coalesce("before", F.lit(0)).alias("crimes_before"),
-        F.coalesce("after", F.lit(0)).alias("crimes_after"))
+    anchors = dated.select("GEO_INDEX", "day").distinct().join(aggregate_cells(permits, "PERMITS"), "GEO_INDEX").select(
+        F.col("GEO_INDEX").alias("key"), "day", F.col("GEO_LAT").alias("lat"), F.col("GEO_LON").alias("lon"))
+    counts = counts_around_days(anchors, cells_by_label(crimes, day), profile.reach, profile.n_days, days)
+    return dated.join(counts.withColumnRenamed("key", "GEO_INDEX"), ["GEO_INDEX", "day"]).select(
+        "PERMIT_NO", "GEO_INDEX", "DATE", F.col("before").alias("crimes_before"), F.col("after").alias("crimes_after"))
 
 
 def _address(name: str) -> F.Column:

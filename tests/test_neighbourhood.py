@@ -201,3 +201,9 @@ def test_flagship_scans_each_raw_table_once(spark):
 def test_reach_sweep_runs_one_join(spark):
     plan = _final_plan(jobs.reach_factor_sweep(spark, data("sf0.001")))
     assert len(re.findall(r"(BroadcastHashJoin|SortMergeJoin|ShuffledHashJoin)", plan)) == 1
+
+
+def test_crimes_around_dates_make_no_row_for_a_pair_of_cells(spark):
+    # A join of places with nearby cells would carry the history of every cell, and broadcast all of them at once.
+    plan = _final_plan(jobs.crimes_before_after_permit(spark, data("sf0.001")))
+    assert "FlatMapCoGroupsInArrow" in plan and not re.search(r"Join .*[<>]", plan)
