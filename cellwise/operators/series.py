@@ -22,6 +22,7 @@ from cellwise.config import Reach
 from cellwise.operators.cells import coordinate_parts, mean_of_parts
 
 BLOCK = 512  # anchors multiplied at a time
+LABELS = 256  # labels multiplied at a time
 SLACK = 1e-9  # degrees; more than rounding moves a bound
 
 
@@ -82,3 +83,32 @@ def counts_around_days(anchors: DataFrame, sources: DataFrame, reach: Reach, n_d
     """
     return by_bucket(anchors, sources, reach, lambda a, s: _around_days(a, s, reach, n_days, days),
                      f"key {anchors.schema['key'].dataType.simpleString()}, day int, before long, after long")
+
+
+def _by_label(anchors: pa.Table, sources: pa.Table, reach: Reach) -> pa.Table:
+    held = sources["labels"].combine_chunks()
+    coded = held.flatten().dictionary_encode(null_encoding="encode")
+    code, row = coded.indices.to_numpy(), np.repeat(np.arange(len(sources)), held.value_lengths())
+    counts = sources["counts"].combine_chunks().flatten().to_numpy()
+    keys, labels, totals = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for begin in range(0, len(coded.dictionary) if len(anchors) else 0, LABELS):
+        some = (code >= begin) & (code < begin + LABELS)
+        table = np.zeros((len(sources), min(LABELS, len(coded.dictionary) - begin)))
+        table[row[some], code[some] - begin] = counts[some]
+        for rows, near, inside in inside_boxes(anchors, sources, reach):
+            sums = inside.astype(float) @ table[near]
+            anchor, label = np.nonzero(sums)
+            keys.append(rows[anchor])
+            labels.append(label + begin)
+            totals.append(sums[anchor, label].astype(np.int64))
+    return pa.table({"key": anchors["key"].take(pa.array(np.concatenate(keys))), "label": coded.dictionary.take(pa.array(np.concatenate(labels))),
+                     "total": np.concatenate(totals)})
+
+
+def sums_by_label(anchors: DataFrame, sources: DataFrame, reach: Reach) -> DataFrame:
+    """``key, label, total`` for every label with something in the anchor's box; null is a label.
+
+    ``anchors`` has ``key, lat, lon``, each key once; ``sources`` is made by :func:`cells_by_label`.
+    """
+    return by_bucket(anchors, sources, reach, lambda a, s: _by_label(a, s, reach), f"key {anchors.schema['key'].dataType.simpleString()}, "
+                     f"label {sources.schema['labels'].dataType.elementType.simpleString()}, total long")

@@ -17,11 +17,10 @@ from cellwise.config import COUNT_COLUMN, FEES, SOURCES, Profile
 from cellwise.functions.dates import parse_us_12h
 from cellwise.functions.grid import within_box
 from cellwise.functions.values import extract_coordinates, money_error, norm_label, parse_money, strip_blanks, to_double
-from cellwise.operators.cells import aggregate_cells, coordinate_parts, mean_of_parts
+from cellwise.operators.cells import aggregate_cells
 from cellwise.operators.clusters import connected_components
 from cellwise.operators.dedup import duplicate_groups, latest_per_key
-from cellwise.operators.neighbourhood import box_join
-from cellwise.operators.series import cells_by_label, counts_around_days
+from cellwise.operators.series import cells_by_label, counts_around_days, sums_by_label
 from cellwise.plans import cleaning
 from cellwise.sources.raw import RawTables
 
@@ -305,20 +304,11 @@ def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 
 def crimes_by_category(raw_crimes: DataFrame, permit_cells: DataFrame, profile: Profile) -> DataFrame:
-    """Nearby crimes per permit cell and category, from one pass over the crimes.
-
-    Crimes are counted per cell and category together with their summed
-    positions; a cell's mean position follows from its few category rows.
-    """
+    """Nearby crimes per permit cell and category, from one pass over the crimes."""
     rows = cleaning.kept_rows("crimes", raw_crimes, profile, extra=("CATEGORY",))
-    parts = {f"{c}_{i}": part for c in ("GEO_LAT", "GEO_LON") for i, part in enumerate(coordinate_parts(F.col(c)))}
-    counts = rows.groupBy(F.col("GEO_INDEX").alias("cell"), norm_label(F.col("CATEGORY")).alias("CATEGORY")).agg(
-        F.count(F.lit(1)).alias("CRIMES"), *[F.sum(part).alias(n) for n, part in parts.items()])
-    in_cell = {n: F.sum(n).over(Window.partitionBy("cell")) for n in ("CRIMES", *parts)}
-    sources = counts.select("cell", "CATEGORY", "CRIMES", *[
-        mean_of_parts(in_cell[f"{c}_0"], in_cell[f"{c}_1"], in_cell["CRIMES"]).alias(c) for c in ("GEO_LAT", "GEO_LON")])
-    pairs = box_join(permit_cells, sources, profile.reach)
-    return pairs.groupBy(F.col("_a_key").alias("GEO_INDEX"), "CATEGORY").agg(F.sum("CRIMES").alias("CRIMES"))
+    anchors = permit_cells.select(F.col("GEO_INDEX").alias("key"), F.col("GEO_LAT").alias("lat"), F.col("GEO_LON").alias("lon"))
+    sums = sums_by_label(anchors, cells_by_label(rows, norm_label(F.col("CATEGORY"))), profile.reach)
+    return sums.select(F.col("key").alias("GEO_INDEX"), F.col("label").alias("CATEGORY"), F.col("total").alias("CRIMES"))
 
 
 def crimes_before_after(permits: DataFrame, crimes: DataFrame, profile: Profile, first: dt.datetime,

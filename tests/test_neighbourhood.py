@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cellwise import jobs
 from cellwise.config import NOTEBOOK, GridSpec, Reach
-from cellwise.operators import bands, neighbourhood
+from cellwise.operators import bands, neighbourhood, series
 from cellwise.operators.neighbourhood import box_join, neighbourhood_sums
 
 from conftest import data
@@ -207,3 +207,17 @@ def test_crimes_around_dates_make_no_row_for_a_pair_of_cells(spark):
     # A join of places with nearby cells would carry the history of every cell, and broadcast all of them at once.
     plan = _final_plan(jobs.crimes_before_after_permit(spark, data("sf0.001")))
     assert "FlatMapCoGroupsInArrow" in plan and not re.search(r"Join .*[<>]", plan)
+
+
+def test_sums_by_label_make_no_row_for_a_pair_of_cells(spark):
+    plan = _final_plan(jobs.neighbourhood_crime_categories(spark, data("sf0.001")))
+    assert "FlatMapCoGroupsInArrow" in plan and not re.search(r"Join .*[<>]", plan)
+
+
+def test_sums_by_many_labels_and_null(spark, monkeypatch):
+    monkeypatch.setattr(series, "LABELS", 2)
+    events = spark.createDataFrame([(1, 42.3, -83.0, x) for x in ("a", "b", "c", "d", "e", None, None)] + [(2, 42.3001, -83.0, "e"), (3, 42.4, -83.0, "f")],
+                                   "GEO_INDEX long, GEO_LAT double, GEO_LON double, kind string")
+    anchors = spark.createDataFrame([(7, 42.3, -83.0), (8, 42.35, -83.0)], "key long, lat double, lon double")
+    got = series.sums_by_label(anchors, series.cells_by_label(events, F.col("kind")), NOTEBOOK.reach).collect()
+    assert {(r.key, r.label, r.total) for r in got} == {(7, "a", 1), (7, "b", 1), (7, "c", 1), (7, "d", 1), (7, "e", 2), (7, None, 2)} and len(got) == 6
