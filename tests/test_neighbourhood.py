@@ -170,6 +170,14 @@ def test_bands_join_far_fewer_rows(spark):
     assert box_join(anchor, cells, r).count() > 1900 and joined < 250
 
 
+def test_lookups_in_bands_are_not_sorted(spark):
+    # Anchors ask for dozens of lines each; sorting what they ask takes memory that grows with their number.
+    cells, r = _dense_grid(spark, 20), Reach.around(GridSpec(tile=30), 5)
+    anchors = cells.withColumn("GEO_INDEX", F.monotonically_increasing_id())
+    plan = _final_plan(bands.banded_sums(anchors, cells, r, {"n": F.col("n")}))
+    assert plan.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan
+
+
 def test_sums_that_cannot_be_undone_take_the_pair_join(spark):
     cells = _dense_grid(spark, 5)
     assert bands.exact(cells, {"n": F.col("n"), "fee": F.col("fee")}) and not bands.exact(cells, {"x": F.col("GEO_LAT")})
